@@ -1,0 +1,9 @@
+"""Naming results for SQL users."""
+
+from pyspark.sql import DataFrame
+
+
+def publish_view(name: str, rows: DataFrame) -> DataFrame:
+    """Register rows as a view of the session, which stores nothing, and read them through it."""
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
