@@ -33,6 +33,7 @@ def infer_missing_department(
     """Learn from labelled matters opened before ``train_before``, and predict for all others.
 
     Later matters are returned even if they have a department, which shows how well the model does.
+    With no labelled matters to learn from, predictions are null.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     tokens = feature_tokens(kind="case_type", sub_type=strip_code_suffix("case_sub_type"))
@@ -50,11 +51,12 @@ def infer_missing_department(
     model = fit_and_save(pipeline, examples, warehouse, MODEL_NAME)
 
     others = matters.where(~is_example).selectExpr("id", "tokens", "department AS stored")
-    departments = F.lit(list(model.stages[0].labelsArray[0]))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(others).select(
-        F.col("id").alias("matter_id"),
-        F.col("stored").alias("department"),
-        F.get(departments, F.col("prediction").cast("int")).alias("predicted_department"),
-        F.round(confidence, SCORE_DECIMALS).alias("confidence"),
+    predicted, confidence = F.lit(None).cast("string"), F.lit(0.0)
+    if model is not None:
+        others = model.transform(others)
+        departments = F.lit(list(model.stages[0].labelsArray[0]))
+        predicted = F.get(departments, F.col("prediction").cast("int"))
+        confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), SCORE_DECIMALS)
+    return others.select("id", "stored", predicted, confidence).toDF(
+        "matter_id", "department", "predicted_department", "confidence"
     )

@@ -32,7 +32,7 @@ def estimate_contract_price(
     """Learn from contracts decided before ``train_before``, and price all later ones.
 
     A contract costs the sum of its cases. Each type of case has a price and a discount in bundles,
-    and an unseen type costs about the average.
+    and an unseen type costs about the average. With no contracts to learn from, prices are null.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     contracts = priced_contracts(warehouse["decisions"], settings)
@@ -47,10 +47,10 @@ def estimate_contract_price(
         ]
     )
     model = fit_and_save(pipeline, examples, warehouse, MODEL_NAME)
-    price = F.round(F.greatest("prediction", F.lit(MIN_PRICE)), 2)
-    return model.transform(contracts.where(~is_past)).select(
-        "decision_id", "contract_price", price.alias("predicted_price")
-    )
+    later, price = contracts.where(~is_past), F.lit(None).cast("double")
+    if model is not None:
+        later, price = model.transform(later), F.round(F.greatest("prediction", F.lit(MIN_PRICE)), 2)
+    return later.select("decision_id", "contract_price", price.alias("predicted_price"))
 
 
 def priced_contracts(decisions: DataFrame, settings: ReportSettings) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the models share: features as tokens, and scoring with the saved model."""
 
+import logging
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ from caseload.sources.files import Folder
 from caseload.sources.scratch import cached
 from caseload.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Sums over partitions differ in their last bits from run to run. Scores are cut off above that.
 SCORE_DECIMALS = 6
 HASHED_FEATURES = 4096
@@ -32,13 +35,17 @@ def feature_tokens(**values: ColumnOrName) -> Column:
 
 def fit_and_save(
     pipeline: Pipeline, examples: DataFrame, warehouse: Warehouse, name: str
-) -> PipelineModel:
+) -> PipelineModel | None:
     """Fit a pipeline, save it as the next version of a model, and return what was saved.
 
     Equal examples are merged first, and the pipeline should weigh them by the column ``weight``.
+    Without any examples there is no model.
     """
     weighted = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
     with cached(weighted):
+        if weighted.isEmpty():
+            log.warning("There are no examples for the model %s to learn from.", name)
+            return None
         model = pipeline.fit(weighted)
 
     root, folder = _model_dir(warehouse, name), uuid4().hex

@@ -43,7 +43,8 @@ def strategist_scorecard(
 def specialist_consultations(tables: Tables, settings: ReportSettings) -> DataFrame:
     """One row per consultation of either sales system whose day and specialist are known."""
     emails = code_list(tables["lookups"], "staff", "work_email", consulted_by_id="staff_id")
-    decisions = leads.legacy_period_decisions(tables["decisions"], settings)
+    of_leads = tables["decisions"].where(F.isnotnull("submission_id"))
+    decisions = leads.legacy_period_decisions(of_leads, settings)
     intakes = crm_consultations(tables["intakes"], tables["matters"], settings)
     columns = ["consulta_date", "status_id", "contract_price"]
     return stack(
