@@ -79,7 +79,7 @@ def decision_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     entries = contracts.case_entries(tables["decisions"])
     cases = earliest_per_identifier(case_facts(tables["legacy_cases"]))
-    return with_cases(entries, cases, tables["lookups"]).select(
+    return with_cases(entries, cases, tables).select(
         "decision_id", "case_number", "case_id", "status_id", "status"
     )
 

@@ -64,7 +64,7 @@ def client_list_cases(
     """Each number on the client list with the old cases that have it, outer dashes aside."""
     tables = Warehouse(spark, data_dir)
     cases = case_facts(tables["legacy_cases"])
-    listed = client_list_contracts(tables["legacy_contracts"], cases, settings)
+    listed = client_list_contracts(tables, cases, settings)
     return listed.select("case_number", "identifier", "case_id").distinct()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import month_label
-from caseload.functions.money import total, whole_cents
+from caseload.functions.money import to_cents, total_of_cents
 from caseload.sources.snapshots import SnapshotTable
 from caseload.sources.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ def publish_billing_snapshot(
     return published.groupBy("paid_month").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("case_id").alias("case_count"),
-        total(whole_cents("amount")).alias("total_amount"),
+        total_of_cents(to_cents("amount")).alias("total_amount"),
     )
 
 

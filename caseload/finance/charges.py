@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.money import MONEY_TOTAL
+from caseload.functions.money import MONEY_TOTAL, to_dollars
 from caseload.operators.running import running_min, with_running
 from caseload.operators.runs import merge_runs
 from caseload.operators.skew import hot_keys
 from caseload.plans.ledger import COMPLETED, FAILED, charges, completed_charges, has_status
 from caseload.sources.warehouse import read_table
 
-_SAME_CHARGE = ["case_id", "amount"]
+_SAME_CHARGE = ["case_id", "cents"]
 
 
 def double_charge_runs(spark: SparkSession, data_dir: str, *, gap_minutes: int = 10) -> DataFrame:
@@ -25,13 +25,20 @@ def find_double_charges(billing: DataFrame, gap: timedelta) -> DataFrame:
     """A run goes on for as long as each charge follows the one before within ``gap``."""
     entered = (
         completed_charges(billing)
-        .where("case_id IS NOT NULL AND created_at IS NOT NULL AND amount > 0")
+        .where("case_id IS NOT NULL AND created_at IS NOT NULL AND cents > 0")
         .selectExpr(*_SAME_CHARGE, "created_at AS first_at", "created_at AS last_at", "1 AS charges")
     )
     return (
         merge_runs(entered, _SAME_CHARGE, gap, {"charges": F.sum})
         .where("charges > 1")
-        .withColumn("excess", F.expr("amount * (charges - 1)").cast(MONEY_TOTAL))
+        .select(
+            "case_id",
+            to_dollars("cents").alias("amount"),
+            "first_at",
+            "last_at",
+            "charges",
+            to_dollars(F.expr("cents * (charges - 1)"), MONEY_TOTAL).alias("excess"),
+        )
     )
 
 
@@ -44,10 +51,8 @@ def failed_payment_recovery(
 
 def find_recoveries(billing: DataFrame, within: timedelta) -> DataFrame:
     """Scan each case and amount backwards for the next success, instead of pairing up attempts."""
-    attempts = (
-        charges(billing.where(has_status(FAILED) | has_status(COMPLETED)))
-        .where("case_id IS NOT NULL AND paid_on IS NOT NULL")
-        .where(F.isnotnull("amount"))
+    attempts = charges(billing.where(has_status(FAILED) | has_status(COMPLETED))).where(
+        "case_id IS NOT NULL AND paid_on IS NOT NULL AND cents IS NOT NULL"
     )
     moments = attempts.groupBy(*_SAME_CHARGE, "paid_on").agg(
         F.count_if(has_status(FAILED)).alias("attempts"),
@@ -65,7 +70,8 @@ def find_recoveries(billing: DataFrame, within: timedelta) -> DataFrame:
     in_time = F.col("next_collected") <= F.col("paid_on") + F.lit(within)
     recovered_at = F.when(in_time, F.col("next_collected"))
     return with_next.where("attempts > 0").select(
-        *_SAME_CHARGE,
+        "case_id",
+        to_dollars("cents").alias("amount"),
         F.col("paid_on").alias("failed_at"),
         "attempts",
         recovered_at.alias("recovered_at"),

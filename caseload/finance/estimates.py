@@ -1,9 +1,12 @@
 """Estimates from mergeable sketches, which shuffle kilobytes where exact answers shuffle rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.finance.receipts import receipts
+from caseload.functions.money import to_dollars
 from caseload.plans.ledger import COMPLETED, has_status
 from caseload.sources.warehouse import Warehouse, read_table
 
@@ -13,18 +16,20 @@ QUANTILE_ACCURACY = 2000
 # Distinct counts use 2 ** 14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 TRAILING_DAYS = (30, 90)
+# The trailing periods are put together from blocks of this many days.
+BLOCK_DAYS = 10
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile payment per ledger and month."""
     tables = Warehouse(spark, data_dir)
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("cents", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         receipts(tables["billing"], tables["crm_payments"])
         .groupBy("ledger", "month")
         .agg(
-            F.count("amount").alias("payments"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+            F.count("cents").alias("payments"),
+            *(to_dollars(estimates[n]).alias(name) for n, name in enumerate(QUANTILES)),
         )
         .where("payments > 0")
     )
@@ -36,23 +41,40 @@ def approx_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_active_payers(billing: DataFrame) -> DataFrame:
-    """Sketch each day's payers once, and merge the sketch into the days that follow."""
-    daily = (
+    """Sketch each day's payers once, merge days into blocks, and blocks into the periods."""
+    days = (
         billing.where(has_status(COMPLETED))
         .where("case_id IS NOT NULL AND paid_on IS NOT NULL")
-        .groupBy(F.to_date("paid_on").alias("day"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("case_id", SKETCH_BITS).alias("payers"))
+        .groupBy(F.to_date("paid_on").alias("paid_day"))
+        .agg(
+            F.count("*").alias("payments"), F.hll_sketch_agg("case_id", SKETCH_BITS).alias("payers")
+        )
     )
-    lags = F.explode(F.sequence(F.lit(0), F.lit(max(TRAILING_DAYS) - 1)))
-    merged = {
-        days: F.hll_union_agg(F.when(F.col("lag") < days, F.col("payers"))) for days in TRAILING_DAYS
-    }
+    blocks = _merge_trailing(days, step=1, periods={"payers": BLOCK_DAYS})
+    periods = {f"active_{length}": length for length in TRAILING_DAYS}
     return (
-        daily.withColumn("lag", lags)
-        .groupBy(F.date_add("day", "lag").alias("paid_day"))
+        _merge_trailing(blocks, step=BLOCK_DAYS, periods=periods)
+        .where(F.isnotnull("payments"))
+        .withColumns({name: F.hll_sketch_estimate(name) for name in periods})
+    )
+
+
+def _merge_trailing(sketches: DataFrame, step: int, periods: Mapping[str, int]) -> DataFrame:
+    """From sketches of the ``step`` days up to each day, those of longer periods up to each day."""
+    lag = F.col("lag")
+    lags = F.lit(list(range(0, max(periods.values()), step)))
+    # Sketches are small but slow to merge, so they get more tasks than their size would earn them.
+    tasks = sketches.sparkSession.sparkContext.defaultParallelism
+    return (
+        sketches.withColumn("lag", F.explode(lags))
+        .withColumn("paid_day", F.date_add("paid_day", lag))
+        .repartition(tasks, "paid_day")
+        .groupBy("paid_day")
         .agg(
-            F.max(F.when(F.col("lag") == 0, F.col("rows"))).alias("payments"),
-            *(F.hll_sketch_estimate(merged[days]).alias(f"active_{days}") for days in merged),
+            F.max(F.when(lag == 0, F.col("payments"))).alias("payments"),
+            *(
+                F.hll_union_agg(F.when(lag < length, F.col("payers"))).alias(name)
+                for name, length in periods.items()
+            ),
         )
-        .where(F.isnotnull("payments"))
     )

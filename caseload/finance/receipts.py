@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import month_start, months_apart
-from caseload.functions.money import MONEY_TOTAL, or_zero, total
+from caseload.functions.money import (
+    MONEY_TOTAL,
+    decimal_cents,
+    or_zero,
+    to_dollars,
+    total,
+    total_of_cents,
+)
 from caseload.functions.parsing import parse_long
 from caseload.operators.running import running_sum, with_running
 from caseload.operators.skew import hot_keys
@@ -21,15 +28,16 @@ TRAILING_PERIOD = timedelta(days=30)
 
 
 def receipts(billing: DataFrame, crm_payments: DataFrame) -> DataFrame:
-    """The ``ledger``, ``month`` and ``amount`` of each dated payment collected in either system."""
+    """The ``ledger``, ``month`` and ``cents`` of each dated payment collected in either system."""
+    settled = settled_payments(crm_payments).withColumn("cents", decimal_cents("amount"))
     ledgers = (
         (LEGACY_LEDGER, completed_charges(billing), "paid_on"),
-        (CRM_LEDGER, settled_payments(crm_payments), "payment_date"),
+        (CRM_LEDGER, settled, "payment_date"),
     )
     return stack(
         *(
             payments.where(F.isnotnull(day)).select(
-                F.lit(name).alias("ledger"), month_start(day).alias("month"), "amount"
+                F.lit(name).alias("ledger"), month_start(day).alias("month"), "cents"
             )
             for name, payments, day in ledgers
         )
@@ -45,7 +53,7 @@ def monthly_cash_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cash_series(payments: DataFrame) -> DataFrame:
     """Total :func:`receipts` by month, filling in the months that have none."""
     amounts = (
-        total(F.when(F.col("ledger") == name, F.col("amount"))).alias(name)
+        total_of_cents(F.when(F.col("ledger") == name, F.col("cents"))).alias(name)
         for name in (LEGACY_LEDGER, CRM_LEDGER)
     )
     monthly = payments.groupBy("month").agg(F.struct(*amounts).alias("amounts"))
@@ -86,28 +94,27 @@ def running_totals(billing: DataFrame) -> DataFrame:
     A sliding window would add up its whole frame again for every row.
     """
     charges = completed_charges(billing).where("case_id IS NOT NULL AND paid_on IS NOT NULL")
-    entering = F.col("entering")
+    instants = charges.groupBy("case_id", "paid_on").agg(
+        F.count("*").alias("payments"), or_zero(F.sum("cents")).alias("cents")
+    )
+    leaves = F.col("leaves")
     expiry = F.col("paid_on") + F.lit(TRAILING_PERIOD)
-    movements = (
-        charges.withColumn("entering", F.explode(F.lit([True, False])))
-        .groupBy("case_id", F.when(entering, F.col("paid_on")).otherwise(expiry).alias("paid_on"))
-        .agg(
-            F.count_if(entering).alias("payments"),
-            total(F.when(entering, F.col("amount"))).alias("amount"),
-            total(F.when(~entering, F.col("amount"))).alias("expired"),
-        )
+    movements = instants.withColumn("leaves", F.explode(F.lit([False, True]))).withColumn(
+        "paid_on", F.when(leaves, expiry).otherwise(F.col("paid_on"))
     )
-    sums = {"running_total": running_sum("amount"), "all_expired": running_sum("expired")}
+    sums = {
+        "running_total": running_sum(F.when(~leaves, F.col("cents"))),
+        "trailing_30_days": running_sum(F.when(leaves, -F.col("cents")).otherwise(F.col("cents"))),
+    }
     return (
         with_running(movements, ["case_id"], "paid_on", sums, hot=hot_keys(charges, ["case_id"]))
-        .where("payments > 0")
+        .where(~leaves)
         .select(
             "case_id",
             "paid_on",
             "payments",
-            "amount",
-            F.col("running_total").cast(MONEY_TOTAL),
-            F.expr("running_total - all_expired").cast(MONEY_TOTAL).alias("trailing_30_days"),
+            to_dollars("cents", MONEY_TOTAL).alias("amount"),
+            *(to_dollars(name, MONEY_TOTAL).alias(name) for name in sums),
         )
     )
 
@@ -126,15 +133,15 @@ def follow_cohorts(legacy_cases: DataFrame, billing: DataFrame) -> DataFrame:
     case_months = (
         completed_charges(billing.where(F.isnotnull("paid_on")))
         .groupBy("case_id", month_start("paid_on").alias("month"))
-        .agg(total("amount").alias("amount"))
+        .agg(F.sum("cents").alias("cents"))
     )
     month_no = F.greatest(months_apart("cohort", "month"), F.lit(0))
     cohort_months = (
         case_months.join(cases, "case_id")
         .groupBy("case_id", "cohort", month_no.alias("month_no"))
-        .agg(total("amount").alias("amount"))
+        .agg(F.sum("cents").alias("cents"))
         .groupBy("cohort", "month_no")
-        .agg(F.count("*").alias("paying_cases"), total("amount").alias("collected"))
+        .agg(F.count("*").alias("paying_cases"), total_of_cents("cents").alias("collected"))
     )
     sizes = cases.groupBy("cohort").agg(F.count("*").alias("cohort_cases"))
     to_date = F.sum("collected").over(Window.partitionBy("cohort").orderBy("month_no"))

@@ -1,4 +1,10 @@
-"""Amounts of money, kept as exact decimals."""
+"""Amounts of money, which are always exact.
+
+Results are decimals. The billing ledger is grouped and summed as whole numbers of cents, which is
+several times faster and holds totals of up to 9e16 dollars.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,9 +15,23 @@ MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
 
-def whole_cents(dollars: ColumnOrName) -> Column:
-    """A floating-point amount rounded half-up to cents; null if it is not finite."""
-    return as_column(dollars).try_cast(MONEY)
+def to_cents(dollars: ColumnOrName) -> Column:
+    """A floating-point amount as written, rounded half-up to a number of cents; null if not finite."""
+    dollars = as_column(dollars)
+    nearest = F.rint(dollars * 100)
+    # Nearly all amounts are whole cents already, and can skip the slow way through decimal digits.
+    is_whole = (nearest / 100 == dollars) & (F.abs(dollars) < 1e13)
+    return F.when(is_whole, nearest.cast("bigint")).otherwise(decimal_cents(dollars.try_cast(MONEY)))
+
+
+def decimal_cents(amount: ColumnOrName) -> Column:
+    """A decimal amount as a number of cents."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def to_dollars(cents: ColumnOrName, data_type: str = MONEY) -> Column:
+    """A number of cents as a decimal amount."""
+    return (as_column(cents) * F.lit(Decimal("0.01"))).cast(data_type)
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -24,6 +44,11 @@ def total(amount: ColumnOrName) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
+def total_of_cents(cents: ColumnOrName) -> Column:
+    """Aggregate: like :func:`total`, for amounts given as numbers of cents."""
+    return to_dollars(or_zero(F.sum(cents)), MONEY_TOTAL)
+
+
 def deposit_credited(paid: ColumnOrName, due: ColumnOrName) -> Column:
     """How much of what was paid counts towards the deposit. Nulls count as zero."""
     return F.least(or_zero(paid), or_zero(due)).cast(MONEY_TOTAL)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.money import total
+from caseload.functions.money import total_of_cents
 from caseload.plans.ledger import COMPLETED, FAILED, charges, has_status
 from caseload.sources.scratch import cached, materialize
 from caseload.sources.warehouse import read_table
@@ -24,9 +24,6 @@ def segment_paying_cases(
     many cells for a billion cases as for a million, and they do not depend on the order of rows.
     """
     cases = materialize(payment_behaviour(read_table(spark, data_dir, "billing")))
-    if cases.isEmpty():
-        return cases.withColumn("segment", F.lit(0))
-
     cell = _grid_cell(cases)
     cells = (
         cases.groupBy(cell.alias("cell"))
@@ -36,7 +33,10 @@ def segment_paying_cases(
         .withColumn("features", array_to_vector(F.col("cell")))
     )
     with cached(cells):
-        means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.5)
+        possible = min(segments, cells.count())
+        if possible < 2:
+            return cases.withColumn("segment", F.lit(0))
+        means = KMeans(k=possible, seed=seed, weightCol="count", predictionCol="segment", tol=0.5)
         model = means.fit(cells)
     return model.transform(cases.withColumn("features", array_to_vector(cell))).drop("features")
 
@@ -48,7 +48,7 @@ def payment_behaviour(billing: DataFrame) -> DataFrame:
         .groupBy("case_id")
         .agg(
             F.count("*").alias("attempts"),
-            total(F.when(has_status(COMPLETED), F.col("amount"))).alias("paid_total"),
+            total_of_cents(F.when(has_status(COMPLETED), F.col("cents"))).alias("paid_total"),
             (F.count_if(has_status(FAILED)) / F.count("*")).alias("failed_share"),
         )
     )

@@ -67,16 +67,18 @@ def expand(
     row_id: Names,
     child_id: Names,
     keys_from: DataFrame | None = None,
+    child_keys_from: DataFrame | None = None,
     count_keys: bool = True,
 ) -> DataFrame:
     """Left join that gives a row per matching child, where a key may be hot on either side.
 
-    ``child_id`` tells the children apart. The other options concern ``rows``, as in :func:`lookup`.
+    The options are those of :func:`lookup`. ``child_id`` and ``child_keys_from`` are their like for
+    the children, and the latter must have no key that the children lack.
     """
     keys = _join_keys(rows, children, on)
     if fits_broadcast(children):
         return rows.join(F.broadcast(children), keys, "left")
-    many_children = hot_keys(children, keys)
+    many_children = hot_keys(children if child_keys_from is None else child_keys_from, keys)
     many_rows = hot_keys(rows if keys_from is None else keys_from, keys) if count_keys else []
     many_rows = [label for label in many_rows if label not in many_children]
 

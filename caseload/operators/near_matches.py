@@ -30,9 +30,10 @@ def near_matches(left: DataFrame, right: DataFrame, block: Sequence[str], text:
     damaged = list(combinations(range(SEGMENTS), MAX_EDITS))
     as_written = [(first, second, 0, 0) for first, second in damaged]
     edited = [shape for first, second in damaged for shape in _edited_shapes(first, second)]
-    candidates = _signatures(left, block, text, edited, "left_text").join(
-        _signatures(right, block, text, as_written, "right_text"), [*block, "signature"]
-    )
+    wanted = _signatures(left, block, text, edited, "left_text")
+    signed = _signatures(right, block, text, as_written, "right_text")
+    # Spark's size estimate overlooks how many signatures a text has, so rule out a broadcast.
+    candidates = wanted.join(signed.hint("merge"), [*block, "signature"])
     distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
     return (
         candidates.select(*block, "left_text", "right_text", distance.alias("distance"))

@@ -52,18 +52,20 @@ def with_running(
     backwards: bool = False,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add aggregates over each row's past to rows that are unique in their non-null key and time.
+    """Add aggregates over each row's past. Keys and times must not be null.
 
     Args:
         hot: The keys to cut in slices, from :func:`caseload.operators.skew.hot_keys`.
         backwards: Aggregate over each row's future instead.
-        inclusive: Whether a row counts towards its own aggregates.
+        inclusive: Whether the rows at a row's own time count. If not, a key's times must be unique.
     """
     direction = F.desc if backwards else F.asc
 
     def over_earlier(partition: Sequence[str], order: str, with_own: bool):
         window = Window.partitionBy(*partition).orderBy(direction(order))
-        return window.rowsBetween(Window.unboundedPreceding, 0 if with_own else -1)
+        if with_own:
+            return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return window.rowsBetween(Window.unboundedPreceding, -1)
 
     def scanned(source: DataFrame, partition: Sequence[str]) -> DataFrame:
         window = over_earlier(partition, time, inclusive)

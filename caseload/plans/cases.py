@@ -36,6 +36,11 @@ def case_facts(legacy_cases: DataFrame) -> DataFrame:
     return cases.withColumn("current_status", F.coalesce("newest_entry.activity", "case_status"))
 
 
+def case_numbers(legacy_cases: DataFrame) -> DataFrame:
+    """Only the ``case_number`` of each case."""
+    return legacy_cases.select(trim_dashes("case_number_identifier").alias("case_number"))
+
+
 def _newest_first(entry: Column) -> Column:
     """Sorts timeline entries without an instant first, then from new to old, then by activity."""
     age = utc_literal(EPOCH) - entry["instant"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseload.functions.parsing import parse_money_text
 from caseload.functions.rules import FAMILY, REMOVAL, bundle_share, flag, map_values
 from caseload.operators.joins import attach_codes, expand, lookup
-from caseload.plans.cases import OPEN
+from caseload.plans.cases import OPEN, case_numbers
 from caseload.plans.codes import code_list, with_strategist_names
 from caseload.plans.leads import is_contract, lead_forms
 from caseload.settings import ReportSettings
@@ -127,11 +127,9 @@ def client_list(legacy_contracts: DataFrame, settings: ReportSettings) -> DataFr
     )
 
 
-def client_list_contracts(
-    legacy_contracts: DataFrame, cases: DataFrame, settings: ReportSettings
-) -> DataFrame:
+def client_list_contracts(tables: Tables, cases: DataFrame, settings: ReportSettings) -> DataFrame:
     """Each distinct row of the :func:`client_list` with every case that has its number."""
-    listed = client_list(legacy_contracts, settings)
+    listed = client_list(tables["legacy_contracts"], settings)
     contracts = expand(
         listed.distinct(),
         cases,
@@ -139,6 +137,7 @@ def client_list_contracts(
         row_id=listed.columns,
         child_id="case_id",
         keys_from=listed,
+        child_keys_from=case_numbers(tables["legacy_cases"]),
     )
     return contracts.withColumns(
         {

@@ -4,13 +4,11 @@ Payments are always totalled per case or matter before they are joined to anythi
 from multiplying amounts, and makes the catch-all case as cheap as any other.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import month_start
-from caseload.functions.money import or_zero, total, whole_cents
+from caseload.functions.money import MONEY_TOTAL, or_zero, to_cents, total_of_cents
 from caseload.functions.text import is_one_of
 
 # Billing statuses, which compare exactly.
@@ -34,8 +32,8 @@ def is_invoice(invoice_type: str) -> Column:
 
 
 def charges(billing: DataFrame) -> DataFrame:
-    """Billing rows with their amounts in whole cents."""
-    return billing.withColumn("amount", whole_cents("amount"))
+    """Billing rows with whole ``cents`` in place of the floating-point amount."""
+    return billing.withColumn("cents", to_cents("amount")).drop("amount")
 
 
 def completed_charges(billing: DataFrame) -> DataFrame:
@@ -45,7 +43,8 @@ def completed_charges(billing: DataFrame) -> DataFrame:
 
 def paid_per_case(billing: DataFrame) -> DataFrame:
     """``paid``, the sum of completed charges, per ``case_id`` that has any."""
-    return completed_charges(billing).groupBy("case_id").agg(total("amount").alias("paid"))
+    paid = total_of_cents("cents").alias("paid")
+    return completed_charges(billing).groupBy("case_id").agg(paid)
 
 
 def first_payment_per_case(billing: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def case_takings(cases: DataFrame, billing: DataFrame) -> DataFrame:
             F.max("paid_on").alias("paid_on"),
             F.min("created_at").alias("entered_at"),
             F.count("*").alias("payments"),
-            F.sum("amount").alias("amount"),
+            F.sum("cents").alias("cents"),
         )
     )
     first_entered = F.min("entered_at").over(Window.partitionBy("case_id"))
@@ -87,8 +86,8 @@ def case_takings(cases: DataFrame, billing: DataFrame) -> DataFrame:
         .groupBy("case_id", "window_start", "window_end")
         .agg(
             or_zero(F.sum(F.when(inside, F.col("payments")))).alias("payments"),
-            total(F.when(inside, F.col("amount"))).alias("takings"),
-            total("amount").alias("paid"),
+            total_of_cents(F.when(inside, F.col("cents"))).alias("takings"),
+            total_of_cents("cents").alias("paid"),
         )
     )
 
@@ -117,8 +116,8 @@ def monthly_fee_payments(crm_payments: DataFrame) -> DataFrame:
     )
 
 
-def opening_month_deposits(matters: DataFrame, monthly: DataFrame, since: date) -> DataFrame:
-    """Per matter opened on or after ``since``, the fees paid by the end of its opening month.
+def opening_month_deposits(matters: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Per matter with an opening day, the fees paid by the end of its opening month.
 
     ``monthly`` is from :func:`monthly_fee_payments`. ``deposits`` is zero without payments, but
     null if there are payments and none has an amount.
@@ -127,13 +126,13 @@ def opening_month_deposits(matters: DataFrame, monthly: DataFrame, since: date)
     payments = or_zero(F.sum(F.when(in_time, F.col("payments"))))
     deposits = F.when(payments == 0, 0).otherwise(F.sum(F.when(in_time, F.col("amount"))))
     return (
-        matters.where(F.col("open_date") >= since)
+        matters.where(F.isnotnull("open_date"))
         .select(F.col("id").alias("matter_id"), "open_date")
         .join(monthly, "matter_id", "left")
         .groupBy("matter_id")
         .agg(
             payments.alias("payments"),
-            deposits.alias("deposits"),
+            deposits.cast(MONEY_TOTAL).alias("deposits"),
             F.max(F.when(in_time, F.col("last_payment_date"))).alias("last_payment_date"),
         )
     )

@@ -79,7 +79,7 @@ def contracts_from_client_list(
         first_payment_per_case(tables["billing"]), "case_id", "left"
     )
     return (
-        contract_plans.client_list_contracts(tables["legacy_contracts"], cases, settings)
+        contract_plans.client_list_contracts(tables, cases, settings)
         .select(
             "case_number",
             "case_id",

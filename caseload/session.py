@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's case mappings suffice; loading ICU's takes seconds in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # One wide report generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

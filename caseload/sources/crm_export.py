@@ -215,9 +215,9 @@ def read_records(pages: DataFrame, layout: RecordLayout, keep_json: bool = False
     )
     typed = layout.typed_fields()
     text_of = {name: f"{name}_text" for name in typed}
-    records = texts.withColumnsRenamed(text_of).withColumns(
-        {name: _READERS[layout.fields[name]](text_of[name]) for name in typed}
-    )
+    values = F.struct(*(_READERS[layout.fields[name]](text_of[name]).alias(name) for name in typed))
+    # Spark copies a projection's expressions into every later filter, but not a generator's.
+    records = texts.withColumnsRenamed(text_of).select("*", F.inline(F.array(values)))
 
     unusable = classify(
         [

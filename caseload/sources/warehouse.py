@@ -27,6 +27,7 @@ class Warehouse(Tables):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.target_dir = str(target_dir or data_dir).rstrip("/")
+        self._inputs: dict[str, DataFrame] = {}
 
     @classmethod
     def for_writing(
@@ -38,7 +39,8 @@ class Warehouse(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         """The declared columns of a table as it is now."""
         rows = self.stored(name)
-        return rows.drop(*(column for column in rows.columns if column not in TABLES[name]))
+        bookkeeping = [column for column in rows.columns if column not in TABLES[name]]
+        return rows.drop(*bookkeeping) if bookkeeping else rows
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)
@@ -52,7 +54,11 @@ class Warehouse(Tables):
             table = self.table(name)
             if snapshot := table.current():
                 return table.read(snapshot)
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.data_dir}/{name}.parquet")
+        # Files are listed once, so all of a job's scans of a table see the same ones.
+        if name not in self._inputs:
+            reader = self.spark.read.schema(ddl(TABLES[name]))
+            self._inputs[name] = reader.parquet(f"{self.data_dir}/{name}.parquet")
+        return self._inputs[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of the files that arrive in it."""

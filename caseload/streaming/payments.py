@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import local_date
-from caseload.functions.money import MONEY, total
+from caseload.functions.money import MONEY, to_dollars, total_of_cents
 from caseload.plans import ledger
 from caseload.settings import REPORT_DEFAULTS, SYNC_DEFAULTS, ReportSettings
 from caseload.sources.warehouse import Warehouse
@@ -47,8 +47,8 @@ def daily_totals(billing: DataFrame, zone: str) -> DataFrame:
         )
         .agg(
             F.count("*").alias("payments"),
-            total("amount").alias("total_amount"),
-            F.max("amount").alias("largest_amount"),
+            total_of_cents("cents").alias("total_amount"),
+            to_dollars(F.max("cents")).alias("largest_amount"),
         )
     )
 
@@ -68,11 +68,11 @@ def stream_month_end_deposits(
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     monthly_table, table = warehouse.table(MONTHLY_FEES_TABLE), warehouse.table(DEPOSITS_TABLE)
-    matters = warehouse["matters"]
+    matters = warehouse["matters"].where(F.col("open_date") >= first_open_date)
     monthly = ledger.monthly_fee_payments(warehouse.stream("crm_payments", files_per_batch))
 
     def deposits(of_matters: DataFrame, fees: DataFrame) -> DataFrame:
-        return ledger.opening_month_deposits(of_matters, fees, first_open_date).select(
+        return ledger.opening_month_deposits(of_matters, fees).select(
             "matter_id",
             "payments",
             F.col("deposits").cast(MONEY).alias("iolta_deposits_total"),

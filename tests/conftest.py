@@ -13,7 +13,7 @@ from tests.support import session_conf, write_tables
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, to show that no result depends on the session's.
@@ -52,3 +52,11 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_PIECES", 8)
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def unmerged_tasks(spark):
+    """Keep small shuffles in all their partitions, so that skew between tasks shows."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_conf(spark, conf):
+        yield

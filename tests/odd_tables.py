@@ -71,6 +71,7 @@ CLIENT_JSON = [f'{{"id": {n}, "name": "N"}}' for n in IDS[:20]] + [
 # Each group of columns with the values that it draws from. The first value is the hot one.
 POOLS = {
     "submission_id person_id case_id": [*IDS, 999],
+    "export.submission_id": [*range(1, 151), "01", " 1"],
     "status_id": [1, 2, 3, 4, 5, 6, 6, 7, 99],
     "intake_result_id case_number_client_count": [1, 2, 0],
     "case_type_id reason_for_dnq_id decisions.not_converted_reason": [1, 2, 99],

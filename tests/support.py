@@ -7,13 +7,17 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from caseload.sources.schemas import TABLES
+from caseload.sources.snapshots import SnapshotTable
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -122,3 +126,29 @@ def session_conf(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def plan_text(rows):
+    """The physical plan of a DataFrame; the final one if it has been run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows):
+    """The share of a DataFrame's rows that its busiest task produces."""
+    tasks = bag(rows.select(F.spark_partition_id(), F.hash(*rows.columns)).toArrow().select([0]))
+    return max(tasks.values()) / tasks.total()
+
+
+@contextmanager
+def stopping_at_commit(table_name):
+    """Expect the block to stop just as it is about to make a write to that table visible."""
+    commit = SnapshotTable.commit
+
+    def stop(table, *args):
+        if Path(table.path).name == table_name:
+            raise RuntimeError("stopped by the test")
+        return commit(table, *args)
+
+    with patch.object(SnapshotTable, "commit", stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -1,20 +1,49 @@
-"""Every job whose result can be stated in SQL gives exactly that result."""
+"""Every job whose result can be stated in SQL gives exactly that result, by a plan that scales."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from caseload.jobs import all_jobs
-from tests.support import assert_matches_sql, stated_sql
+from tests.support import assert_matches_sql, plan_text, stated_sql
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if stated_sql(job)}
 
+# Joins of all pairs, rows sent through Python, and windows over a whole table.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Window .*\n(.*Sort .*\n)?.*SinglePartition"
+)
+
 each_stated_job = pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all that gets written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(plan_text(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @each_stated_job
 def test_on_the_sample_tables(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, stated_sql(job))
 
 
 @each_stated_job
-def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, as_if_large, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, stated_sql(job))
+def test_on_odd_rows_as_if_they_were_many(spark, odd_dir, as_if_large, written_plans, job):
+    result = job(spark, odd_dir)
+    assert not UNSCALABLE.search("\n".join([plan_text(result), *written_plans]))
+    assert_matches_sql(result, odd_dir, stated_sql(job))
+
+
+def test_unscalable_plans_are_recognised(spark):
+    rows = spark.range(100)
+    assert UNSCALABLE.search(plan_text(rows.selectExpr("rank() OVER (ORDER BY id)")))
+    assert UNSCALABLE.search(plan_text(rows.join(rows.toDF("other")).where("id < other")))
