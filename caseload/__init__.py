@@ -3,5 +3,3 @@
 Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. ``caseload.jobs`` lists
 them, and ``python -m caseload`` runs them.
 """
-
-__version__ = "0.1.0"

@@ -47,7 +47,8 @@ SHORT_INTAKE_IDS = "SELECT id, left(id, -3) AS short_id FROM intakes"
 MATTER_STATUSES = "SELECT id, status, upper(status) AS case_status FROM matters"
 
 CLIENT_AGES = f"""
-SELECT id AS person_id, {sql.real_day("date_of_birth")} AS birth_date, {sql.age("birth_date")} AS age
+SELECT id AS person_id, {sql.real_day("date_of_birth")} AS birth_date,
+       {sql.age("birth_date")} AS age
 FROM people
 """
 

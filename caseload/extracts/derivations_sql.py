@@ -14,7 +14,8 @@ FROM submissions s LEFT JOIN people p ON p.id = s.person_id
 
 CONTRACT_CASE_TYPES = f"""
 SELECT d.id AS decision_id, entry.case_number, d.case_type_id AS own_case_type_id,
-       d.case_type AS own_case_type, if(d.case_type_id IS NULL, d.case_type, t.case_type) AS case_type
+       d.case_type AS own_case_type,
+       if(d.case_type_id IS NULL, d.case_type, t.case_type) AS case_type
 FROM {sql.ENTRIES} d
 LEFT JOIN (FROM lookups WHERE kind = 'case_type') t ON t.code = entry.case_type_id
 """
@@ -83,5 +84,6 @@ FROM intakes JOIN ({CONSULTATIONS_CRM}) ON intake_id = id
 """
 
 REPORTED_SUBMISSION_IDS = f"""
-SELECT intake_id, name, submission_id FROM intakes JOIN ({INTAKE_SUBMISSION_MATCH}) ON intake_id = id
+SELECT intake_id, name, submission_id
+FROM intakes JOIN ({INTAKE_SUBMISSION_MATCH}) ON intake_id = id
 """

@@ -65,7 +65,8 @@ PREVIEW_SYNC_COUNTS = f"""
 WITH outcomes(job, outcome) AS (
     {_fates("intake", INTAKE_RECORDS, records_sql.KEPT_INTAKES)}
     UNION ALL {_fates("matter", MATTER_RECORDS, records_sql.KEPT_MATTERS)}
-    UNION ALL SELECT 'sync_month_end_deposits', outcome FROM ({deposits_sql.SYNC_MONTH_END_DEPOSITS})
+    UNION ALL
+    SELECT 'sync_month_end_deposits', outcome FROM ({deposits_sql.SYNC_MONTH_END_DEPOSITS})
     UNION ALL SELECT 'repair_crm_ids', outcome FROM ({repairs_sql.REPAIR_CRM_IDS})
     UNION ALL SELECT 'repair_addresses', outcome FROM ({repairs_sql.REPAIR_ADDRESSES})
 )

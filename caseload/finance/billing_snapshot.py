@@ -32,5 +32,5 @@ def publish_by_month(billing: DataFrame, table: SnapshotTable) -> DataFrame:
     staged = table.stage(rows.hint("rebalance", "paid_month"), partition_by=["paid_month"])
     expected, written = billing.count(), table.read(staged).count()
     if written != expected:
-        raise RuntimeError(f"The snapshot has {written} rows, not {expected}; it was not published.")
+        raise RuntimeError(f"Snapshot not published: it has {written} rows, not {expected}.")
     return table.read(table.commit(staged))

@@ -26,7 +26,8 @@ def find_double_charges(billing: DataFrame, gap: timedelta) -> DataFrame:
     entered = (
         completed_charges(billing)
         .where("case_id IS NOT NULL AND created_at IS NOT NULL AND cents > 0")
-        .selectExpr(*_SAME_CHARGE, "created_at AS first_at", "created_at AS last_at", "1 AS charges")
+        .selectExpr(*_SAME_CHARGE, "created_at AS first_at", "created_at AS last_at")
+        .withColumn("charges", F.lit(1))
     )
     return (
         merge_runs(entered, _SAME_CHARGE, gap, {"charges": F.sum})

@@ -36,7 +36,7 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day with payments, about how many different cases paid in the last 30 and 90 days."""
+    """Per day with payments, about how many different cases paid in the last 30 and 90 days."""
     return estimate_active_payers(read_table(spark, data_dir, "billing"))
 
 

@@ -45,7 +45,7 @@ def receipts(billing: DataFrame, crm_payments: DataFrame) -> DataFrame:
 
 
 def monthly_cash_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both ledgers' receipts for every month from the first to the last, with year-to-date totals."""
+    """Both ledgers' receipts for each month from first to last, with year-to-date totals."""
     tables = Warehouse(spark, data_dir)
     return cash_series(receipts(tables["billing"], tables["crm_payments"]))
 
@@ -126,7 +126,7 @@ def collection_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_cohorts(legacy_cases: DataFrame, billing: DataFrame) -> DataFrame:
-    """One row per cohort and month with a payment. Payments made before opening count in month 0."""
+    """One row per cohort and month with a payment. Payments before opening count in month 0."""
     cases = legacy_cases.where(F.isnotnull("created_at")).select(
         F.col("id").alias("case_id"), month_start("created_at").alias("cohort")
     )

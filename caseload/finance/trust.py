@@ -47,7 +47,7 @@ def find_payoffs(matters: DataFrame, crm_payments: DataFrame) -> DataFrame:
 def deposit_aging(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DEFAULTS.last_sync
 ) -> DataFrame:
-    """Deposits still owed on a given day, by department and by how long the matter has been open."""
+    """Deposits still owed on a given day, by department and by the age of the matter."""
     tables = Warehouse(spark, data_dir)
     return age_deposits(tables["matters"], tables["crm_payments"], as_of)
 

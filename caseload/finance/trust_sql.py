@@ -36,7 +36,8 @@ FROM owing WHERE remainder > 0 GROUP BY 1, 2
 TRUST_RECONCILIATION = f"""
 SELECT * FROM (
     SELECT coalesce(m.id, p.matter_id) AS matter_id, coalesce(matter_fee_paid, 0) AS recorded,
-           {total("amount")} AS ledger_total, (recorded - ledger_total)::DECIMAL(28, 2) AS difference,
+           {total("amount")} AS ledger_total,
+           (recorded - ledger_total)::DECIMAL(28, 2) AS difference,
            count(p.id) AS payments,
            CASE WHEN m.id IS NULL THEN 'unknown_matter' WHEN difference > 0 THEN 'overstated'
                 WHEN difference < 0 THEN 'understated' END AS finding

@@ -16,12 +16,13 @@ MONEY_TOTAL = "decimal(28,2)"
 
 
 def to_cents(dollars: ColumnOrName) -> Column:
-    """A floating-point amount as written, rounded half-up to a number of cents; null if not finite."""
+    """A floating-point amount as written, rounded half-up to whole cents; null if not finite."""
     dollars = as_column(dollars)
     nearest = F.rint(dollars * 100)
     # Nearly all amounts are whole cents already, and can skip the slow way through decimal digits.
     is_whole = (nearest / 100 == dollars) & (F.abs(dollars) < 1e13)
-    return F.when(is_whole, nearest.cast("bigint")).otherwise(decimal_cents(dollars.try_cast(MONEY)))
+    by_digits = decimal_cents(dollars.try_cast(MONEY))
+    return F.when(is_whole, nearest.cast("bigint")).otherwise(by_digits)
 
 
 def decimal_cents(amount: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from caseload.functions import ColumnOrName, as_column
+from caseload.functions import ColumnOrName
 from caseload.functions.dates import utc_time
 from caseload.functions.money import MONEY
 
@@ -22,8 +22,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _cast_if_shaped(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+    # Text of another shape becomes empty, which casts to null. The text is computed only once.
+    return F.regexp_extract(text, rf"\A(?:{pattern})\z", 0).try_cast(data_type)
 
 
 def parse_long(text: ColumnOrName) -> Column:

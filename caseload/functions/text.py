@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions import ColumnOrName, as_column
 
-PHONE_DIGITS = 10
+LAST_TEN_DIGITS = "[0-9]{10}$"
 PLACEHOLDER_PHONE = "0000000000"
 # A long CRM id is the short one followed by a checksum.
 SHORT_ID_LENGTH = 15
@@ -64,12 +64,17 @@ def crm_key(crm_id: ColumnOrName) -> Column:
 
 def phone_key(phone: ColumnOrName) -> Column:
     """The last ten digits of a phone number however it is written; null if it has fewer."""
-    return F.regexp_substr(digits(phone), F.lit(f"[0-9]{{{PHONE_DIGITS}}}$"))
+    return _first_match(digits(phone), LAST_TEN_DIGITS)
 
 
 def real_phone_key(phone: ColumnOrName) -> Column:
     """Like :func:`phone_key`, but null for the placeholder that staff type for "no phone"."""
-    return F.nullif(phone_key(phone), F.lit(PLACEHOLDER_PHONE))
+    return _first_match(digits(phone), f"(?!{PLACEHOLDER_PHONE}){LAST_TEN_DIGITS}")
+
+
+def _first_match(text: Column, pattern: str) -> Column:
+    """Like ``regexp_substr``, which would compute its text twice inside a filter."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
 
 
 def email_key(email: ColumnOrName) -> Column:

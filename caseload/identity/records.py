@@ -74,7 +74,9 @@ def cluster_records(records: DataFrame, tokens: Sequence[Column]) -> DataFrame:
     # Numbers stand in for the names in the graph. Writing them down is what keeps them fixed.
     nodes = materialize(
         records.select(
-            "node", F.monotonically_increasing_id().alias("vertex"), F.array(*tokens).alias("tokens")
+            "node",
+            F.monotonically_increasing_id().alias("vertex"),
+            F.array(*tokens).alias("tokens"),
         )
     )
     held = nodes.select("vertex", F.inline("tokens")).where(F.isnotnull("token"))

@@ -25,7 +25,8 @@ ancestors(client, ancestor) AS (
 REFERRAL_CHAINS = f"""{_ANCESTRY},
 chains AS (
     SELECT client AS client_number, count(*) - 1 AS steps,
-           min(ancestor) FILTER (ancestor NOT IN (SELECT client_number FROM referrals)) AS root_client
+           min(ancestor) FILTER (ancestor NOT IN (SELECT client_number FROM referrals))
+               AS root_client
     FROM ancestors GROUP BY client
 )
 SELECT client_number, referrer, root_client, if(root_client IS NULL, NULL, steps)::INT AS depth,

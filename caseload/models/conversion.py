@@ -11,6 +11,7 @@ from caseload.models.training import predict_probability
 from caseload.operators.picks import first_per_key
 from caseload.plans import leads
 from caseload.settings import REPORT_DEFAULTS, ReportSettings
+from caseload.sources.scratch import materialize
 from caseload.sources.warehouse import Tables, Warehouse
 
 MODEL_NAME = "consultation_conversion"
@@ -32,7 +33,8 @@ def predict_consultation_conversion(
 ) -> DataFrame:
     """Learn from consultations decided before ``train_before``, and score all later ones."""
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
-    consultations = consultation_features(warehouse, settings)
+    # Stored, so that the joins are done once for both training and scoring.
+    consultations = materialize(consultation_features(warehouse, settings))
     is_past = F.col("decided_at") < utc_literal(train_before)
     past, later = consultations.where(is_past), consultations.where(~is_past)
     return predict_probability(past, later, FEATURES, "converted", warehouse, MODEL_NAME).select(

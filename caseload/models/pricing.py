@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import utc_literal, utc_time
@@ -18,7 +18,6 @@ MODEL_NAME = "contract_price"
 TRAIN_BEFORE = datetime(2024, 2, 1)
 # Few enough features to solve for all prices in a single pass over the contracts.
 MAX_FEATURES = 1024
-MIN_PRICE = 1.0
 
 
 def estimate_contract_price(
@@ -31,38 +30,38 @@ def estimate_contract_price(
 ) -> DataFrame:
     """Learn from contracts decided before ``train_before``, and price all later ones.
 
-    A contract costs the sum of its cases. Each type of case has a price and a discount in bundles,
-    and an unseen type costs about the average. With no contracts to learn from, prices are null.
+    The price is that of the first case's type times a factor for each further case, so a linear
+    model is fitted to its logarithm. An unseen type costs about the average. With no contracts to
+    learn from, prices are null.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     contracts = priced_contracts(warehouse["decisions"], settings)
     is_past = F.col("decided_at") < utc_literal(train_before)
-    examples = contracts.where(is_past).selectExpr("tokens", "DOUBLE(contract_price) AS label")
+    examples = contracts.where(is_past).selectExpr("tokens", "ln(contract_price) AS label")
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_FEATURES),
             LinearRegression(
-                weightCol="weight", solver="normal", regParam=1.0, standardization=False
+                weightCol="weight", solver="normal", regParam=2e-4, standardization=False
             ),
         ]
     )
     model = fit_and_save(pipeline, examples, warehouse, MODEL_NAME)
     later, price = contracts.where(~is_past), F.lit(None).cast("double")
     if model is not None:
-        later, price = model.transform(later), F.round(F.greatest("prediction", F.lit(MIN_PRICE)), 2)
+        later = model.transform(later)
+        price = F.round(F.exp("prediction"), 2)
     return later.select("decision_id", "contract_price", price.alias("predicted_price"))
 
 
 def priced_contracts(decisions: DataFrame, settings: ReportSettings) -> DataFrame:
     """Dated contracts that have a price and cases, with ``tokens`` that describe those cases."""
-    cases = F.array_distinct("case_numbers")
-    is_bundle = F.size(cases) > 1
-
-    def case_tokens(entry: Column, index: Column) -> Column:
-        # The decision's own case type is that of its first case.
-        kind = F.coalesce(entry["case_type_id"], F.when(index == 0, F.col("case_type_id")))
-        return feature_tokens(bundled=is_bundle, kind=kind, bundled_kind=F.when(is_bundle, kind))
-
+    first_kind = F.coalesce("case_type_id", F.get("case_numbers.case_type_id", 0))
+    places = F.sequence(F.lit(1), F.size(F.array_distinct("case_numbers")))
+    tokens = F.concat(
+        feature_tokens(kind=first_kind, typed_kind="case_type"),
+        F.flatten(F.transform(places, lambda place: feature_tokens(has_case=place))),
+    )
     return (
         decisions.where(is_contract(settings))
         .where("contract_price > 0 AND decided_at IS NOT NULL AND size(case_numbers) > 0")
@@ -70,6 +69,6 @@ def priced_contracts(decisions: DataFrame, settings: ReportSettings) -> DataFram
             F.col("id").alias("decision_id"),
             utc_time("decided_at").alias("decided_at"),
             "contract_price",
-            F.flatten(F.transform(cases, case_tokens)).alias("tokens"),
+            tokens.alias("tokens"),
         )
     )

@@ -12,7 +12,9 @@ from caseload.sources.warehouse import read_table
 
 # Cases are placed on a grid with this many steps per standard deviation.
 GRID_STEPS = 20
-GRID_PARTITIONS = 8
+GRID_PARTITIONS = 4
+# One start of k-means can spend a whole segment on a single extreme case, so the best is taken.
+STARTS = 3
 
 
 def segment_paying_cases(
@@ -36,13 +38,14 @@ def segment_paying_cases(
         possible = min(segments, cells.count())
         if possible < 2:
             return cases.withColumn("segment", F.lit(0))
-        means = KMeans(k=possible, seed=seed, weightCol="count", predictionCol="segment", tol=0.5)
-        model = means.fit(cells)
+        means = KMeans(k=possible, weightCol="count", predictionCol="segment", tol=0.5)
+        fits = [means.setSeed(seed + start).fit(cells) for start in range(STARTS)]
+    model = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.6g}"))
     return model.transform(cases.withColumn("features", array_to_vector(cell))).drop("features")
 
 
 def payment_behaviour(billing: DataFrame) -> DataFrame:
-    """Per case: how often it was charged, how much came in, and the share of charges that failed."""
+    """Per case: how often it was charged, how much came in, and the share of failed charges."""
     return (
         charges(billing.where(F.isnotnull("case_id")))
         .groupBy("case_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caseload.functions import ColumnOrName, as_column
 from caseload.operators.unions import stack
 from caseload.sources.files import Folder
-from caseload.sources.scratch import cached
+from caseload.sources.scratch import materialize
 from caseload.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,12 +41,12 @@ def fit_and_save(
     Equal examples are merged first, and the pipeline should weigh them by the column ``weight``.
     Without any examples there is no model.
     """
-    weighted = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
-    with cached(weighted):
-        if weighted.isEmpty():
-            log.warning("There are no examples for the model %s to learn from.", name)
-            return None
-        model = pipeline.fit(weighted)
+    weight = F.count("*").cast("double").alias("weight")
+    weighted = materialize(examples.groupBy(*examples.columns).agg(weight))
+    if weighted.isEmpty():
+        log.warning("There are no examples for the model %s to learn from.", name)
+        return None
+    model = pipeline.fit(weighted)
 
     root, folder = _model_dir(warehouse, name), uuid4().hex
     model.save(f"{root}/data/{folder}")
@@ -80,7 +80,8 @@ def predict_probability(
     """
     # One featureless example of each outcome keeps the fit defined when the history lacks either.
     prior = rows.sparkSession.range(2, numPartitions=1).select(F.expr("id = 1").alias(outcome))
-    labelled = stack(examples, prior).select(*features, F.col(outcome).cast("double").alias("label"))
+    label = F.col(outcome).cast("double").alias("label")
+    labelled = stack(examples, prior).select(*features, label)
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )

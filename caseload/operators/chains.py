@@ -30,7 +30,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
         )
     )
     still_open, open_before = state.where("NOT ended").count(), None
-    # A chain that can still end has a node that ends in the next pass, so no progress means circles.
+    # A chain that can end has a node that ends in the next pass, so no progress means circles.
     while still_open not in (0, open_before):
         ahead = state.selectExpr("node AS reach", "struct(reach, depth, ended) AS ahead")
         advanced = lookup(state.where("NOT ended"), ahead, "reach", row_id="node").selectExpr(

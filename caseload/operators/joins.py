@@ -125,7 +125,7 @@ def _join_keys(left: DataFrame, right: DataFrame, on: Names) -> list[str]:
 def _in_pieces(
     rows: DataFrame, keys: list[str], row_id: Names, split: list[str], copied: list[str]
 ) -> DataFrame:
-    """Put each row in one piece of a ``split`` key, in all pieces of a ``copied`` key, else in 0."""
+    """Put a row in one piece of a ``split`` key, in all pieces of a ``copied`` key, else in 0."""
     count = piece_count(rows.sparkSession)
     label = key_label(keys)
     own_piece = F.pmod(F.xxhash64(*_as_list(row_id)), F.lit(count)).cast("int")

@@ -113,7 +113,9 @@ def case_tasks(legacy_cases: DataFrame) -> DataFrame:
     return legacy_cases.select(F.col("id").alias("case_id"), F.inline("tasks"))
 
 
-def file_reviews(legacy_cases: DataFrame, lookups: DataFrame, settings: ReportSettings) -> DataFrame:
+def file_reviews(
+    legacy_cases: DataFrame, lookups: DataFrame, settings: ReportSettings
+) -> DataFrame:
     """The new-file review tasks assigned to known staff other than lawyers and system accounts."""
     staff = code_list(lookups, "task_staff", "user_type", assigned_to="code", paralegal_name="name")
     eligible = staff.where(

@@ -1,4 +1,4 @@
-"""What the reports' own rules get wrong, measured so that the practice can decide on changing them."""
+"""What the reports' own rules get wrong, measured so that the practice can weigh changing them."""
 
 from datetime import date
 
@@ -85,7 +85,7 @@ def stale_trust_deposits(
 ) -> DataFrame:
     """Matters of any age whose stored opening-month deposits differ from the payment ledger.
 
-    The deposit sync corrects only those opened from ``first_open_date`` on: see ``next_sync_fixes``.
+    ``next_sync_fixes`` marks those opened from ``first_open_date`` on, which the sync revisits.
     """
     tables = Warehouse(spark, data_dir)
     monthly = ledger.monthly_fee_payments(tables["crm_payments"])

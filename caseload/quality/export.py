@@ -51,7 +51,7 @@ def checked_records(pages: DataFrame) -> DataFrame:
 
 
 def crm_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per object and day: pages fetched, unreadable or miscounted, and records stated and received."""
+    """Per object and day: pages fetched, unreadable or miscounted; records stated and received."""
     return audit_pages(read_table(spark, data_dir, "crm_pages"))
 
 

@@ -89,7 +89,7 @@ def case_number_collisions(
 def approx_shared_phones(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005
 ) -> DataFrame:
-    """Phone numbers, as written, that are on so many forms that they distort the link to matters."""
+    """Phone numbers, as written, on so many forms that they distort the link to matters."""
     phones = read_table(spark, data_dir, "submissions").select("phone_number")
     return frequent_values(phones, min_share).toDF("phone_number", "estimated_forms", "total_forms")
 

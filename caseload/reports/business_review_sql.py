@@ -22,7 +22,8 @@ WITH signed(era, signed_on, price, paid) AS (
     SELECT 'decision', signing_date, contract_price, down_payment_received
     FROM decisions WHERE {sql.IS_CONTRACT} AND len(case_numbers) > 0
     UNION ALL
-    SELECT 'client_list', signing_date, {sql.money("contract_total")}, {sql.money("initial_deposit")}
+    SELECT 'client_list', signing_date, {sql.money("contract_total")},
+           {sql.money("initial_deposit")}
     FROM (SELECT DISTINCT * FROM legacy_contracts)
     UNION ALL
     SELECT 'matter', open_date, contract_total, initial_deposit_paid FROM matters

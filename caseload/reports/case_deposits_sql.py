@@ -95,7 +95,8 @@ detailed AS (
             WHERE kind = 'office_zip' AND z.zip_code IN (zip_mailing, client_zip_code))
                AS office_code,
            (SELECT min(work_email) FROM lookups
-            WHERE kind = 'staff' AND (crm_user_id = strategy_specialist OR staff_id = consulted_by_id))
+            WHERE kind = 'staff'
+              AND (crm_user_id = strategy_specialist OR staff_id = consulted_by_id))
                AS strategy_specialist_email,
            format('https://crm.example/matter/{{}}/view', m.id) AS crm_matter_url,
            format('https://crm.example/intake/{{}}/view', m.intake_id) AS crm_intake_url,

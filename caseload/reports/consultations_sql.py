@@ -30,7 +30,8 @@ _CONSULTED_AT = """if(i.matter_id IS NULL, coalesce(i.consulta_scheduled_date, i
 
 CONSULTATIONS_CRM = f"""
 SELECT i.id AS intake_id,
-       TRY_CAST(array_to_string(regexp_extract_all(i.name, '[0-9]'), '') AS BIGINT) AS intake_number,
+       TRY_CAST(array_to_string(regexp_extract_all(i.name, '[0-9]'), '') AS BIGINT)
+           AS intake_number,
        {sql.local_day(_CONSULTED_AT)} AS consulta_date,
        {sql.local_day("contract_signing_date")} AS signing_date,
        if(signing_date < DATE '2024-09-01' AND open_date < DATE '2024-09-01', signing_date,
@@ -113,11 +114,13 @@ legacy AS (
 ),
 crm AS (
     SELECT {_OUTCOME}, i.id, part.intake_number AS intake_id,
-           part.consulta_date AS consulta_scheduled_date, part.signing_date, part.down_payment_total,
+           part.consulta_date AS consulta_scheduled_date, part.signing_date,
+           part.down_payment_total,
            part.earliest_down_payment, i.client_name, i.client_phone AS phone_number,
            i.strategy_specialist_name AS consultation_strategist_name,
            i.strategy_specialist_email AS consultation_strategist_email,
-           i.down_payment_total AS down_payment_amount, i.down_payment_paid AS down_payment_received,
+           i.down_payment_total AS down_payment_amount,
+           i.down_payment_paid AS down_payment_received,
            i.refund_request, i.contract_status, i.not_converted_reason, i.reason_for_dnq,
            i.last_modified_date AS initial_submission_date, m.department, m.sub_directory,
            m.case_sub_type, {sql.sub_type("m.case_sub_type")} AS case_type,

@@ -78,7 +78,8 @@ SELECT id AS matter_id, {sql.whole_number("client_legacy_id")} AS client_id,
 FROM (
     SELECT *, {sql.local_day("intake_signed_date")} AS signed_on,
            CASE WHEN case_type = 'VAWA' THEN 'Family'
-                WHEN regexp_matches(case_sub_type, '^(T-visa$|U-visa)') THEN 'Removal' END AS implied
+                WHEN regexp_matches(case_sub_type, '^(T-visa$|U-visa)') THEN 'Removal'
+           END AS implied
     FROM matters
 ) m
 """
@@ -86,7 +87,8 @@ FROM (
 MATTER_LEAD_LINK = f"""
 WITH with_form AS (
     SELECT id, consulta_scheduled_date,
-           (SELECT count(*) FROM submissions WHERE phone_number = client_phone_number) AS candidates,
+           (SELECT count(*) FROM submissions WHERE phone_number = client_phone_number)
+               AS candidates,
            (SELECT min(id) FROM submissions WHERE phone_number = client_phone_number) AS form_id,
            (SELECT min(id) FROM intakes WHERE matter_id = matters.id) AS intake_id
     FROM matters

@@ -56,7 +56,7 @@ def specialist_consultations(tables: Tables, settings: ReportSettings) -> DataFr
 def screener_scorecard(
     spark: SparkSession, data_dir: str, *, settings: ReportSettings = REPORT_DEFAULTS
 ) -> DataFrame:
-    """Per screener and month: calls, leads qualified, and how many of those went on to a contract."""
+    """Per screener and month: calls, leads qualified, and how many of those signed a contract."""
     tables = Warehouse(spark, data_dir)
     scores = score_screeners(tables["lead_reviews"], tables["decisions"], settings)
     return with_staff_names(

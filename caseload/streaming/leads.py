@@ -44,7 +44,7 @@ def stream_latest_decision(
 
 
 def lead_outcomes(decisions: DataFrame, lookups: DataFrame, settings: ReportSettings) -> DataFrame:
-    """One row per lead with its current decision and a summary of all. The input may be a stream."""
+    """Each lead's current decision, and a summary of all of them. The input may be a stream."""
     outcomes = (
         decisions.where(F.isnotnull("submission_id"))
         .groupBy("submission_id")
@@ -107,7 +107,8 @@ def stream_screening_deadline(
         released = touched(stored_or_empty(waiting_table, like=calls), new_forms, "submission_id")
         known_forms = stack(new_forms, old_forms)
 
-        counted = count_calls(known_forms, stack(new_calls, released), timedelta(hours=within_hours))
+        within = timedelta(hours=within_hours)
+        counted = count_calls(known_forms, stack(new_calls, released), within)
         batch.write(table, counted, ["submission_id"])
         early = lookup(new_calls, known_forms, "submission_id", row_id="call_id", how="left_anti")
         batch.write(waiting_table, early, ["call_id"], replacing=released)

@@ -16,6 +16,9 @@ DAILY_RECEIPTS_TABLE = "daily_receipts"
 MONTHLY_FEES_TABLE = "monthly_fee_payments"
 DEPOSITS_TABLE = "month_end_deposits"
 
+# The daily totals are a few rows per day however large the ledger is.
+DAILY_STATE_PARTITIONS = 4
+
 
 def stream_daily_receipts(
     spark: SparkSession,
@@ -33,7 +36,8 @@ def stream_daily_receipts(
         batch.write(table, batch.rows, ["paid_day", "payment_status"])
 
     totals = daily_totals(warehouse.stream("billing", files_per_batch), settings.local_zone)
-    run_stream(totals, warehouse, "stream_daily_receipts", apply_batch, "update")
+    job = "stream_daily_receipts"
+    run_stream(totals, warehouse, job, apply_batch, "update", DAILY_STATE_PARTITIONS)
     return stored_or_empty(table, like=totals)
 
 
@@ -64,7 +68,7 @@ def stream_month_end_deposits(
     """Keep ``month_end_deposits`` current: each recent matter's opening-month trust deposits.
 
     The stream totals payments by matter and month in ``monthly_fee_payments`` whether or not the
-    matter is known. A matter that is synced after its payments therefore gets them at the next start.
+    matter is known, so a matter that is synced after its payments gets them at the next start.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     monthly_table, table = warehouse.table(MONTHLY_FEES_TABLE), warehouse.table(DEPOSITS_TABLE)

@@ -24,7 +24,10 @@ def stream_sync_intakes(
     files_per_batch: int | None = None,
     settings: SyncSettings = SYNC_DEFAULTS,
 ) -> DataFrame:
-    """Keep ``intakes`` current from arriving pages; rejects go to ``stream_sync_intakes_quarantine``."""
+    """Keep ``intakes`` current as export pages arrive.
+
+    Rejects are added to ``stream_sync_intakes_quarantine``, once each.
+    """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     return stream_records(INTAKE_SYNC, warehouse, settings, files_per_batch)
 
@@ -37,7 +40,10 @@ def stream_sync_matters(
     files_per_batch: int | None = None,
     settings: SyncSettings = SYNC_DEFAULTS,
 ) -> DataFrame:
-    """Keep ``matters`` current from arriving pages; rejects go to ``stream_sync_matters_quarantine``."""
+    """Keep ``matters`` current as export pages arrive.
+
+    Rejects are added to ``stream_sync_matters_quarantine``, once each.
+    """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     return stream_records(MATTER_SYNC, warehouse, settings, files_per_batch)
 

@@ -1,12 +1,12 @@
 """Running a stream into published tables, with every batch taking effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseload.session import session_conf
 from caseload.sources.scratch import cached
 from caseload.sources.snapshots import SnapshotTable
 from caseload.sources.warehouse import Warehouse
@@ -41,8 +41,13 @@ def run_stream(
     job: str,
     apply_batch: Callable[[Batch], None],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Apply all that has arrived since the job's checkpoint, which lies in the target folder."""
+    """Apply all that has arrived since the job's checkpoint, which lies in the target folder.
+
+    State never expires here and would outgrow the heap, so it is kept in RocksDB unless the session
+    names another store. It has the session's number of shuffle partitions unless one is given.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with cached(rows):
@@ -57,7 +62,11 @@ def run_stream(
         .option("checkpointLocation", f"{warehouse.target_dir}/checkpoints/{job}")
         .trigger(availableNow=True)
     )
-    with _state_on_disk(warehouse.spark):
+    conf = {_STATE_STORE: warehouse.spark.conf.get(_STATE_STORE, _ROCKSDB)}
+    if state_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # A query copies the session's settings as it starts.
+    with session_conf(warehouse.spark, conf):
         query = writer.start()
     query.awaitTermination()
 
@@ -74,16 +83,3 @@ def stored_or_empty(table: SnapshotTable, like: DataFrame) -> DataFrame:
         return table.read(snapshot)
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema)
     return table.spark.range(0).select(*nulls).limit(0)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so default to RocksDB while a query starts."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

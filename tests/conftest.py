@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from caseload.operators import skew
-from caseload.session import build_session
+from caseload.session import build_session, session_conf
 from tests.odd_tables import odd_tables
-from tests.support import session_conf, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +48,7 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large tables: nothing is broadcast, and a few rows make a key hot."""
+    """Take the paths meant for large tables: no broadcasts, and a few rows make a key hot."""
     monkeypatch.setattr(skew, "MIN_PIECES", 8)
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -4,6 +4,7 @@ All names, contacts and corrupted texts here are made up for the tests.
 """
 
 import json
+import math
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from random import Random
@@ -39,10 +40,12 @@ SPANS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 10, 30, 1440, 14 *
 IDS = list(range(1, 41))
 AMOUNTS = ["0", "0.01", "100", "100", "250.50", "900", "-100", "12345678.90"]
 MONEY_TEXTS = ["$1,234.50", " $900 ", "-$5.005", ".5", "7.", "1e3", "", "n/a", "$9 + fees", "\t5"]
-PHONES = ["5550100001", "(555) 010-0001", "+1 555 010 0002", "0000000000", "55501", "", "٥٥٥٠١٠٠٠٠١"]
+PHONES = ["5550100001", "(555) 010-0001", "+1 555 010 0002", "0000000000", "55501", ""]
+PHONES += ["٥٥٥٠١٠٠٠٠١"]
 PHONES += [f"55502000{n:02d}" for n in range(40)]
 EMAILS = ["a@x.example", " A@X.example ", "no mail", ""] + [f"u{n}@x.example" for n in range(60)]
-NAMES = ["Ana Ruiz", " ana  RUIZ ", "Anna Ruíz", "Ana Testa", "TRAINING 1", "Al", "B", " ", "An😀 Ruz"]
+NAMES = ["Ana Ruiz", " ana  RUIZ ", "Anna Ruíz", "Ana Testa", "TRAINING 1"]
+NAMES += ["Al", "B", " ", "An😀 Ruz"]
 BIRTH_DATES = [date(1970, 1, 1), date(2000, 2, 29), date(1990, 2, 28), date(1985, 9, 1)]
 CASE_NUMBERS = [f"{number}-{part}" for number in range(10, 22) for part in (1, 2)] + ["", "10-11"]
 STAFF_EMAILS = ["s1@firm.example", "s2@firm.example", "S1@firm.example", "gone@firm.example"]
@@ -99,7 +102,7 @@ POOLS = {
     "client_account_number referred_by_client_number": ACCOUNTS,
     "legacy_contracts.contract_total initial_deposit deposit_amount": MONEY_TEXTS,
     "consult_attorney": ["FA", "fa", "RM"],
-    "billing.amount": [100.0, 100.004, 1.005, 2.675, -0.005, 0.0, -50.0, float("nan"), float("inf")],
+    "billing.amount": [100.0, 100.004, 1.005, 2.675, -0.005, 0.0, -50.0, math.nan, math.inf],
     "payment_status": ["COMPLETED", "FAILED", "COMPLETED", "Completed", "PENDING", "UNKNOWN"],
     "crm_payments.status": ["Completed", "SUCCESS", "completed ", "Refunded"],
     "invoice_type": ["Matter Fee", "matter fee", "Filing Fee", "Consultation Fee"],

@@ -113,21 +113,6 @@ def assert_matches_sql(rows, data_dir, sql):
     assert not extra and not missing, f"extra: {extra[:3]}, missing: {missing[:3]}"
 
 
-@contextmanager
-def session_conf(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_text(rows):
     """The physical plan of a DataFrame; the final one if it has been run."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def test_payment_quantiles(spark, data_dir):
 
 
 def test_shared_phones(spark, data_dir):
-    phones = bag(run_sql(data_dir, "SELECT phone_number FROM submissions WHERE phone_number NOT NULL"))
+    with_phone = "SELECT phone_number FROM submissions WHERE phone_number IS NOT NULL"
+    phones = bag(run_sql(data_dir, with_phone))
     forms = phones.total()
     frequent = {(*phone, count, forms) for phone, count in phones.items() if count > forms / 200}
     assert set(bag(approx_shared_phones(spark, data_dir))) == frequent != set()
@@ -108,7 +110,11 @@ def test_the_audit_sample_is_unbiased_and_ignores_order_and_repeats(spark, large
     months = defaultdict(list)
     for row in bag(sample_by_month(payments, 10**9, seed=42).where("population >= 500")):
         months[row[1]].append(row)
-    for order in (lambda row: row[0], lambda row: (-math.inf if row[3] is None else row[3], row[0])):
+
+    def by_amount(row):
+        return (-math.inf if row[3] is None else row[3], row[0])
+
+    for order in (itemgetter(0), by_amount):
         first_halves = (sorted(rows, key=order)[: len(rows) // 2] for rows in months.values())
         hits = sum(row in drawn for half in first_halves for row in half)
         assert 0.4 <= hits / (50 * len(months)) <= 0.6

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from caseload.operators import joins
 from caseload.operators.skew import fits_broadcast, hot_keys
+from caseload.session import session_conf
 from caseload.sources.scratch import materialize
-from tests.support import bag, largest_task_share, plan_text, session_conf
+from tests.support import bag, largest_task_share, plan_text
 
 
 def skewed(spark, size, hot_key, name):

@@ -33,7 +33,8 @@ def test_a_client_is_one_master_and_a_relative_another(spark, tmp_path):
         intakes=[{"id": intake_id, "matter_id": "m"}],
         matters=[{"id": "m", "client_full_name": "Ana María Ruiz", "client_account_number": "C1"}],
     )
-    ana, *others = client_master_records(spark, data_dir).sort("matter_count", ascending=False).collect()
+    masters = client_master_records(spark, data_dir)
+    *others, ana = masters.sort("matter_count").collect()
     assert [row.submission_count for row in others] == [1, 1, 1]
     assert (ana.submission_count, ana.intake_count, ana.person_count) == (2, 1, 1)
     assert (ana.full_name, ana.birth_date) == ("Ana María Ruiz", date(1990, 2, 3))

@@ -8,9 +8,10 @@ import pytest
 
 from caseload.models import conversion, departments, dropout, pricing, segments
 from caseload.models.training import load_model
+from caseload.session import session_conf
 from caseload.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import bag, by_key, run_sql, session_conf, write_tables
+from tests.support import bag, by_key, run_sql, write_tables
 
 
 def columns(rows, *names):
@@ -77,7 +78,8 @@ def test_segments_do_not_depend_on_partitioning(spark, odd_dir):
 
 def test_identical_cases_share_one_segment(spark, tmp_path):
     data_dir = write_tables(tmp_path, billing=[{"case_id": n, "amount": 5.0} for n in (1, 2, None)])
-    assert by_key(segments.segment_paying_cases(spark, data_dir), "case_id", "segment") == {1: 0, 2: 0}
+    cases = segments.segment_paying_cases(spark, data_dir)
+    assert by_key(cases, "case_id", "segment") == {1: 0, 2: 0}
 
 
 def turn_later_decisions_into_contracts(tables):

@@ -53,7 +53,8 @@ def test_a_merge_equals_upserting_one_by_one_and_is_idempotent(spark, stored, re
 
 
 def test_a_patch_overwrites_with_null_and_touches_only_its_columns(spark):
-    target = spark.createDataFrame([(1, 1, "a"), (2, 2, "b"), (3, 3, "c")], "id int, x int, y string")
+    stored = [(1, 1, "a"), (2, 2, "b"), (3, 3, "c")]
+    target = spark.createDataFrame(stored, "id int, x int, y string")
     patch = spark.createDataFrame([(1, None), (2, 2), (4, 4)], "id int, x int")
     known = {1: (None, "a", "changed"), 2: (2, "b", "unchanged"), 3: (3, "c", "kept")}
     columns = ("id", "x", "y", "merge_action")

@@ -1,12 +1,13 @@
 """The reports' fine points, on rows made up for the tests and answers worked out by hand."""
 
 import re
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from caseload.reports import business_review, case_deposits, consultations, contract_parts
 from caseload.reports.contract_list import report_contract_list
-from tests.support import bag, by_key, deliver, plan_text, session_conf, write_tables
+from caseload.session import session_conf
+from tests.support import bag, by_key, deliver, plan_text, write_tables
 
 
 def charge(case_id, amount, paid_on, created_at=None):
@@ -45,7 +46,12 @@ def test_one_bundle_from_contract_to_deposit_report(spark, tmp_path):
             }
         ],
         legacy_cases=[
-            {"id": 10, "case_number_identifier": "7-1-", "client": '{"id": 3}', "created_at": opened},
+            {
+                "id": 10,
+                "case_number_identifier": "7-1-",
+                "client": '{"id": 3}',
+                "created_at": opened,
+            },
             {"id": 9, "case_number_identifier": "7-1-"},
         ],
         people=[{"id": 3, "full_name": "Ana M. Ruiz", "zip_mailing": "10001"}],
@@ -127,14 +133,16 @@ def test_only_the_lowest_id_form_is_tried_for_a_case(spark, tmp_path):
             {"id": 2, "person_id": 3, "form_filled_date": before},
         ],
     )
-    assert bag(contract_parts.case_first_submission(spark, data_dir)) == {(1, 3, None, None, before): 1}
+    linked = contract_parts.case_first_submission(spark, data_dir)
+    assert bag(linked) == {(1, 3, None, None, before): 1}
 
 
 def test_a_decision_superseded_from_outside_the_period_is_not_reported(spark, tmp_path):
     inside, outside = datetime(2024, 6, 1, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC)
     decided = [(1, inside), (1, outside), (2, outside), (2, inside), (None, inside), (None, inside)]
     decisions = [
-        {"id": n, "submission_id": lead, "decided_at": time} for n, (lead, time) in enumerate(decided)
+        {"id": n, "submission_id": lead, "decided_at": time}
+        for n, (lead, time) in enumerate(decided)
     ]
     report = consultations.report_consultations(spark, write_tables(tmp_path, decisions=decisions))
     assert len(report.columns) == 34
@@ -146,5 +154,6 @@ def test_shared_plans_read_only_what_a_narrow_report_needs(spark, sample_dir):
         plan = plan_text(consultations.consultations_legacy(spark, sample_dir))
     pushed = " ".join(re.findall(r"PushedFilters: (.*), ReadSchema", plan))
     read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
-    assert "EqualTo(payment_status,COMPLETED)" in pushed and "GreaterThanOrEqual(decided_at" in pushed
+    assert "EqualTo(payment_status,COMPLETED)" in pushed
+    assert "GreaterThanOrEqual(decided_at" in pushed
     assert "amount" in read and not read & {"paid_on", "client", "timeline", "tasks"}

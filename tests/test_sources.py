@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseload.finance.billing_snapshot import publish_billing_snapshot, publish_by_month
+from caseload.session import session_conf
 from caseload.sources import crm_export, jdbc, scratch, snapshots
 from caseload.sources.files import Folder
 from caseload.sources.schemas import TABLES
 from caseload.sources.snapshots import SnapshotTable
 from caseload.sources.warehouse import Warehouse, read_table
 from caseload.sync.database import extract_database_work_list
-from tests.support import bag, by_key, plan_text, session_conf, stopping_at_commit
+from tests.support import bag, by_key, plan_text, stopping_at_commit
 
 
 @pytest.fixture

@@ -12,7 +12,8 @@ STATED_JOBS = {name: job for name, job in all_jobs().items() if stated_sql(job)}
 
 # Joins of all pairs, rows sent through Python, and windows over a whole table.
 UNSCALABLE = re.compile(
-    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Window .*\n(.*Sort .*\n)?.*SinglePartition"
+    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas"
+    r"|Window .*\n(.*Sort .*\n)?.*SinglePartition"
 )
 
 each_stated_job = pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)

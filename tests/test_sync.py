@@ -134,7 +134,8 @@ def test_an_unmatched_address_never_takes_another_rows(spark, tmp_path):
         {"id": 3, **damaged},
     ]
     record = {"id": "intake000000001AAA", "billing_street": "1 Oak St", "dnq": "maybe"}
-    data_dir = write_tables(tmp_path, submissions=submissions, crm_pages=[page(1, "intake", record)])
+    pages = [page(1, "intake", record)]
+    data_dir = write_tables(tmp_path, submissions=submissions, crm_pages=pages)
 
     repaired = repair_addresses(spark, data_dir)
     assert by_key(repaired, "id", "street_address", "street_address_2", "state", "outcome") == {
