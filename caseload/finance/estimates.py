@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from caseload.finance.receipts import receipts
 from caseload.functions.money import to_dollars
+from caseload.functions.sketches import distinct_sketch
 from caseload.plans.ledger import COMPLETED, has_status
 from caseload.sources.warehouse import Warehouse, read_table
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's position is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
-# Distinct counts use 2 ** 14 registers, for a standard error of 0.8%.
-SKETCH_BITS = 14
 TRAILING_DAYS = (30, 90)
 # The trailing periods are put together from blocks of this many days.
 BLOCK_DAYS = 10
@@ -46,9 +45,7 @@ def estimate_active_payers(billing: DataFrame) -> DataFrame:
         billing.where(has_status(COMPLETED))
         .where("case_id IS NOT NULL AND paid_on IS NOT NULL")
         .groupBy(F.to_date("paid_on").alias("paid_day"))
-        .agg(
-            F.count("*").alias("payments"), F.hll_sketch_agg("case_id", SKETCH_BITS).alias("payers")
-        )
+        .agg(F.count("*").alias("payments"), distinct_sketch("case_id").alias("payers"))
     )
     blocks = _merge_trailing(days, step=1, periods={"payers": BLOCK_DAYS})
     periods = {f"active_{length}": length for length in TRAILING_DAYS}

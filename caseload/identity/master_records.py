@@ -17,6 +17,7 @@ from caseload.identity.records import (
 from caseload.operators.joins import lookup
 from caseload.operators.picks import first_per_key
 from caseload.sources.scratch import materialize
+from caseload.sources.snapshots import next_version
 from caseload.sources.warehouse import Warehouse
 
 MASTERS_TABLE = "client_masters"
@@ -42,8 +43,8 @@ def client_master_records(
 
     members_table = warehouse.table(MEMBERS_TABLE)
     last_run = members_table.current()
-    run = last_run.version + 1 if last_run else 1
-    new_id = F.concat(F.lit(f"{run}-"), F.sha2("cluster_id", 256).substr(1, 24))
+    # The run's number keeps a new id apart from any that the same cluster was given before.
+    new_id = F.concat(F.lit(f"{next_version(last_run)}-"), F.sha2("cluster_id", 256).substr(1, 24))
     if last_run is None:
         members = clusters.select("node", new_id.alias("master_id"))
     else:

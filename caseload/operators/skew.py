@@ -10,13 +10,14 @@ from caseload.functions.text import join_strict
 # So many of the most frequent keys get split. Any other key holds under 1/200 of the rows.
 MAX_HOT_KEYS = 200
 MIN_PIECES = 256
+# Keys are counted in about this much of a larger input, which is plenty to tell the hot ones.
+COUNTED_BYTES = 256 * 1024 * 1024
+# What Spark reports for a source whose size it does not know.
+UNKNOWN_SIZE = 2**63 - 1
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that a DataFrame reads. No job is run to find it.
-
-    Spark reports a source of unknown size as the largest possible one.
-    """
+    """The stored size of everything that a DataFrame reads. No job is run to find it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
@@ -40,11 +41,15 @@ def key_label(keys: Sequence[str]) -> Column:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """The labels of the most frequent keys, among those with enough rows to split.
 
-    This runs a job that reads only the key columns and counts before it shuffles. The answer
-    steers how rows are spread over tasks and never changes a result.
+    This runs a job that reads only the key columns and shuffles little, however large the input.
+    The answer steers how rows are spread over tasks and never changes a result.
     """
+    size = input_bytes(rows)
+    counted = rows.select(*keys)
+    if COUNTED_BYTES < size < UNKNOWN_SIZE:
+        counted = counted.sample(COUNTED_BYTES / size, seed=0)
     frequent = (
-        rows.groupBy(*keys)
+        counted.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") >= piece_count(rows.sparkSession))
         .select(key_label(keys).alias("label"), "_rows")

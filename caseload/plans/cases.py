@@ -31,7 +31,7 @@ def case_facts(legacy_cases: DataFrame) -> DataFrame:
         F.col("created_at").alias("case_created_at"),
         parse_long(json_field("client", "id")).alias("client_ref"),
         "case_status",
-        F.array_min(F.transform("timeline", _newest_first))["entry"].alias("newest_entry"),
+        F.array_min(F.transform("timeline", newest_first))["entry"].alias("newest_entry"),
     )
     return cases.withColumn("current_status", F.coalesce("newest_entry.activity", "case_status"))
 
@@ -41,8 +41,8 @@ def case_numbers(legacy_cases: DataFrame) -> DataFrame:
     return legacy_cases.select(trim_dashes("case_number_identifier").alias("case_number"))
 
 
-def _newest_first(entry: Column) -> Column:
-    """Sorts timeline entries without an instant first, then from new to old, then by activity."""
+def newest_first(entry: Column) -> Column:
+    """A timeline ``entry`` wrapped to sort undated first, then new to old, then by activity."""
     age = utc_literal(EPOCH) - entry["instant"]
     return F.struct(age.alias("age"), nulls_last(entry["activity"]), entry.alias("entry"))
 

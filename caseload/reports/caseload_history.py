@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import month_start
+from caseload.plans.cases import newest_first
 from caseload.settings import REPORT_DEFAULTS
 from caseload.sources.warehouse import read_table
 
@@ -34,15 +35,25 @@ def status_spells(legacy_cases: DataFrame) -> DataFrame:
     def is_complete(entry: Column) -> Column:
         return entry["activity"].isNotNull() & entry["instant"].isNotNull()
 
-    entries = legacy_cases.select("id", F.inline(F.filter("timeline", is_complete)))
-    month = month_start("instant")
-    latest_first = F.struct(month.cast("timestamp_ntz") - F.col("instant"), "activity")
-    in_order = Window.partitionBy("id").orderBy("since")
+    def month_end(entry: Column) -> Column:
+        return F.struct(
+            month_start(entry["instant"]).alias("since"), entry["activity"].alias("status")
+        )
+
+    def is_last_of_month(entry: Column, index: Column) -> Column:
+        return ~entry["since"].eqNullSafe(F.get("entries", index - 1)["since"])
+
+    def spell(entry: Column, index: Column) -> Column:
+        later, earlier = F.get("entries", index - 1), F.get("entries", index + 1)
+        is_new = ~entry["status"].eqNullSafe(earlier["status"])
+        return entry.withField("until", later["since"]).withField("is_new", is_new)
+
+    # A timeline lies within one row, so it is put in order there, newest first, without a shuffle.
+    timeline = F.sort_array(F.transform(F.filter("timeline", is_complete), newest_first))["entry"]
     return (
-        entries.groupBy("id", month.alias("since"))
-        .agg(F.min(latest_first)["activity"].alias("status"))
-        .withColumn("until", F.lead("since").over(in_order))
-        .withColumn("is_new", ~F.lag("status").over(in_order).eqNullSafe(F.col("status")))
+        legacy_cases.select(F.transform(timeline, month_end).alias("entries"))
+        .select(F.filter("entries", is_last_of_month).alias("entries"))
+        .select(F.inline(F.transform("entries", spell)))
     )
 
 

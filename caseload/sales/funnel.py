@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import elapsed, month_label, month_start
+from caseload.functions.sketches import distinct_sketch
 from caseload.functions.text import crm_key, phone_key, source_label
 from caseload.operators.joins import lookup
 from caseload.operators.quantiles import exact_quantiles
@@ -15,8 +16,6 @@ from caseload.settings import REPORT_DEFAULTS, ReportSettings
 from caseload.sources.warehouse import Tables, Warehouse, read_table
 
 SUBTOTAL = "ALL"
-# Distinct counts use 2 ** 14 registers, for a standard error of 0.8%.
-SKETCH_BITS = 14
 
 # The times at which each leg of a lead's way starts and ends.
 LEGS = {
@@ -133,7 +132,7 @@ def estimate_distinct_leads(submissions: DataFrame) -> DataFrame:
             month_label("form_filled_date").alias("month"),
             source_label("marketing_source").alias("source"),
         )
-        .agg(F.count("*").alias("forms"), F.hll_sketch_agg("lead", SKETCH_BITS).alias("leads"))
+        .agg(F.count("*").alias("forms"), distinct_sketch("lead").alias("leads"))
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("leads"))
     return (

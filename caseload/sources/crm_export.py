@@ -5,7 +5,8 @@ malformed value costs only its own record, and the field at fault can be named.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,10 @@ class RecordLayout:
     # Nullable parent records, with the fields that sit in each.
     parents: Mapping[str, Sequence[str]]
     required_parents: Sequence[str] = ()
+    # The keys of any fields and parents that the export calls by another name.
+    json_keys: Mapping[str, str] = field(default_factory=dict)
 
-    def only(self, *names: str) -> "RecordLayout":
+    def only(self, *names: str) -> Self:
         """The layout cut down to the id and some fields. Others are neither read nor checked."""
         fields = {name: self.fields[name] for name in ("id", *names)}
         parents = {
@@ -55,27 +58,27 @@ class RecordLayout:
         """The fields that can be malformed, which are all but the texts, sorted by name."""
         return sorted(name for name, kind in self.fields.items() if kind != TEXT)
 
-    def checked_part(self) -> "RecordLayout":
+    def checked_part(self) -> Self:
         """The least of the layout that still tells whether a record can be loaded."""
         witnesses = (self.parents[parent][0] for parent in self.required_parents)
         part = self.only(*self.typed_fields(), *witnesses)
         return replace(part, required_parents=self.required_parents)
 
-    def path(self, name: str) -> str:
-        """Where a field sits in the nested record."""
-        parent = next((p for p, members in self.parents.items() if name in members), None)
-        return f"{parent}.{name}" if parent else name
+    def path(self, name: str) -> list[str]:
+        """The JSON keys that lead to a field or parent."""
+        above = [parent for parent, members in self.parents.items() if name in members]
+        return [self.json_keys.get(step, step) for step in (*above, name)]
 
     def json_schema(self) -> StructType:
         """The nested schema of a record, with every field as text."""
-        schema = _text_struct([name for name in self.fields if self.path(name) == name])
-        for parent, members in self.parents.items():
-            schema.add(parent, _text_struct(members))
-        return schema
 
+        def texts(names: Sequence[str]) -> StructType:
+            return StructType([StructField(self.path(name)[-1], StringType()) for name in names])
 
-def _text_struct(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+        schema = texts([name for name in self.fields if len(self.path(name)) == 1])
+        for parent, members in self.parents.items():
+            schema.add(*self.path(parent), texts(members))
+        return schema
 
 
 # Columns of the matter table that are kept in the warehouse only.
@@ -208,10 +211,14 @@ def read_records(pages: DataFrame, layout: RecordLayout, keep_json: bool = False
     and a flag ``has_<parent>`` for each parent. ``reason`` says why the row cannot be loaded, and
     is null if it can. ``bad_field`` names the malformed field that sorts first.
     """
+
+    def nested(name: str) -> str:
+        return "record" + "".join(f".`{key}`" for key in layout.path(name))
+
     texts = nested_records(pages, layout, keep_json).selectExpr(
         "* EXCEPT (record)",
-        *(f"record.{layout.path(name)} AS {name}" for name in layout.fields),
-        *(f"record.{parent} IS NOT NULL AS has_{parent}" for parent in layout.parents),
+        *(f"{nested(name)} AS {name}" for name in layout.fields),
+        *(f"{nested(parent)} IS NOT NULL AS has_{parent}" for parent in layout.parents),
     )
     typed = layout.typed_fields()
     text_of = {name: f"{name}_text" for name in typed}

@@ -26,7 +26,7 @@ def _typed(text: str, data_type: str) -> str:
 
 
 def _records(layout: RecordLayout) -> str:
-    paths = ", ".join(f"'$.{layout.path(name)}'" for name in layout.fields)
+    paths = ", ".join(repr(".".join(["$", *layout.path(name)])) for name in layout.fields)
     texts = ", ".join(f"texts[{n}] AS {name}" for n, name in enumerate(layout.fields, start=1))
     parents = ", ".join(
         f"coalesce(json_type(record, '$.{name}') = 'OBJECT', false) AS has_{name}"

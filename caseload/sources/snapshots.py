@@ -4,7 +4,7 @@ Rows are always written to a new folder under ``data/``. They become visible whe
 file under ``versions/`` names that folder. Readers follow the highest number, so they never see a
 write that stopped midway, and nothing they may be reading is overwritten or removed.
 
-A table expects one writer at a time.
+A table expects one writer at a time. A write that another has overtaken is refused.
 """
 
 import json
@@ -33,11 +33,11 @@ Receipts = Mapping[str, Mapping[str, object]]
 class Snapshot:
     """Which folders make up one state of a table."""
 
+    version: int
     schema: str
     folder: str
     change_folders: Sequence[str] = ()
     key: Sequence[str] = ()
-    version: int = 0
     receipts: Receipts = field(default_factory=dict)
 
 
@@ -82,16 +82,16 @@ class SnapshotTable:
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write rows that stay invisible until the returned snapshot is committed."""
-        return Snapshot(rows.schema.json(), self._write(rows, partition_by))
+        version = next_version(self.current())
+        return Snapshot(version, rows.schema.json(), self._write(rows, partition_by))
 
     def commit(self, snapshot: Snapshot, receipts: Receipts | None = None) -> Snapshot:
         """Switch readers to a staged snapshot. Receipts become visible in the same instant."""
         current = self.current()
-        snapshot = replace(
-            snapshot,
-            version=current.version + 1 if current else 1,
-            receipts={**(current.receipts if current else {}), **(receipts or {})},
-        )
+        if snapshot.version != next_version(current):
+            raise RuntimeError(f"Another job has published to {self.path} in the meantime.")
+        earlier = current.receipts if current else {}
+        snapshot = replace(snapshot, receipts={**earlier, **(receipts or {})})
         self._versions.create_text(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot)))
         return snapshot
 
@@ -120,9 +120,14 @@ class SnapshotTable:
             gone = replacing.select(*key).withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         folder = self._write(changes.withColumn(_SEQUENCE, F.lit(len(current.change_folders))))
-        changed = replace(current, key=list(key), change_folders=[*current.change_folders, folder])
+        changed = replace(
+            current,
+            version=next_version(current),
+            key=list(key),
+            change_folders=[*current.change_folders, folder],
+        )
         if len(changed.change_folders) > MAX_CHANGE_SETS:
-            changed = self.stage(self.read(changed))
+            changed = replace(changed, folder=self._write(self.read(changed)), change_folders=[])
         self.commit(changed, receipts)
 
     def _load(self, name: str) -> Snapshot:
@@ -135,3 +140,8 @@ class SnapshotTable:
         folder = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
         return folder
+
+
+def next_version(current: Snapshot | None) -> int:
+    """The number of the version that follows a table's current one, counting from 1."""
+    return current.version + 1 if current else 1

@@ -1,6 +1,8 @@
 """The practice's tables in a folder."""
 
+import logging
 from collections.abc import Iterator, Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,8 @@ from caseload.sources.schemas import TABLES, ddl
 from caseload.sources.scratch import new_folder
 from caseload.sources.snapshots import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 # Transformations that need many tables take any mapping of table name to DataFrame.
 Tables = Mapping[str, DataFrame]
 
@@ -30,11 +34,11 @@ class Warehouse(Tables):
         self._inputs: dict[str, DataFrame] = {}
 
     @classmethod
-    def for_writing(
-        cls, spark: SparkSession, data_dir: str, target_dir: str | None
-    ) -> "Warehouse":
+    def for_writing(cls, spark: SparkSession, data_dir: str, target_dir: str | None) -> Self:
         """A warehouse that publishes to ``target_dir`` or, without one, to a new shared folder."""
-        return cls(spark, data_dir, target_dir or new_folder(spark, "output"))
+        warehouse = cls(spark, data_dir, target_dir or new_folder(spark, "output"))
+        log.info("Publishing to %s", warehouse.target_dir)
+        return warehouse
 
     def __getitem__(self, name: str) -> DataFrame:
         """The declared columns of a table as it is now."""

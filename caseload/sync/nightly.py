@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseload.operators.unions import conform
 from caseload.settings import SYNC_DEFAULTS, SyncSettings
 from caseload.sources.schemas import INT, LONG, TEXT
+from caseload.sources.snapshots import next_version
 from caseload.sources.warehouse import Warehouse
 from caseload.sync.deposits import DEPOSIT_SYNC
 from caseload.sync.records import INTAKE_SYNC, MATTER_SYNC
@@ -49,16 +50,15 @@ def nightly_refresh(
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     run_log = warehouse.table(RUN_LOG)
-    if run_id is None:
-        last_run = run_log.current()
-        run_id = f"run-{last_run.version + 1 if last_run else 1}"
+    run_id = run_id or f"run-{next_version(run_log.current())}"
 
     entries = []
     for step_no, step in enumerate(STEPS, start=1):
         receipt = warehouse.table(step.table).receipt(step.job)
-        if receipt.get("run_id") != run_id:
+        if receipt.get("run_id") == run_id:
+            log.info("%s has already finished in %s", step.job, run_id)
+        else:
             receipt = step.run(warehouse, settings, run_id=run_id)
-        log.info("%s: %s", step.job, receipt)
         entry = {**receipt, "step_no": step_no, "job": step.job, "target": step.table}
         entries.append(F.struct(*(F.lit(entry[name]).alias(name) for name in _LOG_LAYOUT)))
 

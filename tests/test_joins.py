@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.operators import joins
+from caseload.operators import joins, skew
 from caseload.operators.skew import fits_broadcast, hot_keys
 from caseload.session import session_conf
 from caseload.sources.scratch import materialize
@@ -76,6 +76,11 @@ def test_hot_keys_leave_out_null_and_rare_keys(spark):
     assert hot_keys(skewed(spark, 3000, 7, "row"), ["key"]) == ["7"]
 
 
+def test_a_hot_key_is_found_in_a_small_part_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(skew, "COUNTED_BYTES", 80_000)
+    assert hot_keys(skewed(spark, 3_000_000, 7, "row"), ["key"]) == ["7"]
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         joins.lookup(spark.range(1), spark.range(1).selectExpr("1.0 AS id"), "id", row_id="id")

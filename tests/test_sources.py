@@ -1,6 +1,7 @@
 """Snapshots, scratch space, export files and databases."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from caseload.sources.schemas import TABLES
 from caseload.sources.snapshots import SnapshotTable
 from caseload.sources.warehouse import Warehouse, read_table
 from caseload.sync.database import extract_database_work_list
-from tests.support import bag, by_key, plan_text, stopping_at_commit
+from tests.support import bag, by_key, page, plan_text, stopping_at_commit, write_tables
 
 
 @pytest.fixture
@@ -51,6 +52,14 @@ def test_a_write_that_fails_leaves_the_old_version(spark, table):
     assert table.publish(spark.range(4)).count() == 4
 
 
+def test_a_write_that_another_has_overtaken_is_refused(spark, table):
+    slow = table.stage(spark.range(5))
+    table.publish(spark.range(3))
+    with pytest.raises(RuntimeError, match="in the meantime"):
+        table.commit(slow)
+    assert table.read().count() == 3
+
+
 def test_changes_overwrite_remove_and_are_compacted(spark, table, monkeypatch):
     monkeypatch.setattr(snapshots, "MAX_CHANGE_SETS", 2)
 
@@ -124,6 +133,17 @@ def test_pages_are_read_from_json_files(spark, tmp_path):
     }
 
 
+def test_a_layout_can_read_an_export_that_uses_other_keys(spark, tmp_path):
+    keys = {"id": "Id", "created_date": "Created At", "intake": "Lead", "account_id": "Id"}
+    record = {"Id": "b", "Created At": "2024-05-06T07:00:00.000-0600", "Lead": {"Id": "a"}}
+    data_dir = write_tables(tmp_path, crm_pages=[page(1, "bridge", record)])
+    layout = replace(crm_export.BRIDGE, json_keys=keys)
+    read = crm_export.read_records(read_table(spark, data_dir, "crm_pages"), layout)
+    assert by_key(read, "id", "account_id", "created_date", "has_intake") == {
+        "b": ("a", datetime(2024, 5, 6, 13), True)
+    }
+
+
 def test_a_parallel_database_read_returns_every_row_once_and_unchanged(spark):
     ids = [None, -(2**62), 2**62, *range(20)]
     texts = [None, "", "trailing ", "ñ😀\n" + "long " * 9000]
