@@ -13,7 +13,7 @@ from caseload.functions.dates import utc_time
 from caseload.functions.money import MONEY
 
 WHOLE_NUMBER = r"[+-]?\d+"
-PLAIN_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
+PLAIN_DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)"
 JSON_DECIMAL = PLAIN_DECIMAL + r"([eE][+-]?\d{1,3})?"
 ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 ISO_INSTANT = ISO_DAY + r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})"

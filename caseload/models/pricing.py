@@ -57,7 +57,7 @@ def estimate_contract_price(
 def priced_contracts(decisions: DataFrame, settings: ReportSettings) -> DataFrame:
     """Dated contracts that have a price and cases, with ``tokens`` that describe those cases."""
     first_kind = F.coalesce("case_type_id", F.get("case_numbers.case_type_id", 0))
-    places = F.sequence(F.lit(1), F.size(F.array_distinct("case_numbers")))
+    places = F.sequence(F.lit(1), F.size(F.array_distinct("case_numbers.case_number")))
     tokens = F.concat(
         feature_tokens(kind=first_kind, typed_kind="case_type"),
         F.flatten(F.transform(places, lambda place: feature_tokens(has_case=place))),

@@ -73,6 +73,7 @@ def test_money_text(check):
         "1e3": None,
         "": None,
         "9" * 17: None,
+        "9" * 300_000 + " and more": None,
     }
     check(parsing.parse_money_text("x"), "x string", answers)
 
