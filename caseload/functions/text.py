@@ -87,6 +87,11 @@ def name_key(name: ColumnOrName) -> Column:
     return blank_to_null(F.regexp_replace(F.lower(F.trim(name)), " {2,}", " "))
 
 
+def without_accents(lower_case: ColumnOrName) -> Column:
+    """Text without the accents of Spanish, whether they are part of a letter or follow it."""
+    return F.translate(F.regexp_replace(lower_case, r"[\u0300-\u036f]", ""), "áéíóúüñ", "aeiouun")
+
+
 def source_label(marketing_source: ColumnOrName) -> Column:
     """A marketing source lower-cased and trimmed, or ``'unknown'``."""
     return F.coalesce(blank_to_null(F.lower(F.trim(marketing_source))), F.lit("unknown"))

@@ -1,10 +1,12 @@
 """One master record per real client, under an id that stays the same from run to run."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.functions.rules import map_values
-from caseload.functions.text import PLACEHOLDER_PHONE, blank_to_null, name_key
+from caseload.functions.text import PLACEHOLDER_PHONE, blank_to_null, name_key, without_accents
 from caseload.identity.records import (
     INTAKE,
     MATTER,
@@ -24,6 +26,9 @@ MASTERS_TABLE = "client_masters"
 MEMBERS_TABLE = "client_master_members"
 REDIRECTS_TABLE = "client_master_redirects"
 
+# What staff enter when they do not know a birth date.
+PLACEHOLDER_BIRTH_DATE = date(1970, 1, 1)
+
 # Record kinds from the least to the most trusted. Staff check a client's details at signing.
 KINDS_BY_TRUST = (SUBMISSION, INTAKE, PERSON, MATTER)
 
@@ -38,7 +43,12 @@ def client_master_records(
     listed in ``client_master_redirects`` with the id that took over its records.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
-    records = client_records(warehouse, KINDS_BY_TRUST).replace(PLACEHOLDER_PHONE, None, "phone")
+    records = client_records(warehouse, KINDS_BY_TRUST).withColumns(
+        {
+            "phone": F.nullif("phone", F.lit(PLACEHOLDER_PHONE)),
+            "birth_date": F.nullif("birth_date", F.lit(PLACEHOLDER_BIRTH_DATE)),
+        }
+    )
     clusters = cluster_records(records, same_person_tokens()).select("node", "cluster_id")
 
     members_table = warehouse.table(MEMBERS_TABLE)
@@ -68,7 +78,7 @@ def same_person_tokens() -> list[Column]:
 
     A contact alone is not enough, because relatives share phones and e-mail addresses.
     """
-    name = name_key("full_name")
+    name = without_accents(name_key("full_name"))
     return [
         token("person", "person_ref", owner=PERSON),
         token("matter", "matter_ref", owner=MATTER),

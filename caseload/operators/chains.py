@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.money import or_zero
 from caseload.operators.joins import lookup
+from caseload.operators.unions import stack
 from caseload.sources.scratch import materialize
 
 
@@ -36,7 +37,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
         advanced = lookup(state.where("NOT ended"), ahead, "reach", row_id="node").selectExpr(
             "node", "parent", "ahead.reach", "depth + ahead.depth AS depth", "ahead.ended"
         )
-        state = materialize(state.where("ended").unionByName(advanced).hint("rebalance"))
+        state = materialize(stack(state.where("ended"), advanced))
         still_open, open_before = state.where("NOT ended").count(), still_open
     return state.selectExpr(
         "node", "parent", "IF(ended, reach, NULL) AS root", "IF(ended, depth, NULL) AS depth"
@@ -59,8 +60,12 @@ def descendant_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
             *values,
         )
     )
+    # A node that neither hands up nor receives any more is final, and sits out the later passes.
+    is_active = F.col("reached") | F.isnotnull("reach")
+    final = []
     while not state.where("moved").isEmpty():
-        state = materialize(_double_reach(state, values))
+        final.append(state.where(~is_active))
+        state = materialize(_double_reach(state.where(is_active), values))
 
     # Only circles are still reached. Their sums went around more than once and are taken afresh.
     circles = state.where("reached").selectExpr("node AS reach", "lowest AS circle")
@@ -71,7 +76,7 @@ def descendant_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     )
     on_circles = state.where("reached").select("node", "lowest")
     on_circles = lookup(on_circles, whole_circles, "lowest", row_id="node").drop("lowest")
-    return state.where("NOT reached").select("node", *values).unionByName(on_circles)
+    return stack(*final, state.where("NOT reached"), on_circles).select("node", *values)
 
 
 def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:

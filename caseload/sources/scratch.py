@@ -35,13 +35,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/caseload/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, by default in their own session.
 
     This cuts the lineage of iterative jobs in a way that survives the loss of executors, and tells
     later steps the true size of the rows. The files last until the application ends.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = Folder(spark, f"{shared_dir(spark)}/caseload").temporary_child() + "/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.session import session_conf
-from caseload.sources.scratch import cached
+from caseload.sources.scratch import materialize
 from caseload.sources.snapshots import SnapshotTable
 from caseload.sources.warehouse import Warehouse
 
@@ -50,11 +50,9 @@ def run_stream(
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            # Reading the whole batch commits the stream's state even if every write is skipped,
-            # and tells the planner how large the batch is.
-            rows.count()
-            apply_batch(Batch(job, number, rows))
+        # Running the batch exactly once commits the stream's state even if every write is skipped.
+        # What follows is then an ordinary job, with adaptive execution and a known input size.
+        apply_batch(Batch(job, number, materialize(rows, warehouse.spark)))
 
     writer = (
         stream.writeStream.foreachBatch(on_batch)

@@ -19,7 +19,7 @@ def test_a_client_is_one_master_and_a_relative_another(spark, tmp_path):
             form(1, phone_number="555-010-0001", person_id=7, email="old@x.example"),
             form(
                 2,
-                "ANA",
+                "A\u0301NÁ",
                 phone_number="(555) 0100001",
                 crm_intake_id=intake_id[:15],
                 email="New@x.example",
@@ -41,6 +41,16 @@ def test_a_client_is_one_master_and_a_relative_another(spark, tmp_path):
     assert (ana.phone, ana.email, ana.account_number) == ("5550100001", "new@x.example", "C1")
 
 
+def test_namesakes_with_the_placeholder_birth_date_stay_apart(spark, tmp_path):
+    born = ["1970-01-01", "1970-01-01", "1990-02-03", "1990-02-03"]
+    people = [{"id": n, "full_name": "Al Ruiz", "date_of_birth": day} for n, day in enumerate(born)]
+    masters = client_master_records(spark, write_tables(tmp_path, people=people))
+    assert bag(masters.select("birth_date", "person_count")) == {
+        (None, 1): 2,
+        (date(1990, 2, 3), 2): 1,
+    }
+
+
 def test_ids_survive_merges_splits_and_a_stopped_run(spark, tmp_path):
     target = Warehouse(spark, tmp_path / "target")
 
