@@ -159,6 +159,17 @@ def test_a_parallel_database_read_returns_every_row_once_and_unchanged(spark):
     assert bag(read) == bag(rows)
 
 
+def test_a_database_transfer_is_refused_outside_utc(spark, odd_dir):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Chicago"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone"):
+            extract_database_work_list(spark, odd_dir)
+    finally:
+        zones.setDefault(before)
+
+
 def test_the_database_is_asked_only_for_the_work_list(spark, odd_dir):
     with session_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_text(extract_database_work_list(spark, odd_dir))
