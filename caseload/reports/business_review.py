@@ -52,7 +52,7 @@ def report_business_review(
 def business_review(
     archive: DataFrame, tables: Tables, settings: ReportSettings = REPORT_DEFAULTS
 ) -> DataFrame:
-    """The distinct rows of an archive and the matters. Rows that differ at all both stay.
+    """An archive of distinct rows, united with the matters. Rows that differ at all both stay.
 
     Unlike the contract list, the review also infers empty departments, and turns to the old sales
     system whenever a matter's specialist has no name.
@@ -60,7 +60,9 @@ def business_review(
     live = matter_rows(
         tables, settings, department="review_department", sd_strategy_specialist="review_specialist"
     )
-    return union_distinct(archive, live)
+    # Only an archived matter can equal a live row, so the rest of the archive is not shuffled.
+    is_matter = F.isnotnull("crm_account_id")
+    return archive.where(~is_matter).unionByName(union_distinct(archive.where(is_matter), live))
 
 
 def frozen(archive: SnapshotTable, build: Callable[[], DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from caseload import sql_fragments as sql
 from caseload.models import conversion, departments, dropout, pricing, segments
 from caseload.models.training import load_model
 from caseload.session import session_conf
@@ -25,6 +26,47 @@ def area_under_roc(outcome, score):
     return below.mean() / len(negatives)
 
 
+# Which rows each job returns, with all the columns that are not predictions.
+SCORED_ROWS = {
+    conversion.predict_consultation_conversion: f"""
+        SELECT id AS decision_id, submission_id, {sql.IS_CONTRACT} AS converted
+        FROM {sql.FINAL_DECISIONS}
+        WHERE submission_id IS NOT NULL AND status_id IS NOT NULL
+          AND decided_at >= TIMESTAMPTZ '2024-05-01 00:00:00+00'
+        """,
+    pricing.estimate_contract_price: f"""
+        SELECT id AS decision_id, contract_price FROM decisions
+        WHERE {sql.IS_CONTRACT} AND contract_price > 0 AND len(case_numbers) > 0
+          AND decided_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00'
+        """,
+    departments.infer_missing_department: """
+        SELECT id AS matter_id, department FROM matters
+        WHERE coalesce(department, '') = '' OR open_date IS NULL OR open_date >= DATE '2024-11-15'
+        """,
+    dropout.predict_payment_dropout: f"""
+        SELECT id AS case_id,
+               NOT EXISTS (FROM {sql.COMPLETED} b
+                           WHERE b.case_id = id AND paid_on >= c.created_at + INTERVAL 60 DAY
+                             AND paid_on < c.created_at + INTERVAL 150 DAY) AS dropped_out
+        FROM legacy_cases c
+        WHERE created_at >= TIMESTAMP '2023-10-01' AND created_at < TIMESTAMP '2024-09-01'
+        """,
+    segments.segment_paying_cases: f"""
+        SELECT case_id, count(*) AS attempts,
+               {sql.total("if(payment_status = 'COMPLETED', amount, NULL)")} AS paid_total,
+               avg(if(payment_status = 'FAILED', 1, 0)) AS failed_share
+        FROM {sql.CHARGES} WHERE case_id IS NOT NULL GROUP BY case_id
+        """,
+}
+
+
+@pytest.mark.parametrize("job", SCORED_ROWS)
+def test_exactly_the_right_rows_are_scored(spark, odd_dir, job):
+    expected = run_sql(odd_dir, SCORED_ROWS[job])
+    assert expected.num_rows > 0
+    assert bag(job(spark, odd_dir).select(*expected.schema.names)) == bag(expected)
+
+
 def test_conversion_is_ranked_and_calibrated(spark, large_dir, tmp_path):
     scored = conversion.predict_consultation_conversion(spark, large_dir, tmp_path)
     outcome, score = columns(scored, "converted", "probability")

@@ -1,12 +1,14 @@
 """The reports' fine points, on rows made up for the tests and answers worked out by hand."""
 
 import re
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from caseload.reports import business_review, case_deposits, consultations, contract_parts
-from caseload.reports.contract_list import report_contract_list
+from caseload.reports.contract_list import matter_rows, report_contract_list
 from caseload.session import session_conf
+from caseload.settings import ReportSettings
+from caseload.sources.warehouse import Warehouse
 from tests.support import bag, by_key, deliver, plan_text, write_tables
 
 
@@ -93,6 +95,14 @@ def test_the_business_review_has_its_own_fallbacks_and_a_frozen_archive(spark, t
     assert review == {None: ("Family", "Kim"), "m": ("Family", "Sam")}
 
 
+def test_an_archived_matter_appears_twice_only_if_it_has_changed(spark, tmp_path):
+    matters = [{"id": "ages", "client_dob": date(2000, 1, 1)}, {"id": "ageless"}]
+    tables = Warehouse(spark, write_tables(tmp_path, matters=matters))
+    archive = matter_rows(tables, ReportSettings(as_of=date(2024, 8, 31)))
+    review = business_review.business_review(archive, tables).select("crm_account_id", "cl_age")
+    assert bag(review) == {("ages", 24): 1, ("ages", 25): 1, ("ageless", None): 1}
+
+
 def test_takings_end_at_the_start_of_the_months_last_day(spark, tmp_path):
     march, april = datetime(2024, 3, 5), datetime(2024, 4, 2)
     data_dir = write_tables(
