@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(shown)
+        result.show(shown, truncate=60)
 
 
 def sql(
@@ -52,10 +52,16 @@ def sql(
     return spark.sql(query)
 
 
+def receipts(spark: SparkSession, target_dir: str, *, table: str) -> DataFrame:
+    """Show the row counts that jobs have recorded with a published table, newest first."""
+    log = Warehouse(spark, target_dir).table(table).receipt_log()
+    return log.orderBy(log.version.desc(), "name")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseload", description="Run one of the jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**all_jobs(), "sql": sql}.items():
+    for name, job in {**all_jobs(), "sql": sql, "receipts": receipts}.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)

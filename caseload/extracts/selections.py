@@ -11,8 +11,9 @@ from caseload.plans.ledger import fee_payments
 from caseload.settings import REPORT_DEFAULTS, SYNC_DEFAULTS, ReportSettings, SyncSettings
 from caseload.sources.crm_export import INTAKE, read_records
 from caseload.sources.warehouse import Warehouse, read_table
+from caseload.sync.deposits import is_recent_matter
 from caseload.sync.records import INTAKE_SYNC, is_imported
-from caseload.sync.repairs import ADDRESS_COLUMNS, filled_between, has_damaged_address
+from caseload.sync.repairs import ADDRESS_COLUMNS, has_damaged_address, is_in_id_repair_period
 
 
 def settled_fee_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def recent_matters(
 ) -> DataFrame:
     """The matters whose trust deposits are recomputed, with the total stored now."""
     matters = read_table(spark, data_dir, "matters")
-    recent = matters.where(F.col("open_date") >= settings.deposits_from)
+    recent = matters.where(is_recent_matter(settings))
     return recent.select("id", "open_date", "iolta_deposits_total")
 
 
@@ -33,8 +34,7 @@ def id_repair_candidates(
     spark: SparkSession, data_dir: str, *, settings: SyncSettings = SYNC_DEFAULTS
 ) -> DataFrame:
     """The submissions of the period whose CRM ids are backfilled, with the ids stored now."""
-    in_period = filled_between(settings.id_repair_from, settings.id_repair_to)
-    submissions = read_table(spark, data_dir, "submissions").where(in_period)
+    submissions = read_table(spark, data_dir, "submissions").where(is_in_id_repair_period(settings))
     return submissions.select("id", "form_filled_date", "crm_intake_id", "crm_account_id")
 
 
@@ -69,7 +69,7 @@ def damaged_addresses(
 ) -> DataFrame:
     """The submissions that the address repair visits, because their street equals their city."""
     submissions = read_table(spark, data_dir, "submissions")
-    damaged = submissions.where(has_damaged_address(settings.address_repair_from))
+    damaged = submissions.where(has_damaged_address(settings))
     return damaged.select("id", "crm_intake_id", *ADDRESS_COLUMNS)
 
 

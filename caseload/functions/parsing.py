@@ -32,8 +32,8 @@ def parse_long(text: ColumnOrName) -> Column:
 
 
 def parse_int(text: ColumnOrName) -> Column:
-    """A whole number of 32 bits."""
-    return _cast_if_shaped(text, WHOLE_NUMBER, "int")
+    """A whole number of 32 bits, which JSON may also write like ``44.0``."""
+    return _cast_if_shaped(F.regexp_replace(text, r"\.0+\z", ""), WHOLE_NUMBER, "int")
 
 
 def parse_boolean(text: ColumnOrName) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.operators.skew import fits_broadcast
+
 MERGE_ACTION = "merge_action"
 INSERTED = "inserted"
 CHANGED = "changed"
@@ -41,12 +43,24 @@ def upsert(
     On a match, the target's columns that the source has are overwritten, nulls included, except
     for the ``insert_only`` ones. A new key gets null in the columns that the source lacks.
     """
-    return _merge(target, source, key, insert_only, "full")
+    if fits_broadcast(target) or not fits_broadcast(source):
+        return _merge(target, source, key, insert_only, "full")
+    # A full join shuffles both sides, so a small source meets only the stored rows that it names.
+    named = F.broadcast(source.select(key))
+    merged = _merge(target.join(named, key, "left_semi"), source, key, insert_only, "full")
+    others = target.join(named, key, "left_anti").withColumn(MERGE_ACTION, F.lit(KEPT))
+    return merged.unionByName(others).select(*target.columns, MERGE_ACTION)
+
 
+def update(target: DataFrame, patch: DataFrame, key: str, scope: Column) -> DataFrame:
+    """Like :func:`upsert`, for a patch whose keys are all those of stored rows within ``scope``.
 
-def update(target: DataFrame, patch: DataFrame, key: str) -> DataFrame:
-    """Like :func:`upsert`, but ignoring unknown keys. A small patch then needs no shuffle."""
-    return _merge(target, patch, key, (), "left")
+    The target is not shuffled at all for a small patch, and only within the scope for a large one.
+    """
+    if fits_broadcast(patch):
+        return _merge(target, F.broadcast(patch), key, (), "left")
+    outside = target.where(~scope.eqNullSafe(True)).withColumn(MERGE_ACTION, F.lit(KEPT))
+    return _merge(target.where(scope), patch, key, (), "left").unionByName(outside)
 
 
 def _merge(

@@ -3,7 +3,7 @@
 from caseload.functions.money import MONEY
 from caseload.sources.crm_export import BRIDGE, INTAKE, MATTER, RecordLayout
 from caseload.sources.schemas import DATE, FLAG, INT, TIME
-from caseload.sql_fragments import real_day, utc, whole_number
+from caseload.sql_fragments import real_day, utc
 
 PAGES = """(
     SELECT *, CASE WHEN json_type(doc, '$.records') = 'ARRAY'
@@ -15,9 +15,10 @@ PAGES = """(
 
 def _typed(text: str, data_type: str) -> str:
     is_number = rf"regexp_full_match({text}, '[+-]?[\d.]+([eE][+-]?\d+)?')"
+    is_whole = rf"regexp_full_match({text}, '[+-]?\d+(\.0+)?')"
     readers = {
         MONEY: f"CASE WHEN {is_number} THEN TRY_CAST({text} AS DECIMAL(18, 2)) END",
-        INT: f"TRY_CAST({whole_number(text)} AS INT)",
+        INT: f"CASE WHEN {is_whole} THEN TRY_CAST({text} AS INT) END",
         FLAG: f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END",
         DATE: real_day(text),
         TIME: utc(f"try_strptime({text}, '%Y-%m-%dT%H:%M:%S.%g%z')"),

@@ -39,6 +39,8 @@ class Snapshot:
     change_folders: Sequence[str] = ()
     key: Sequence[str] = ()
     receipts: Receipts = field(default_factory=dict)
+    # The jobs whose receipts are new in this version.
+    written_by: Sequence[str] = ()
 
 
 class SnapshotTable:
@@ -63,6 +65,15 @@ class SnapshotTable:
         current = self.current()
         return current.receipts.get(job, {}) if current else {}
 
+    def receipt_log(self) -> DataFrame:
+        """Every receipt ever stored, as rows of ``version``, ``job``, ``name`` and ``value``."""
+        schema = "version int, written_by array<string>, receipts map<string, map<string, string>>"
+        return (
+            self.spark.read.json(f"{self.path}/versions/*.json", schema)
+            .withColumn("job", F.explode("written_by"))
+            .select("version", "job", F.explode(F.expr("receipts[job]")).alias("name", "value"))
+        )
+
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a snapshot, by default the current one."""
         snapshot = snapshot or self.current()
@@ -90,8 +101,8 @@ class SnapshotTable:
         current = self.current()
         if snapshot.version != next_version(current):
             raise RuntimeError(f"Another job has published to {self.path} in the meantime.")
-        earlier = current.receipts if current else {}
-        snapshot = replace(snapshot, receipts={**earlier, **(receipts or {})})
+        earlier, receipts = current.receipts if current else {}, receipts or {}
+        snapshot = replace(snapshot, receipts={**earlier, **receipts}, written_by=list(receipts))
         self._versions.create_text(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot)))
         return snapshot
 

@@ -82,6 +82,7 @@ POOLS = {
     "legacy_id": [0, 5],
     "assigned_to": [1, 2, 3, 4, 9001, 77],
     "client_age": [30, 0],
+    "export.client_age": [30, 44.0],
     "phone phone_number client_phone client_phone_number": PHONES,
     "email email_or_alt_email client_email": EMAILS,
     "full_name client_name client_full_name": NAMES,

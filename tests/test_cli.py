@@ -23,6 +23,9 @@ def test_a_sync_with_its_own_cutoff_shows_in_the_views(spark, tmp_path, capsys):
     main(["sync_matters", "--data-dir", data_dir, "--target-dir", data_dir, "--cutoff=2020-01-01"])
     capsys.readouterr()
 
+    main(["receipts", "--target-dir", data_dir, "--table", "matters"])
+    assert "|1|sync_matters|rows_inserted|1|" in capsys.readouterr().out.replace(" ", "")
+
     query = "SELECT case_number, office_code FROM case_deposits"
     main(["sql", "--data-dir", data_dir, "--query", query])
     printed = capsys.readouterr().out

@@ -83,6 +83,11 @@ def test_digits_as_one_number(check):
     check(parsing.parse_long(text.digits("x")), "x string", answers)
 
 
+def test_a_whole_number_may_end_in_a_zero_fraction(check):
+    answers = {"44": 44, "44.0": 44, "44.5": None, ".0": None, " 44": None, str(2**31): None}
+    check(parsing.parse_int("x"), "x string", answers)
+
+
 def test_dates_must_be_real_and_complete(check):
     answers = {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024": None, "2024-2-9": None}
     check(parsing.parse_date("x"), "x string", answers)

@@ -58,10 +58,20 @@ def test_a_patch_overwrites_with_null_and_touches_only_its_columns(spark):
     patch = spark.createDataFrame([(1, None), (2, 2), (4, 4)], "id int, x int")
     known = {1: (None, "a", "changed"), 2: (2, "b", "unchanged"), 3: (3, "c", "kept")}
     columns = ("id", "x", "y", "merge_action")
-    assert by_key(update(target, patch, "id"), *columns) == known
+    for sized in (patch, materialize(patch)):
+        assert by_key(update(target, sized, "id", F.expr("nullif(x, 3) < 3")), *columns) == known
     assert by_key(upsert(target, patch, "id"), *columns) == {**known, 4: (4, None, "inserted")}
 
 
+def test_a_small_source_is_merged_into_a_large_table_alike(spark):
+    target = spark.range(2_000_000).selectExpr("id % 2 AS x", "id")
+    source = spark.range(1_999_998, 2_000_001).selectExpr("id", "0L AS x")
+    merged = upsert(target, source, "id")
+    assert merged.columns == ["x", "id", "merge_action"] and "LeftAnti" in plan_text(merged)
+    actions = by_key(merged.groupBy("merge_action").count(), "merge_action", "count")
+    assert actions == {"kept": 1_999_998, "unchanged": 1, "changed": 1, "inserted": 1}
+
+
 def test_first_per_key_sorts_nulls_last_and_limits_before_the_shuffle(spark):
     rows = spark.createDataFrame([(1, None), (1, 5), (None, 2), (None, 1)], "key int, x int")
     first = first_per_key(rows, ["key"], ["x"])
