@@ -7,7 +7,7 @@ its shape, so long chains need few passes and all passes together cost a few sca
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.joins import lookup
@@ -44,7 +44,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _labels(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(vertex: str):
+    def rank(vertex: str) -> Column:
         return F.xxhash64(F.lit(seed), vertex)
 
     first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))

@@ -72,8 +72,8 @@ def expand(
 ) -> DataFrame:
     """Left join that gives a row per matching child, where a key may be hot on either side.
 
-    The options are those of :func:`lookup`. ``child_id`` and ``child_keys_from`` are their like for
-    the children, and the latter must have no key that the children lack.
+    The options are those of :func:`lookup`. ``child_id`` and ``child_keys_from`` do the same for
+    the children; the latter must have no key that the children lack.
     """
     keys = _join_keys(rows, children, on)
     if fits_broadcast(children):

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caseload.functions import ColumnOrName
@@ -61,7 +61,7 @@ def with_running(
     """
     direction = F.desc if backwards else F.asc
 
-    def over_earlier(partition: Sequence[str], order: str, with_own: bool):
+    def over_earlier(partition: Sequence[str], order: str, with_own: bool) -> WindowSpec:
         window = Window.partitionBy(*partition).orderBy(direction(order))
         if with_own:
             return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.text import join_strict
 
-# So many of the most frequent keys get split. Any other key holds under 1/200 of the rows.
+# Up to this many of the most frequent keys are split. Any other holds under 1/200 of the rows.
 MAX_HOT_KEYS = 200
 MIN_PIECES = 256
 # Keys are counted in about this much of a larger input, which is plenty to tell the hot ones.

@@ -33,8 +33,9 @@ def attribute_matters(matters: DataFrame, submissions: DataFrame) -> DataFrame:
         F.col("form_filled_date").alias("time"),
         F.struct("form_filled_date", "id", "marketing_source").alias("form"),
     )
-    events = stack(forms, matters).where("phone IS NOT NULL AND time IS NOT NULL")
-    moments = events.groupBy("phone", "time").agg(
+    events = stack(forms, matters)
+    placed = events.where("phone IS NOT NULL AND time IS NOT NULL")
+    moments = placed.groupBy("phone", "time").agg(
         F.count("form").alias("forms"),
         F.min("form").alias("earliest"),
         F.max("form").alias("latest"),

@@ -1,4 +1,7 @@
-"""Column functions and business rules against answers worked out by hand."""
+"""Column functions and business rules against answers worked out by hand.
+
+The names, phone numbers and broken texts are made up for the tests.
+"""
 
 from datetime import date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
