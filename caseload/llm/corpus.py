@@ -27,6 +27,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
 
+def document_order(*further: str) -> Column:
+    """A value that sorts keyed documents by id, with null ids last, and then by further columns."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, *further)
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join findings by ``DOCUMENT_KEY``. The sides are named ``doc`` and ``found`` in the result.
 

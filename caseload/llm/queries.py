@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm.corpus import read_table
+from caseload.llm.decontamination import flag_contamination
+from caseload.llm.embedding_dedup import near_duplicate_vectors
 from caseload.llm.encoding import tokenizer_file
+from caseload.llm.jaccard_join import jaccard_classes
+from caseload.llm.line_dedup import dedupe_lines
 from caseload.llm.packing import pack_documents
 from caseload.llm.token_counts import count_tokens
 from caseload.llm.token_store import TokenStore
+from caseload.llm.toxicity import REJECTION_SCORE, score_toxicity
 from caseload.llm.url_filters import judge_urls, site_rules, wildcard_rules
 from caseload.llm.warc_reader import read_archives
 from caseload.llm.warc_writer import PAGE_ID_FIELD, REFERS_TO_PAGE_FIELD, write_archives
@@ -54,6 +59,12 @@ def token_id_files(
     return store.documents().select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as written or with other parameters."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +83,34 @@ def with_piece_checksums(pieces: DataFrame) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to nearly parallel ones of its label, and which of its group stays."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, training_labels(spark, data_dir))
+    predicted = (F.col("score") >= REJECTION_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, its number of links, and whether it stays."""
+    return jaccard_classes(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that occur earlier, and which lines those were."""
+    return dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, naming the site ``rule`` or else the ``pattern`` that decided."""
     sites = _literal_rows(spark, SITES, "action", "host", "path")
@@ -112,6 +151,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str, target_dir: str | None =
     )
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _checksums(ids: pa.Array) -> pa.Array:
     values = ids.values.to_numpy().astype("<i4", copy=False)
     ranges = pairwise(ids.offsets.to_numpy())

@@ -133,8 +133,7 @@ def _fetch(tokens: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _tokens(text: Column) -> Column:
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
-    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
+    return F.array_distinct(F.array_remove(F.split(_ascii_lower(text), "[^a-z0-9]+"), ""))
 
 
 def _ascii_lower(text: Column) -> Column:
