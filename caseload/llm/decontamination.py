@@ -6,7 +6,7 @@ one value for all mentions of a slot, and different names for different names. I
 its windows that match word for word count.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from caseload.llm.batches import text_slices
 from caseload.llm.corpus import DOCUMENT_KEY, keyed_texts, whole_text, without
 from caseload.llm.staging import staged
 from caseload.llm.templates import LITERAL, NAME, Template
+from caseload.llm.workers import Batches, map_batches
 
 _ITEM_KEY = ("item_id", "item_hash")
 # The bitmap that spares most windows the shuffle has at most 2**27 bits, whatever the benchmark.
@@ -105,7 +106,7 @@ def drop_contaminated(
 def _windows(
     rows: DataFrame, key: Sequence[str], widths: Sequence[int], wanted: Broadcast | None = None
 ) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             template = Template(batch["text"])
             for width in widths:
@@ -115,7 +116,7 @@ def _windows(
                     yield windows.drop_columns("row")
 
     fields = "window long, position long, n_words long, words array<string>, kinds array<byte>"
-    return rows.mapInArrow(cut, ", ".join([fields, *(f"{name} long" for name in key)]))
+    return map_batches(rows, cut, ", ".join([fields, *(f"{name} long" for name in key)]))
 
 
 def _bitmap(windows: DataFrame, n_windows: int) -> Broadcast:

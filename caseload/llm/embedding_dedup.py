@@ -6,7 +6,6 @@ as the vectors get more, which keeps chance meetings rare. A pair is judged in t
 it meets, by the cosine of the original vectors.
 """
 
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -19,6 +18,7 @@ from caseload.llm.binary_codes import Quantiser
 from caseload.llm.graph import classify, collapse_copies
 from caseload.llm.staging import staged
 from caseload.llm.tiles import Pairs, Tiles, find_links
+from caseload.llm.workers import Batches, map_batches
 
 _SHORTEST_KEY_BITS = 20
 _BLOCK_NODES = 512
@@ -58,7 +58,7 @@ def near_duplicate_vectors(
     nodes = collapse_copies(rows, F.col("vec_id"), "space", "vector")
     quantiser = _fit(nodes, cosine, recall, sample_rows)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             for part in pa.table(batch).to_batches(max_chunksize=1024):
                 keys = quantiser.keys(_unit_vectors(part["vector"], len(quantiser.centre)))
@@ -66,7 +66,7 @@ def near_duplicate_vectors(
                 yield part.append_column("keys", pa.ListArray.from_arrays(offsets, keys.ravel()))
 
     schema = "node long, copies long, space long, vector array<double>, keys array<long>"
-    coded = staged(nodes.select("node", "copies", "space", "vector").mapInArrow(encode, schema))
+    coded = staged(map_batches(nodes.select("node", "copies", "space", "vector"), encode, schema))
     entries = coded.select("node", "space", F.posexplode("keys").alias("table", "key"))
     entries = entries.select("node", "table", F.xxhash64("space", "table", "key").alias("bucket"))
     buckets = entries.groupBy("bucket").count().where("count > 1")

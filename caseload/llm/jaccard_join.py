@@ -30,6 +30,7 @@ from caseload.llm.shingles import SAMPLE_BYTES, SAMPLES, shingle_hashes, signatu
 from caseload.llm.staging import staged
 from caseload.llm.tiles import Pairs, Tiles, find_links
 from caseload.llm.words import sorted_set
+from caseload.llm.workers import Batches, map_batches
 
 # Bucket sizes cost a shuffle, so they are only counted after every few splits.
 _SPLITS_PER_PASS = 3
@@ -78,7 +79,7 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     same result. Other columns are ignored, and no rows give none.
     """
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Batches) -> Batches:
         for rows in text_slices(batches):
             shingles = shingle_hashes(rows["text"], settings.shingle_words)
             fingerprints = [xxh3_128_digest(hashes) if len(hashes) else None for hashes in shingles]
@@ -87,7 +88,7 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
             yield rows.append_column("signature", row_binaries(signatures(shingles)))
 
     schema = "doc_id long, text_hash long, fingerprint binary, signature binary"
-    signed = staged(keyed_texts(docs).mapInArrow(sign, schema))
+    signed = staged(map_batches(keyed_texts(docs), sign, schema))
     nodes = collapse_copies(signed, document_order(), "signature")
 
     leaves = _repeat_runs(nodes.select("node", "signature"), settings)
@@ -178,7 +179,7 @@ def _likely_pairs(tiles: Tiles, threshold: float) -> Pairs:
 def _whole_sets(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, width: int) -> DataFrame:
     """The clustered nodes as members of buckets, each with its sorted ``shingles``."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingle(batches: Batches) -> Batches:
         for rows in text_slices(batches):
             sets = [sorted_set(hashes).tobytes() for hashes in shingle_hashes(rows["text"], width)]
             yield rows.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
@@ -188,7 +189,7 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, width: i
     )
     found = attach(texts(docs), staged(wanted), "inner").select("node", "copies", "bucket", "text")
     schema = "node long, copies long, bucket long, shingles binary"
-    sets = staged(found.dropDuplicates(["node"]).mapInArrow(shingle, schema))
+    sets = staged(map_batches(found.dropDuplicates(["node"]), shingle, schema))
     share_of_block = F.greatest(F.length("shingles") / 8 / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_NODES))
     blocks = F.ceil(F.sum(F.least(share_of_block, F.lit(1)))).alias("blocks")
     return sets.join(staged(sets.groupBy("bucket").agg(blocks)), "bucket")

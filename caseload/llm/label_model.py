@@ -16,7 +16,7 @@ UNKNOWN = -1
 # class, and how common the positive class is.
 _PRIOR_RATES = np.array([0.01, 0.5])
 _PRIOR_SHARE = 0.1
-_ITERATIONS = 30
+_MOST_ITERATIONS, _SETTLED = 500, 1e-6
 
 
 @dataclass(frozen=True)
@@ -38,10 +38,12 @@ class LabelModel:
         boost = max(1, counts[~is_known].sum() / max(1, counts[is_known].sum()))
         weights = counts * np.where(is_known, boost, 1.0)
         beliefs = 1 - 0.5 ** votes.sum(axis=1)
-        for _ in range(_ITERATIONS):
-            beliefs = np.where(is_known, labels, beliefs)
-            model = cls._most_likely(votes, np.stack([1 - beliefs, beliefs]) * weights)
-            beliefs = model.posterior(votes)
+        for _ in range(_MOST_ITERATIONS):
+            assumed = np.where(is_known, labels, beliefs)
+            model = cls._most_likely(votes, np.stack([1 - assumed, assumed]) * weights)
+            earlier, beliefs = beliefs, model.posterior(votes)
+            if np.allclose(earlier, beliefs, atol=_SETTLED):
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -75,7 +77,7 @@ def fit_logistic(
         return counts @ (np.logaddexp(0, margins) - targets * margins) + penalties @ weights**2 / 2
 
     weights = np.zeros(design.shape[1])
-    for _ in range(_ITERATIONS):
+    for _ in range(_MOST_ITERATIONS):
         chances = sigmoid(design @ weights)
         gradient = design.T @ (counts * (chances - targets)) + penalties * weights
         curvature = (design.T * (counts * chances * (1 - chances))) @ design
@@ -83,7 +85,7 @@ def fit_logistic(
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < _SETTLED:
             break
     return weights
 

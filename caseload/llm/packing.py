@@ -5,7 +5,7 @@ piece to pack. Patterns are planned on the histogram of the rests' lengths, and
 *r* among those of its length takes the *r*-th place that the patterns have for that length.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from math import isqrt
 
 import numpy as np
@@ -18,6 +18,7 @@ from caseload.llm.corpus import texts
 from caseload.llm.cutting_stock import Pattern, plan_patterns
 from caseload.llm.encoding import ID_BYTES, ship_tokenizer, worker_encoder
 from caseload.llm.shards import shard_totals, with_shard_start
+from caseload.llm.workers import Batches, map_batches
 from caseload.sources.scratch import materialize
 
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
@@ -84,7 +85,7 @@ def _cut(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> Da
     """Each document's ids in pieces of the capacity and a rest."""
     definition = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         whole_so_far = 0
         for rows in text_slices(batches):
             ids, offsets = worker_encoder(definition.value).encode(rows["text"], end_id)
@@ -107,7 +108,7 @@ def _cut(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> Da
             )
 
     schema = "doc_id long, start long, length long, doc_tokens long, whole_before long, ids binary"
-    return docs.mapInArrow(cut, schema).withColumn("shard", F.spark_partition_id())
+    return map_batches(docs, cut, schema).withColumn("shard", F.spark_partition_id())
 
 
 def _ranked(rests: DataFrame, histogram: Mapping[int, int]) -> DataFrame:

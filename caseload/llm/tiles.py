@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caseload.llm.batches import offsets_of, owners_of
 from caseload.llm.staging import staged
+from caseload.llm.workers import Batches, map_batches
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -49,7 +50,7 @@ def find_links(members: DataFrame, linked_pairs: Callable[[Tiles], Pairs]) -> Da
     ``linked_pairs`` needs. A node's rows add up to the copies of all nodes that it was paired with.
     """
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Batches) -> Batches:
         for rows in _whole_tiles(batches):
             nodes, node_of_row = np.unique(rows["node"].to_numpy(), return_inverse=True)
             copies, roots = rows["copies"].to_numpy(), np.arange(len(nodes))
@@ -67,10 +68,10 @@ def find_links(members: DataFrame, linked_pairs: Callable[[Tiles], Pairs]) -> Da
         {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     ).drop("blocks", "other")
     tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-    return staged(tiles.mapInArrow(link, "node long, root long, links long"))
+    return staged(map_batches(tiles, link, "node long, root long, links long"))
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Batches) -> Batches:
     """Sorted rows in batches that never part a tile."""
     unfinished = None
     for rows in batches:

@@ -10,7 +10,6 @@ transducer, so sections that are cut there have constant maps, and Spark compose
 """
 
 import json
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +23,7 @@ from caseload.llm.corpus import DOCUMENT_KEY, keyed_texts, repeat_rows
 from caseload.llm.encoding import ship_tokenizer
 from caseload.llm.symbols import SymbolReader
 from caseload.llm.transducer import PADDING, START, WORD_END, Transducer, Vocabulary
+from caseload.llm.workers import Batches, map_batches
 
 CHUNK_SYMBOLS = 64
 # A worker that has compiled more states than this starts afresh, which bounds its memory.
@@ -135,10 +135,10 @@ def _worker_counter(definition: str) -> TokenCounter:
 def _text_to_count(rows: DataFrame, definition: Broadcast) -> DataFrame:
     """Replace the column ``text`` by ``n_tokens``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
             counts = _worker_counter(definition.value).count(batch["text"].to_pylist())
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts))
 
     schema = rows.drop("text").withColumn("n_tokens", F.lit(None).cast("long")).schema
-    return rows.mapInArrow(count, schema)
+    return map_batches(rows, count, schema)

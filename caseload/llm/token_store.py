@@ -10,7 +10,6 @@ on ``doc_id`` or on a position decodes only the pages that hold it, and a read w
 touches that column. ``shards`` is written last, so an unfinished store cannot be opened.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -23,6 +22,7 @@ from caseload.llm.batches import text_slices
 from caseload.llm.corpus import DOCUMENT_KEY, keyed_texts
 from caseload.llm.encoding import ship_tokenizer, worker_encoder
 from caseload.llm.shards import shard_totals, with_shard_start
+from caseload.llm.workers import Batches, map_batches
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,9 @@ class Layout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            # Documents vary too much in length for the writer to guess when a unit will be full.
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 8,
         }
 
 
@@ -68,7 +70,7 @@ class TokenStore:
         """
         definition = ship_tokenizer(self._spark, tokenizer_path)
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def encode(batches: Batches) -> Batches:
             written = 0
             for rows in text_slices(batches):
                 ids, offsets = worker_encoder(definition.value).encode(rows["text"], end_id)
@@ -85,9 +87,9 @@ class TokenStore:
 
         ordered = keyed_texts(docs).repartitionByRange(*DOCUMENT_KEY)
         ordered = ordered.sortWithinPartitions(*DOCUMENT_KEY)
-        tokens = ordered.select("doc_id", F.spark_partition_id().alias("shard"), "text").mapInArrow(
-            encode, "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
-        )
+        sharded = ordered.select("doc_id", F.spark_partition_id().alias("shard"), "text")
+        schema = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
+        tokens = map_batches(sharded, encode, schema)
         tokens.write.options(**layout.writer_options()).parquet(self._tokens_path)
         shard_totals(self._tokens(), F.col("n_tokens")).write.parquet(self._shards_path)
 

@@ -1,6 +1,7 @@
 """What the toxicity voters look for: fixed lexicons and patterns, and cues learned from labels."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caseload.llm.batches import offsets_of, owners_of, text_slices
 from caseload.llm.words import Words
+from caseload.llm.workers import Batches, map_batches
 
 # Abusive words by theme and language.
 LEXICONS = {
@@ -80,7 +82,7 @@ def learn_cues(examples: DataFrame) -> list[str]:
     if not n_toxic or n_toxic == n_texts:
         return []
     schema = "cue string, toxic_texts long, toxic long, clean long"
-    counts = examples.mapInArrow(_count_cues, schema).groupBy("cue").sum()
+    counts = map_batches(examples, _count_cues, schema).groupBy("cue").sum()
     counts = counts.toDF("cue", "toxic_texts", "toxic", "clean")
     ratio = (F.col("toxic") / n_toxic) / ((F.col("clean") + 1) / (n_texts - n_toxic))
     telling = counts.where((F.col("toxic_texts") >= _FEWEST_TEXTS) & (ratio >= _LEAST_RATIO))
@@ -89,7 +91,8 @@ def learn_cues(examples: DataFrame) -> list[str]:
     if not candidates:
         return []
 
-    held = examples.mapInArrow(lambda b: _held_cues(b, candidates), "toxic int, cues array<int>")
+    find_candidates = partial(_held_cues, wanted=candidates)
+    held = map_batches(examples, find_candidates, "toxic int, cues array<int>")
     return _pick(candidates, held.toArrow().combine_chunks().to_batches()[0])
 
 
@@ -140,7 +143,7 @@ def _cue_hits(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarra
         yield forms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, hits
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_cues(batches: Batches) -> Batches:
     for rows in text_slices(batches):
         for names, owners, cues, hits in _cue_hits(rows["text"]):
             toxic = rows["toxic"].to_numpy()[owners]
@@ -149,7 +152,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": names, **sums})
 
 
-def _held_cues(batches: Iterator[pa.RecordBatch], wanted: list[str]) -> Iterator[pa.RecordBatch]:
+def _held_cues(batches: Batches, wanted: list[str]) -> Batches:
     """For each text, the numbers of the wanted cues that it holds, once per hit."""
     for rows in text_slices(batches):
         held = []

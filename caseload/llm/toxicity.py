@@ -5,7 +5,6 @@ model learns the voters' accuracies and correlations from the vote patterns of a
 posterior labels train a logistic regression on the counts, which Spark then applies to every row.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 from operator import add
 
@@ -19,6 +18,7 @@ from caseload.llm.corpus import DOCUMENT_KEY, keyed_texts, texts, without
 from caseload.llm.label_model import UNKNOWN, LabelModel, fit_logistic
 from caseload.llm.staging import staged
 from caseload.llm.toxic_cues import LEXICONS, PATTERNS, SOURCES, count_hits, learn_cues
+from caseload.llm.workers import Batches, map_batches
 
 REJECTION_SCORE = 0.7
 
@@ -67,13 +67,13 @@ def score_toxicity(
     labels = staged(labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic")))
     cues = learn_cues(_examples(docs, labels, examples_per_class))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for rows in text_slices(batches):
             key = {name: rows[name] for name in DOCUMENT_KEY}
             yield pa.record_batch(key | count_hits(rows["text"], cues))
 
     schema = ", ".join(f"{name} long" for name in (*DOCUMENT_KEY, "n_words", *SOURCES))
-    hits = staged(keyed_texts(docs).mapInArrow(scan, schema))
+    hits = staged(map_batches(keyed_texts(docs), scan, schema))
     intercept, *weights = _fit_classifier(hits, _fit_label_model(hits, labels), classifier_rows)
     terms = (F.expr(feature) * weight for feature, weight in zip(_FEATURES, weights))
     score = 1 / (1 + F.exp(-reduce(add, terms, F.lit(intercept))))

@@ -10,8 +10,8 @@ record starts there. Only the chain of lengths from the start of the file can.
 3. Each task reads its split from the offset that was reached.
 """
 
-from collections.abc import Iterator
 from contextlib import closing
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from caseload.llm.batches import SLICE_BYTES
 from caseload.llm.warc_records import Archive
+from caseload.llm.workers import Batches, map_batches
 from caseload.sources.scratch import materialize
 
 _RECORDS = pa.schema(
@@ -54,16 +55,13 @@ def read_archives(
         return offsets.selectExpr("*", stop).repartition(n_splits, "file", "offset")
 
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
-    candidates = as_splits(files.withColumn("offset", starts)).mapInArrow(
-        _candidates, "file string, offset long, successor long, exit long"
-    )
-    entries = _reachable(files, materialize(candidates), longest_chain)
-    return as_splits(entries).mapInArrow(
-        lambda splits: _records(splits, strict), from_arrow_schema(_RECORDS)
-    )
+    schema = "file string, offset long, successor long, exit long"
+    candidates = map_batches(as_splits(files.withColumn("offset", starts)), _candidates, schema)
+    entries = as_splits(_reachable(files, materialize(candidates), longest_chain))
+    return map_batches(entries, partial(_records, strict=strict), from_arrow_schema(_RECORDS))
 
 
-def _candidates(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(splits: Batches) -> Batches:
     """Whatever parses as a record. ``exit`` is null where its chain breaks inside the split."""
     for split in (split for batch in splits for split in batch.to_pylist()):
         with closing(Archive(split["file"])) as archive:
@@ -105,7 +103,7 @@ def _reachable(files: DataFrame, candidates: DataFrame, longest_chain: int) -> D
     return reached
 
 
-def _records(splits: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
+def _records(splits: Batches, strict: bool) -> Batches:
     for split in (split for batch in splits for split in batch.to_pylist()):
         file, offset, rows, held = split["file"], split["offset"], [], 0
         with closing(Archive(file)) as archive:
