@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import offsets_of, owners_of, text_slices
+from caseload.llm.staging import staged
 from caseload.llm.words import Words
 from caseload.llm.workers import Batches, map_batches
 
@@ -34,7 +35,9 @@ PATTERNS = {
     "shouting": r"[A-Z]{3} [A-Z]{2,} [A-Z]{3,}!",
 }
 
-SOURCES = (*LEXICONS, *PATTERNS, "learned_words", "learned_stems")
+SOURCES = (*LEXICONS, *PATTERNS, "learned")
+
+_LISTED_WORDS = " ".join(LEXICONS.values()).split()
 
 # A cue is a whole word, or a stem of one of these lengths followed by the mark.
 _STEM_LENGTHS, _STEM_MARK = range(3, 10), "*"
@@ -49,50 +52,55 @@ _CANDIDATES = 2048
 def count_hits(texts: pa.Array, cues: Sequence[str]) -> dict[str, np.ndarray]:
     """For each text, its ``n_words`` and its hits in each of ``SOURCES``.
 
-    A lexicon counts the distinct words that it holds, and a pattern whether it occurs.
+    A lexicon counts how often its words occur, and a pattern whether it occurs. The learned cues
+    are less sure, so each word counts once for them.
     """
     words = Words(texts)
-    vocabulary, owners, codes = words.distinct()
-
-    def hits(*is_listed: pa.Array) -> np.ndarray:
-        listed = np.any([mask.to_numpy(zero_copy_only=False) for mask in is_listed], axis=0)
-        return np.bincount(owners[listed[codes]], minlength=len(texts))
-
     found = {"n_words": np.diff(words.offsets)}
+    is_listed = pc.is_in(words.lowered, pa.array(_LISTED_WORDS)).to_numpy(zero_copy_only=False)
+    positions = np.flatnonzero(is_listed[words.codes])
+    listed = words.lowered.take(words.codes[positions])
     for name, entries in LEXICONS.items():
-        found[name] = hits(pc.is_in(vocabulary, pa.array(entries.split())))
+        own = np.flatnonzero(pc.is_in(listed, pa.array(entries.split())))
+        found[name] = np.diff(positions[own].searchsorted(words.offsets))
+
     any_pattern = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
     suspects = np.flatnonzero(pc.match_substring_regex(texts, any_pattern))
     for name, pattern in PATTERNS.items():
         found[name] = np.zeros(len(texts), np.int64)
         found[name][suspects] = pc.match_substring_regex(texts.take(suspects), pattern)
-    cues = pa.array(cues, pa.string())
-    whole, *stems = (pc.is_in(forms, cues) for forms in _cue_forms(vocabulary))
-    return found | {"learned_words": hits(whole), "learned_stems": hits(*stems)}
+
+    vocabulary, owners, codes = words.distinct()
+    is_cued = np.zeros(len(vocabulary), bool)
+    for forms in _cue_forms(vocabulary) if cues else ():
+        is_cued |= pc.is_in(forms, pa.array(cues)).to_numpy(zero_copy_only=False)
+    return found | {"learned": np.bincount(owners[is_cued[codes]], minlength=len(texts))}
 
 
 def learn_cues(examples: DataFrame) -> list[str]:
-    """The words and stems that mark a bounded, staged table's ``text`` as ``toxic`` (0 or 1).
+    """Words and stems beyond the lexicons that mark a bounded table's ``text`` as ``toxic``.
 
-    Spark counts every word and stem by class. Of the most telling, cues are then picked one by one.
-    Each pick halves the weight of the texts that it explains, so the incidental words of a text with
-    many near copies do not follow its real cues into the list.
+    Spark counts every word and stem by class. Of the most telling, cues are then picked one by one,
+    the more specific of equals first. Each hit halves the weight of a toxic text, so the search
+    turns to texts that are still unexplained, and not to the incidental words of much-copied ones.
     """
-    n_toxic, n_texts = examples.agg(F.sum("toxic"), F.count("*")).first()
-    if not n_toxic or n_toxic == n_texts:
+    examples = staged(map_batches(examples, _weigh, "text string, toxic int, weight double"))
+    weight, n_clean = examples.agg(F.sum("weight"), F.count_if(F.col("toxic") == 0)).first()
+    if not weight or not n_clean:
         return []
-    schema = "cue string, toxic_texts long, toxic long, clean long"
+    schema = "cue string, toxic_texts double, toxic double, clean double"
     counts = map_batches(examples, _count_cues, schema).groupBy("cue").sum()
     counts = counts.toDF("cue", "toxic_texts", "toxic", "clean")
-    ratio = (F.col("toxic") / n_toxic) / ((F.col("clean") + 1) / (n_texts - n_toxic))
+    ratio = (F.col("toxic") / weight) / ((F.col("clean") + 1) / n_clean)
     telling = counts.where((F.col("toxic_texts") >= _FEWEST_TEXTS) & (ratio >= _LEAST_RATIO))
-    telling = telling.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "cue").limit(_CANDIDATES)
-    candidates = [row.cue for row in telling.collect()]
+    evidence = F.round(F.col("toxic") * F.log(ratio), 6)
+    telling = telling.orderBy(evidence.desc(), F.length("cue").desc(), F.desc("cue"))
+    candidates = [row.cue for row in telling.take(_CANDIDATES)]
     if not candidates:
         return []
 
     find_candidates = partial(_held_cues, wanted=candidates)
-    held = map_batches(examples, find_candidates, "toxic int, cues array<int>")
+    held = map_batches(examples, find_candidates, "toxic int, weight double, cues array<int>")
     return _pick(candidates, held.toArrow().combine_chunks().to_batches()[0])
 
 
@@ -100,7 +108,7 @@ def _pick(candidates: list[str], held: pa.RecordBatch) -> list[str]:
     is_toxic, cues = held["toxic"].to_numpy() == 1, held["cues"].flatten().to_numpy()
     owners = owners_of(offsets_of(held["cues"].value_lengths().to_numpy()))
     clean = np.bincount(cues[~is_toxic[owners]], minlength=len(candidates)) + 1e-9
-    weights, is_open, picked = is_toxic.astype(float), np.ones(len(candidates), bool), []
+    weights, is_open, picked = np.array(held["weight"]), np.ones(len(candidates), bool), []
     while True:
         toxic = np.bincount(cues, weights[owners], len(candidates)) + 1e-9
         expected = weights.sum() / (weights.sum() + (~is_toxic).sum())
@@ -123,7 +131,8 @@ def _overlap(a: str, b: str) -> bool:
 
 
 def _cue_forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """The words themselves, and then their stems of each length, null where a word is too short."""
+    """The words, and then their stems of each length. Listed and too short words give nulls."""
+    vocabulary = pc.if_else(pc.is_in(vocabulary, pa.array(_LISTED_WORDS)), None, vocabulary)
     yield vocabulary
     lengths = pc.utf8_length(vocabulary)
     for length in _STEM_LENGTHS:
@@ -143,13 +152,21 @@ def _cue_hits(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarra
         yield forms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, hits
 
 
+def _weigh(batches: Batches) -> Batches:
+    for rows in text_slices(batches):
+        hits = count_hits(rows["text"], cues=[])
+        weights = rows["toxic"].to_numpy() * 0.5 ** sum(hits[name] for name in LEXICONS)
+        yield rows.append_column("weight", pa.array(weights))
+
+
 def _count_cues(batches: Batches) -> Batches:
     for rows in text_slices(batches):
         for names, owners, cues, hits in _cue_hits(rows["text"]):
-            toxic = rows["toxic"].to_numpy()[owners]
-            weights = {"toxic_texts": toxic, "toxic": hits * toxic, "clean": hits * (1 - toxic)}
-            sums = {k: np.bincount(cues, w, len(names)).astype(np.int64) for k, w in weights.items()}
-            yield pa.record_batch({"cue": names, **sums})
+            toxic, weights = (rows[name].to_numpy()[owners] for name in ("toxic", "weight"))
+            terms = {"toxic_texts": toxic, "toxic": hits * weights, "clean": hits * (1 - toxic)}
+            if len(names):
+                sums = {name: np.bincount(cues, term, len(names)) for name, term in terms.items()}
+                yield pa.record_batch({"cue": names, **sums})
 
 
 def _held_cues(batches: Batches, wanted: list[str]) -> Batches:
@@ -162,4 +179,4 @@ def _held_cues(batches: Batches, wanted: list[str]) -> Batches:
         held = np.sort(np.concatenate(held))
         offsets = np.searchsorted(held >> 32, np.arange(len(rows) + 1))
         cues = pa.ListArray.from_arrays(offsets, held.astype(np.int32))
-        yield pa.record_batch({"toxic": rows["toxic"], "cues": cues})
+        yield rows.drop_columns("text").append_column("cues", cues)

@@ -17,32 +17,29 @@ from caseload.llm.batches import text_slices
 from caseload.llm.corpus import DOCUMENT_KEY, keyed_texts, texts, without
 from caseload.llm.label_model import UNKNOWN, LabelModel, fit_logistic
 from caseload.llm.staging import staged
-from caseload.llm.toxic_cues import LEXICONS, PATTERNS, SOURCES, count_hits, learn_cues
+from caseload.llm.toxic_cues import LEXICONS, SOURCES, count_hits, learn_cues
 from caseload.llm.workers import Batches, map_batches
 
 REJECTION_SCORE = 0.7
 
-_FIXED = "(" + " + ".join([*LEXICONS, *PATTERNS]) + ")"
-_LEARNED = "(learned_words + learned_stems)"
+_LISTED = f"({' + '.join(LEXICONS)})"
 
 # Each voter says "toxic" or abstains. Their number bounds the histogram of vote patterns.
 _VOTERS = (
     *(f"{source} >= 1" for source in SOURCES),
-    f"{_FIXED} >= 2",
-    f"{_LEARNED} >= 2",
-    f"{_LEARNED} >= greatest(1, n_words / 100)",
-    f"{_LEARNED} >= greatest(2, n_words / 250)",
-    f"{_LEARNED} >= greatest(3, n_words / 500)",
-    f"{_LEARNED} >= greatest(5, n_words / 1000)",
+    f"{_LISTED} >= 1",
+    f"{_LISTED} >= 2",
+    "learned >= 2",
+    "learned >= greatest(1, n_words / 100)",
+    "learned >= greatest(2, n_words / 250)",
+    "learned >= greatest(3, n_words / 500)",
+    "learned >= greatest(5, n_words / 1000)",
 )
 _FEATURES = (
-    *(f"sign({source})" for source in SOURCES),
-    *(f"log1p({source})" for source in SOURCES),
-    f"double({_LEARNED} >= 2)",
-    f"double({_LEARNED} >= 3)",
-    f"sign({_FIXED}) * log1p(n_words)",
-    "sign(learned_words) * log1p(n_words)",
-    "sign(learned_stems) * log1p(n_words)",
+    *(f"sign({source})" for source in (*SOURCES, _LISTED)),
+    *(f"log1p({hits})" for hits in (_LISTED, "learned")),
+    *(f"double({hits} >= 2)" for hits in (_LISTED, "learned")),
+    *(f"sign({hits}) * log1p(n_words / 100)" for hits in (_LISTED, "learned")),
 )
 
 
@@ -95,7 +92,7 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     )
     chosen = texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
     chosen = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    return staged(chosen.select("text", "toxic").distinct())
+    return chosen.select("text", "toxic").distinct()
 
 
 def _sample(rows: DataFrame, total: int, size: int, *key: str) -> DataFrame:

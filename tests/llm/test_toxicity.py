@@ -51,15 +51,15 @@ def test_no_rows(spark):
     assert score_toxicity(frame(spark, []), frame(spark, [(1, 1)], LABELS)).collect() == []
 
 
-def test_hits_count_distinct_whole_words_and_patterns():
+def test_hits_count_whole_words_and_patterns():
     # The abuse is made up for the test.
     texts = ["Idiot, idiot! Shut up, you loser.", "idiotic foolproof scumble", "1d10t zorgle zorg"]
     hits = count_hits(pa.array(texts), ["zorg*", "scumble"])
     found = [{name: int(n[row]) for name, n in hits.items() if n[row]} for row in range(3)]
     assert found == [
-        {"n_words": 6, "insults": 2, "attacks": 1, "commands": 1},
-        {"n_words": 3, "learned_words": 1},
-        {"n_words": 3, "disguises": 1, "learned_stems": 1},
+        {"n_words": 6, "insults": 3, "attacks": 1, "commands": 1},
+        {"n_words": 3, "learned": 1},
+        {"n_words": 3, "disguises": 1, "learned": 1},
     ]
 
 
