@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caseload.functions.dates import utc_time
 from caseload.operators.joins import expand, lookup
 from caseload.operators.picks import first_per_key
+from caseload.operators.skew import HotKeys
 from caseload.plans import leads
 from caseload.plans.cases import case_facts, earliest_per_identifier
 from caseload.plans.codes import with_label, with_strategist_names
@@ -92,7 +93,12 @@ def opening_month_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     payments = fee_payments(tables["crm_payments"])
     return lookup(
-        payments, deadlines, "matter_id", row_id="id", how="inner", keys_from=tables["crm_payments"]
+        payments,
+        deadlines,
+        "matter_id",
+        row_id="id",
+        how="inner",
+        hot=HotKeys(tables["crm_payments"], "matter_id"),
     ).where("payment_date <= deadline")
 
 

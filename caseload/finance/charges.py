@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseload.functions.money import MONEY_TOTAL, to_dollars
 from caseload.operators.running import running_min, with_running
 from caseload.operators.runs import merge_runs
-from caseload.operators.skew import hot_keys
+from caseload.operators.skew import HotKeys
 from caseload.plans.ledger import COMPLETED, FAILED, charges, completed_charges, has_status
 from caseload.sources.warehouse import read_table
 
@@ -64,7 +64,7 @@ def find_recoveries(billing: DataFrame, within: timedelta) -> DataFrame:
         _SAME_CHARGE,
         "paid_on",
         {"next_collected": running_min(F.when(F.col("collected"), F.col("paid_on")))},
-        hot=hot_keys(attempts, _SAME_CHARGE),
+        hot=HotKeys(attempts, *_SAME_CHARGE),
         backwards=True,
         inclusive=False,
     )

@@ -16,7 +16,7 @@ from caseload.functions.money import (
 )
 from caseload.functions.parsing import parse_long
 from caseload.operators.running import running_sum, with_running
-from caseload.operators.skew import hot_keys
+from caseload.operators.skew import HotKeys
 from caseload.operators.unions import stack
 from caseload.plans.cases import case_facts
 from caseload.plans.ledger import completed_charges, paid_per_case, settled_payments
@@ -107,7 +107,7 @@ def running_totals(billing: DataFrame) -> DataFrame:
         "trailing_30_days": running_sum(F.when(leaves, -F.col("cents")).otherwise(F.col("cents"))),
     }
     return (
-        with_running(movements, ["case_id"], "paid_on", sums, hot=hot_keys(charges, ["case_id"]))
+        with_running(movements, ["case_id"], "paid_on", sums, hot=HotKeys(charges, "case_id"))
         .where(~leaves)
         .select(
             "case_id",

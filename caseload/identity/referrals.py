@@ -7,6 +7,7 @@ from caseload.functions.money import MONEY_TOTAL, or_zero, total
 from caseload.operators.chains import chain_roots, descendant_totals
 from caseload.operators.joins import lookup
 from caseload.operators.picks import first_per_key
+from caseload.operators.skew import HotKeys
 from caseload.sources.scratch import materialize
 from caseload.sources.warehouse import Warehouse
 
@@ -25,7 +26,8 @@ def referral_graph(intakes: DataFrame, matters: DataFrame) -> DataFrame:
 
     known = clients.selectExpr("node AS parent")
     proposals = lookup(named, known, "parent", row_id="id", how="left_semi")
-    proposals = lookup(proposals, accounts, "matter_id", row_id="id", how="inner", keys_from=named)
+    hot = HotKeys(named, "matter_id")
+    proposals = lookup(proposals, accounts, "matter_id", row_id="id", how="inner", hot=hot)
     referrers = first_per_key(proposals.where("parent <> node"), ["node"], ["created_date", "id"])
     return clients.join(referrers.select("node", "parent"), "node", "left")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators.joins import lookup
+from caseload.operators.skew import HotKeys
 from caseload.sources.scratch import materialize
 
 
@@ -56,5 +57,5 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     relabelled = edges
     for end, other in (("a", "b"), ("b", "a")):
         of_end = labels.toDF(end, f"label_{end}")
-        relabelled = lookup(relabelled, of_end, end, row_id=other, keys_from=edges)
+        relabelled = lookup(relabelled, of_end, end, row_id=other, hot=HotKeys(edges, end))
     return _simple(relabelled.selectExpr("label_a AS a", "label_b AS b"))

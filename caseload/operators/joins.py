@@ -9,15 +9,19 @@ grouped by the same key, nor the optional side of an outer join.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseload.operators.skew import fits_broadcast, hot_keys, input_bytes, key_label, piece_count
+from caseload.operators.skew import HotKeys, fits_broadcast, input_bytes
 
 MAX_CODE_LIST_BYTES = 16 * 1024 * 1024
 
-_PIECE = "_piece"
+_ROW_PIECE = "_row_piece"
+_CHILD_PIECE = "_child_piece"
+_PIECES = "_pieces"
 _MATCHED = "_matched"
 
 Names = str | Sequence[str]
@@ -36,7 +40,7 @@ def lookup(
     *,
     row_id: Names,
     how: str = "left",
-    keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
     count_keys: bool = True,
 ) -> DataFrame:
     """Follow a foreign key of ``rows``, which may be hot, into a table with few rows per key.
@@ -45,18 +49,18 @@ def lookup(
         row_id: Columns that tell apart the rows of one key. A row's piece is a hash of them, so
             a task that is run again sends every row where it went before.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        keys_from: Where to count the keys if ``rows`` is costly to compute: a plain table in which
-            the same keys are hot.
+        hot: The hot keys, if they are not to be counted in ``rows``: because another join needs
+            them too, or because they are those of a table that is cheaper to read.
         count_keys: False leaves hot keys to adaptive execution, which can split this join because
             both sides are shuffled afresh for it. Null keys are spread either way.
     """
     keys = _join_keys(rows, table, on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = hot_keys(rows if keys_from is None else keys_from, keys) if count_keys else []
-    pieces = _in_pieces(rows, keys, row_id, split=hot, copied=[])
-    copies = _in_pieces(table, keys, keys, split=[], copied=hot)
-    return pieces.join(copies, [*keys, _PIECE], how).drop(_PIECE)
+    hot = (hot or HotKeys(rows, *keys)) if count_keys else None
+    pieces = _split(rows, keys, hot, row_id, _ROW_PIECE)
+    copies = _copied(table, keys, hot, _ROW_PIECE).drop(_PIECES)
+    return pieces.join(copies, [*keys, _ROW_PIECE], how).drop(_ROW_PIECE)
 
 
 def expand(
@@ -66,28 +70,29 @@ def expand(
     *,
     row_id: Names,
     child_id: Names,
-    keys_from: DataFrame | None = None,
-    child_keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
+    hot_children: HotKeys | None = None,
     count_keys: bool = True,
 ) -> DataFrame:
     """Left join that gives a row per matching child, where a key may be hot on either side.
 
-    The options are those of :func:`lookup`. ``child_id`` and ``child_keys_from`` do the same for
-    the children; the latter must have no key that the children lack.
+    The options are those of :func:`lookup`. ``child_id`` and ``hot_children`` do the same for the
+    children; the latter must have no key that the children lack. A key that is hot on both sides is
+    spread over a grid, in which each piece of its rows meets each piece of its children.
     """
     keys = _join_keys(rows, children, on)
     if fits_broadcast(children):
         return rows.join(F.broadcast(children), keys, "left")
-    many_children = hot_keys(children if child_keys_from is None else child_keys_from, keys)
-    many_rows = hot_keys(rows if keys_from is None else keys_from, keys) if count_keys else []
-    many_rows = [label for label in many_rows if label not in many_children]
+    hot = (hot or HotKeys(rows, on)) if count_keys else None
+    hot_children = hot_children or HotKeys(children, on)
 
-    left = _in_pieces(rows, keys, row_id, split=many_rows, copied=many_children)
-    right = _in_pieces(children, keys, child_id, split=many_children, copied=many_rows)
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [*keys, _PIECE], "left")
+    left = _copied(_split(rows, keys, hot, row_id, _ROW_PIECE), keys, hot_children, _CHILD_PIECE)
+    right = _split(children, keys, hot_children, child_id, _CHILD_PIECE)
+    right = _copied(right, keys, hot, _ROW_PIECE).drop(_PIECES).withColumn(_MATCHED, F.lit(True))
+    joined = left.join(right, [on, _ROW_PIECE, _CHILD_PIECE], "left")
     # A copied row has children in some piece, so a piece without any must not report it unmatched.
-    is_spare_copy = F.isnull(_MATCHED) & F.isnotnull(on) & key_label(keys).isin(many_children)
-    return joined.where(~is_spare_copy).drop(_PIECE, _MATCHED)
+    is_spare_copy = F.isnull(_MATCHED) & (F.col(_PIECES) > 1)
+    return joined.where(~is_spare_copy).drop(_ROW_PIECE, _CHILD_PIECE, _PIECES, _MATCHED)
 
 
 def match_any(rows: DataFrame, codes: DataFrame, keys: Mapping[str, str], into: str) -> DataFrame:
@@ -122,16 +127,20 @@ def _join_keys(left: DataFrame, right: DataFrame, on: Names) -> list[str]:
     return keys
 
 
-def _in_pieces(
-    rows: DataFrame, keys: list[str], row_id: Names, split: list[str], copied: list[str]
+def _split(
+    rows: DataFrame, keys: list[str], hot: HotKeys | None, row_id: Names, piece: str
 ) -> DataFrame:
-    """Put a row in one piece of a ``split`` key, in all pieces of a ``copied`` key, else in 0."""
-    count = piece_count(rows.sparkSession)
-    label = key_label(keys)
-    own_piece = F.pmod(F.xxhash64(*_as_list(row_id)), F.lit(count)).cast("int")
-    pieces = (
-        F.when(label.isNull() | label.isin(split), F.array(own_piece))
-        .when(label.isin(copied), F.sequence(F.lit(0), F.lit(count - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return rows.withColumn(_PIECE, F.explode(pieces))
+    """Put each row in one piece of its key. A null key has as many pieces as rows."""
+    draw, has_null_key = F.xxhash64(*_as_list(row_id)), reduce(or_, map(F.isnull, keys))
+    own_piece = F.when(has_null_key, draw).otherwise(F.pmod(draw, F.col(_PIECES)))
+    return _with_pieces(rows, keys, hot).withColumn(piece, own_piece).drop(_PIECES)
+
+
+def _copied(rows: DataFrame, keys: list[str], hot: HotKeys | None, piece: str) -> DataFrame:
+    """Put each row in all pieces of its key."""
+    every_piece = F.sequence(F.lit(0).cast("long"), F.col(_PIECES) - 1)
+    return _with_pieces(rows, keys, hot).withColumn(piece, F.explode(every_piece))
+
+
+def _with_pieces(rows: DataFrame, keys: list[str], hot: HotKeys | None) -> DataFrame:
+    return hot.with_pieces(rows, keys, _PIECES) if hot else rows.withColumn(_PIECES, F.lit(1))

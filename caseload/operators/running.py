@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from caseload.functions import ColumnOrName
 from caseload.functions.dates import time_slot
-from caseload.operators.skew import key_label
+from caseload.operators.skew import HotKeys
 
 SLICE_WIDTH = timedelta(hours=1)
 
 _SLICE = "_slice"
+_PIECES = "_pieces"
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,14 @@ def with_running(
     time: str,
     columns: Mapping[str, Running],
     *,
-    hot: Sequence[str],
+    hot: HotKeys,
     backwards: bool = False,
     inclusive: bool = True,
 ) -> DataFrame:
     """Add aggregates over each row's past. Keys and times must not be null.
 
     Args:
-        hot: The keys to cut in slices, from :func:`caseload.operators.skew.hot_keys`.
+        hot: The keys to cut in slices.
         backwards: Aggregate over each row's future instead.
         inclusive: Whether the rows at a row's own time count. If not, a key's times must be unique.
     """
@@ -73,10 +74,10 @@ def with_running(
             {name: spec.aggregate(spec.value).over(window) for name, spec in columns.items()}
         )
 
-    if not hot:
+    if hot.table is None:
         return scanned(rows, keys)
 
-    is_hot = key_label(keys).isin(list(hot))
+    rows, is_hot = hot.with_pieces(rows, keys, _PIECES), F.col(_PIECES) > 1
     sliced = rows.withColumn(_SLICE, F.when(is_hot, time_slot(time, SLICE_WIDTH)).otherwise(0))
     slice_key = [*keys, _SLICE]
     carried = {name: f"_carried_{name}" for name in columns}
@@ -99,4 +100,4 @@ def with_running(
         for name, spec in columns.items()
     }
     joined = within_slices.join(carry_in, slice_key, "left")
-    return joined.withColumns(totals).select(*(name for name in types.names if name != _SLICE))
+    return joined.withColumns(totals).select(*types.names).drop(_SLICE, _PIECES)

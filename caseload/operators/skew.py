@@ -1,19 +1,15 @@
 """Finding out how large a table is and which of its keys are hot."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.functions.text import join_strict
+from caseload.sources.scratch import materialize
 
-# Up to this many of the most frequent keys are split. Any other holds under 1/200 of the rows.
-MAX_HOT_KEYS = 200
-MIN_PIECES = 256
-# Keys are counted in about this much of a larger input, which is plenty to tell the hot ones.
-COUNTED_BYTES = 256 * 1024 * 1024
-# What Spark reports for a source whose size it does not know.
-UNKNOWN_SIZE = 2**63 - 1
+# A key with more rows than this is hot, and is split into pieces of about this size.
+ROWS_PER_TASK = 250_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -22,37 +18,43 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame reads is within the session's broadcast threshold."""
-    conf = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= conf.autoBroadcastJoinThreshold()
-
-
-def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces a hot key is split: enough to reach every shuffle partition."""
-    return max(MIN_PIECES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def key_label(keys: Sequence[str]) -> Column:
-    """A key of one or more columns as one text, which is null if any part is."""
-    return join_strict("|", *(F.col(key).cast("string") for key in keys))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all that a DataFrame reads is within the session's broadcast threshold."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The labels of the most frequent keys, among those with enough rows to split.
+class HotKeys:
+    """All the non-null keys of a table that have too many rows for one task.
 
-    This runs a job that reads only the key columns and shuffles little, however large the input.
-    The answer steers how rows are spread over tasks and never changes a result.
+    They are counted over the whole table when first needed, and only once, so joins on the same
+    table and key should share an instance. They steer how rows are spread, and never a result.
     """
-    size = input_bytes(rows)
-    counted = rows.select(*keys)
-    if COUNTED_BYTES < size < UNKNOWN_SIZE:
-        counted = counted.sample(COUNTED_BYTES / size, seed=0)
-    frequent = (
-        counted.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") >= piece_count(rows.sparkSession))
-        .select(key_label(keys).alias("label"), "_rows")
-        .dropna()
-    )
-    return [row.label for row in frequent.orderBy(F.desc("_rows"), "label").take(MAX_HOT_KEYS)]
+
+    # Beyond this size the keys are joined by a shuffle, which adaptive execution can split.
+    MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def table(self) -> DataFrame | None:
+        """The key columns and the number of ``pieces`` of each hot key; None if there is none."""
+        counts = self._rows.select(*self._keys).dropna().groupBy(*self._keys).count()
+        pieces = F.ceil(F.col("count") / ROWS_PER_TASK).alias("pieces")
+        hot = materialize(counts.select(*self._keys, pieces).where("pieces > 1"))
+        return None if hot.isEmpty() else hot
+
+    def with_pieces(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add, as the column ``name``, the number of pieces of each row's key: 1 unless hot."""
+        if self.table is None:
+            return rows.withColumn(name, F.lit(1))
+        hot = self.table.toDF(*keys, name)
+        if input_bytes(hot) <= self.MAX_BROADCAST_BYTES:
+            hot = F.broadcast(hot)
+        pieces = F.coalesce(name, F.lit(1)).alias(name)
+        return rows.join(hot, list(keys), "left").select(*rows.columns, pieces)

@@ -8,6 +8,7 @@ from caseload.functions.parsing import json_field, parse_date, parse_long
 from caseload.functions.text import join_strict, record_url, trim_dashes
 from caseload.operators.joins import attach_codes, lookup
 from caseload.operators.picks import first_per_key, nulls_last
+from caseload.operators.skew import HotKeys
 from caseload.plans.codes import code_list
 from caseload.plans.leads import form_started_at
 from caseload.settings import ReportSettings
@@ -78,9 +79,9 @@ def person_profiles(people: DataFrame, settings: ReportSettings) -> DataFrame:
     ).withColumn("age", age_years("birth_date", settings.as_of))
 
 
-def with_clients(cases: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_clients(cases: DataFrame, profiles: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add each case's row of :func:`person_profiles`."""
-    return lookup(cases, profiles, "client_ref", row_id="case_id")
+    return lookup(cases, profiles, "client_ref", row_id="case_id", hot=hot)
 
 
 def first_form_per_person(submissions: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def first_form_per_person(submissions: DataFrame) -> DataFrame:
 
 
 def with_clients_and_first_forms(
-    cases: DataFrame, profiles: DataFrame, submissions: DataFrame
+    cases: DataFrame, profiles: DataFrame, submissions: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add each case's client, and that client's first form if it was filled before the case opened.
 
@@ -100,7 +101,7 @@ def with_clients_and_first_forms(
     """
     clients = profiles.join(first_form_per_person(submissions), "client_ref", "left")
     came_before = F.col("first_form.form_filled_date") <= F.col("case_created_at")
-    return with_clients(cases, clients).withColumns(
+    return with_clients(cases, clients, hot).withColumns(
         {
             "submission_id": F.when(came_before, F.col("first_form.id")),
             "intake_filled_date": F.when(came_before, F.col("first_form.started_at")),

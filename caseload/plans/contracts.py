@@ -4,12 +4,15 @@ Both are tied by case number to the cases of :func:`caseload.plans.cases.case_fa
 whatever else they need to those cases first, while there is still one row for each.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.parsing import parse_money_text
 from caseload.functions.rules import FAMILY, REMOVAL, bundle_share, flag, map_values
 from caseload.operators.joins import attach_codes, expand, lookup
+from caseload.operators.skew import HotKeys
 from caseload.plans.cases import OPEN, case_numbers
 from caseload.plans.codes import code_list, with_strategist_names
 from caseload.plans.leads import is_contract, lead_forms
@@ -91,12 +94,14 @@ def best_contact_details() -> dict[str, Column]:
     }
 
 
-def with_contacts(contracts: DataFrame, tables: Tables) -> DataFrame:
+def with_contacts(
+    contracts: DataFrame, tables: Tables, hot_leads: HotKeys | None = None
+) -> DataFrame:
     """Fill the gaps in decision contracts' client details from the web form, and name the staff."""
     forms = lead_forms(tables["submissions"])
-    contracts = lookup(
-        contracts, forms, "submission_id", row_id="decision_id", keys_from=tables["decisions"]
-    ).withColumns(best_contact_details())
+    hot_leads = hot_leads or HotKeys(tables["decisions"], "submission_id")
+    contracts = lookup(contracts, forms, "submission_id", row_id="decision_id", hot=hot_leads)
+    contracts = contracts.withColumns(best_contact_details())
     return with_strategist_names(
         contracts,
         tables["lookups"],
@@ -127,18 +132,18 @@ def client_list(legacy_contracts: DataFrame, settings: ReportSettings) -> DataFr
     )
 
 
-def client_list_contracts(tables: Tables, cases: DataFrame, settings: ReportSettings) -> DataFrame:
-    """Each distinct row of the :func:`client_list` with every case that has its number."""
+def client_list_contracts(
+    tables: Tables, cases: DataFrame, settings: ReportSettings, unique_cases: bool = False
+) -> DataFrame:
+    """Each distinct row of the :func:`client_list` with every case that has its number.
+
+    ``unique_cases`` promises one case per number, so that they need not be counted.
+    """
     listed = client_list(tables["legacy_contracts"], settings)
-    contracts = expand(
-        listed.distinct(),
-        cases,
-        "case_number",
-        row_id=listed.columns,
-        child_id="case_id",
-        keys_from=listed,
-        child_keys_from=case_numbers(tables["legacy_cases"]),
-    )
+    hot_numbers = HotKeys(case_numbers(tables["legacy_cases"]), "case_number")
+    join = lookup if unique_cases else partial(expand, child_id="case_id", hot_children=hot_numbers)
+    hot = HotKeys(listed, "case_number")
+    contracts = join(listed.distinct(), cases, "case_number", row_id=listed.columns, hot=hot)
     return contracts.withColumns(
         {
             "signing_date": F.coalesce("signing_date", F.to_date("case_created_at")),

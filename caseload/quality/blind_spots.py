@@ -10,6 +10,7 @@ from caseload.functions.money import or_zero, total, total_of_cents
 from caseload.functions.rules import classify
 from caseload.functions.text import real_phone_key
 from caseload.operators.joins import lookup
+from caseload.operators.skew import HotKeys
 from caseload.plans import ledger
 from caseload.plans.contracts import contract_entries
 from caseload.settings import REPORT_DEFAULTS, SYNC_DEFAULTS, ReportSettings
@@ -65,7 +66,7 @@ def doubtful_phone_links(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = matters = with_phone_keys(tables["matters"], "client_phone_number")
     for key, name in (("phone", "reported_id"), ("key", "normalised_id")):
         first_forms = forms.groupBy(key).agg(F.min("id").alias(name))
-        linked = lookup(linked, first_forms, key, row_id="id", keys_from=matters)
+        linked = lookup(linked, first_forms, key, row_id="id", hot=HotKeys(matters, key))
 
     finding = classify(
         [(F.isnull("reported_id"), "missed"), (F.isnull("normalised_id"), "not_a_real_number")],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseload.operators.picks import first_per_key
 from caseload.operators.running import running_max, running_min, running_sum, with_running
-from caseload.operators.skew import hot_keys
+from caseload.operators.skew import HotKeys
 from caseload.settings import SYNC_DEFAULTS, SyncSettings
 from caseload.sources import crm_export
 from caseload.sources.crm_export import INTAKE, MATTER, latest_exports, read_records
@@ -115,7 +115,7 @@ def status_periods(observations: DataFrame) -> DataFrame:
     timeline = {
         "keys": ["intake_id"],
         "time": "valid_from",
-        "hot": hot_keys(observations, ["intake_id"]),
+        "hot": HotKeys(observations, "intake_id"),
     }
     latest = {"before": running_max(F.struct("valid_from", "client_status"))}
     starts = with_running(observations, columns=latest, inclusive=False, **timeline).where(

@@ -7,7 +7,7 @@ from caseload.functions.money import or_zero
 from caseload.functions.text import real_phone_key
 from caseload.operators.joins import lookup
 from caseload.operators.running import running_max, running_min, running_sum, with_running
-from caseload.operators.skew import hot_keys
+from caseload.operators.skew import HotKeys
 from caseload.operators.unions import stack
 from caseload.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def attribute_matters(matters: DataFrame, submissions: DataFrame) -> DataFrame:
         "first_touch": running_min("earliest"),
         "last_touch": running_max("latest"),
     }
-    history = with_running(moments, ["phone"], "time", so_far, hot=hot_keys(events, ["phone"]))
+    history = with_running(moments, ["phone"], "time", so_far, hot=HotKeys(events, "phone"))
     return lookup(
         matters, history.where("matters > 0"), ["phone", "time"], row_id="matter_id"
     ).select(

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,14 +51,15 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths meant for large tables: no broadcasts, and a few rows make a key hot."""
-    monkeypatch.setattr(skew, "MIN_PIECES", 8)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 7)
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
 @pytest.fixture
-def unmerged_tasks(spark):
+def unmerged_tasks(spark, monkeypatch):
     """Keep small shuffles in all their partitions, so that skew between tasks shows."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_conf(spark, conf):
         yield

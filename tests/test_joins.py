@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseload.operators import joins, skew
-from caseload.operators.skew import fits_broadcast, hot_keys
+from caseload.operators.skew import HotKeys, fits_broadcast
 from caseload.session import session_conf
 from caseload.sources.scratch import materialize
 from tests.support import bag, largest_task_share, plan_text
@@ -72,13 +72,26 @@ def test_a_code_list_that_outgrew_its_limit_is_not_broadcast(spark, as_if_large,
     assert "Broadcast" not in plan_text(joins.attach_codes(rows, codes, "id"))
 
 
-def test_hot_keys_leave_out_null_and_rare_keys(spark):
-    assert hot_keys(skewed(spark, 3000, 7, "row"), ["key"]) == ["7"]
+def test_hot_keys_leave_out_null_and_rare_keys(spark, unmerged_tasks):
+    assert bag(HotKeys(skewed(spark, 3000, 7, "row"), "key").table) == {(7, 11): 1}
 
 
-def test_a_hot_key_is_found_in_a_small_part_of_a_large_table(spark, monkeypatch):
-    monkeypatch.setattr(skew, "COUNTED_BYTES", 80_000)
-    assert hot_keys(skewed(spark, 3_000_000, 7, "row"), ["key"]) == ["7"]
+def test_a_key_just_over_the_target_is_hot_whatever_the_table_and_partitions(spark):
+    target = skew.ROWS_PER_TASK
+    key = f"CASE WHEN id <= {target} THEN -1 WHEN id <= {2 * target} THEN -2 ELSE id % 1000 END"
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        hot = HotKeys(spark.range(40_000_000).selectExpr(f"{key} AS key"), "key")
+        assert bag(hot.table) == {(-1, 2): 1}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, HotKeys.MAX_BROADCAST_BYTES])
+def test_hundreds_of_hot_keys_are_all_split(spark, unmerged_tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(HotKeys, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(300_000).selectExpr("id % 300 AS key", "id AS row")
+    joined = joins.lookup(rows, spark.range(300).toDF("key"), "key", row_id="row")
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).toArrow()
+    per_key = tasks.group_by("key").aggregate([("task", "count_distinct")])
+    assert len(tasks) == 300_000 and min(per_key["task_count_distinct"].to_pylist()) > 1
 
 
 def test_keys_of_different_types_are_refused(spark):

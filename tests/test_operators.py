@@ -19,6 +19,7 @@ from caseload.operators.picks import first_per_key
 from caseload.operators.quantiles import exact_quantiles
 from caseload.operators.running import running_max, running_min, running_sum, with_running
 from caseload.operators.runs import merge_runs
+from caseload.operators.skew import HotKeys
 from caseload.operators.unions import conform
 from caseload.sources.scratch import materialize
 from tests.support import bag, by_key, largest_task_share, plan_text
@@ -89,7 +90,7 @@ def test_conform_renames_casts_and_pads(spark):
 
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("inclusive", [False, True])
-def test_running_aggregates_do_not_depend_on_slicing(spark, backwards, inclusive):
+def test_running_aggregates_do_not_depend_on_slicing(spark, as_if_large, backwards, inclusive):
     random = Random(1)
     events = [
         (key, START + timedelta(minutes=minute), random.choice([None, None, -3, 1, 5]))
@@ -108,8 +109,9 @@ def test_running_aggregates_do_not_depend_on_slicing(spark, backwards, inclusive
 
     rows = spark.createDataFrame(events, "key string, time timestamp_ntz, x long")
     columns = {"sum": running_sum("x"), "min": running_min("x"), "max": running_max("x")}
+    hot = HotKeys(rows.where("key = 'hot'"), "key")
     result = with_running(
-        rows, ["key"], "time", columns, hot=["hot"], backwards=backwards, inclusive=inclusive
+        rows, ["key"], "time", columns, hot=hot, backwards=backwards, inclusive=inclusive
     )
     assert bag(result) == Counter((*event, *aggregates(*event[:2])) for event in events)
 
@@ -118,7 +120,8 @@ def test_a_running_sum_spreads_a_single_key_over_all_tasks(spark, unmerged_tasks
     rows = spark.range(20000).selectExpr(
         "id DIV 20000 AS key", "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2024-01-01') AS time", "id"
     )
-    totals = with_running(rows, ["key"], "time", {"total": running_sum("id")}, hot=["0"])
+    hot = HotKeys(rows, "key")
+    totals = with_running(rows, ["key"], "time", {"total": running_sum("id")}, hot=hot)
     assert largest_task_share(totals) < 0.2
 
 

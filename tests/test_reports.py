@@ -4,6 +4,9 @@ import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pytest
+
+from caseload.operators import skew
 from caseload.reports import business_review, case_deposits, consultations, contract_parts
 from caseload.reports.contract_list import matter_rows, report_contract_list
 from caseload.session import session_conf
@@ -167,3 +170,47 @@ def test_shared_plans_read_only_what_a_narrow_report_needs(spark, sample_dir):
     assert "EqualTo(payment_status,COMPLETED)" in pushed
     assert "GreaterThanOrEqual(decided_at" in pushed
     assert "amount" in read and not read & {"paid_on", "client", "timeline", "tasks"}
+
+
+def test_a_real_decision_may_have_the_id_that_the_client_list_uses_for_none(spark, tmp_path):
+    sold = {"status_id": 1, "bundle_case_contract": True, "case_numbers": [{"case_number": "1-1"}]}
+    listed = {"unique_case_identifier": "2-1"}
+    data_dir = write_tables(tmp_path, decisions=[{"id": 0, **sold}], legacy_contracts=[listed])
+    report = case_deposits.report_case_deposits(spark, data_dir)
+    assert by_key(report, "case_number", "bundle") == {"1-1": True, "2-1": None}
+
+
+def most_rows_of_any_step(plan):
+    metric, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = (most_rows_of_any_step(children.apply(n)) for n in range(children.size()))
+    return max([metric.get().value() if metric.isDefined() else 0, *below])
+
+
+def test_the_deposit_report_pairs_nothing_up_and_reads_billing_once(spark, tmp_path):
+    sold = {"submission_id": 1, "status_id": 1, "case_numbers": [{"case_number": "1-1"}]}
+    data_dir = write_tables(
+        tmp_path,
+        submissions=[{"id": 1}],
+        decisions=[{"id": n, **sold} for n in range(2000)],
+        lead_reviews=[screening(n, 1) for n in range(2000)],
+        legacy_contracts=[{"unique_case_identifier": "1-1", "case_name": f"{n}"} for n in range(999)],
+        legacy_cases=[{"id": n, "case_number_identifier": "1-1"} for n in range(2000)],
+    )
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        report = case_deposits.report_case_deposits(spark, data_dir)
+        assert [row.cl_case_id for row in report.collect()] == [0]
+    assert most_rows_of_any_step(report._jdf.queryExecution().executedPlan()) == 2000
+    assert len(re.findall(r"FileScan .*paid_on", plan_text(report))) == 1
+
+
+@pytest.mark.parametrize("report", [report_contract_list, case_deposits.report_case_deposits])
+def test_no_table_and_key_is_counted_twice(spark, odd_dir, as_if_large, monkeypatch, report):
+    counted = []
+
+    def record(counts):
+        counted.append((frozenset(counts.inputFiles()), counts.columns[0]))
+        return counts.limit(0)
+
+    monkeypatch.setattr(skew, "materialize", record)
+    report(spark, odd_dir)
+    assert counted and len(counted) == len(set(counted))
