@@ -13,13 +13,10 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.jobs import Job, all_jobs
-from caseload.reports.case_deposits import report_case_deposits
-from caseload.reports.case_register import case_register_view
-from caseload.reports.consultations import report_consultations
-from caseload.reports.views import publish_view
 from caseload.session import build_session
 from caseload.settings import REPORT_DEFAULTS, ReportSettings, SyncSettings
 from caseload.sources.warehouse import Warehouse
+from caseload.views import register_views
 
 # The table of a settings file that fills each kind of settings.
 _SETTINGS_TABLES = {ReportSettings: "reports", SyncSettings: "sync"}
@@ -45,10 +42,7 @@ def sql(
     spark: SparkSession, data_dir: str, *, query: str, settings: ReportSettings = REPORT_DEFAULTS
 ) -> DataFrame:
     """Run a Spark SQL query over the tables and the report views."""
-    for name, table in Warehouse(spark, data_dir).items():
-        publish_view(name, table)
-    for report in (report_case_deposits, report_consultations, case_register_view):
-        report(spark, data_dir, settings=settings)
+    register_views(spark, data_dir, settings)
     return spark.sql(query)
 
 

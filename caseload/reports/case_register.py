@@ -1,5 +1,7 @@
 """A register of case numbers across the three generations of contracts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from caseload.operators.picks import nulls_last
 from caseload.operators.unions import conform, union_distinct
 from caseload.plans import contracts
 from caseload.plans.matters import matter_facts
-from caseload.reports.views import publish_view
 from caseload.settings import REPORT_DEFAULTS, ReportSettings
 from caseload.sources.schemas import DATE, TEXT
+from caseload.sources.views import publish_view
 from caseload.sources.warehouse import Tables, Warehouse
 
 CASE_VERSIONS_VIEW = "case_versions"
@@ -26,8 +28,13 @@ def case_register_view(
     The first has every mention of a case number in any generation. The second, which is returned,
     has each number's earliest mention and how many there are.
     """
-    versions = publish_view(CASE_VERSIONS_VIEW, case_versions(Warehouse(spark, data_dir), settings))
-    return publish_view(CASE_REGISTER_VIEW, case_register(versions))
+    warehouse = Warehouse(spark, data_dir)
+    publish_view(warehouse, CASE_VERSIONS_VIEW, partial(case_versions, settings=settings))
+    return publish_view(warehouse, CASE_REGISTER_VIEW, _register_of_published_versions)
+
+
+def _register_of_published_versions(warehouse: Warehouse) -> DataFrame:
+    return case_register(warehouse.spark.table(CASE_VERSIONS_VIEW))
 
 
 def case_versions(tables: Tables, settings: ReportSettings) -> DataFrame:

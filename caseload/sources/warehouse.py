@@ -23,8 +23,8 @@ class Warehouse(Tables):
     """Input tables ``<data_dir>/<name>.parquet``, and tables that jobs publish in ``target_dir``.
 
     Input files are never changed. Once a job has published a version of an input table, that
-    version is what the warehouse returns. ``target_dir`` defaults to ``data_dir``, so reports see
-    the results of syncs that were aimed at the data folder.
+    version is what the warehouse returns: the one in ``target_dir``, or else the one in
+    ``data_dir``. So every job sees the results of syncs that were aimed at the data folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, target_dir: str | None = None):
@@ -55,9 +55,10 @@ class Warehouse(Tables):
     def stored(self, name: str) -> DataFrame:
         """A table as it is now, with any bookkeeping columns that jobs have added."""
         if name in MAINTAINED_TABLES:
-            table = self.table(name)
-            if snapshot := table.current():
-                return table.read(snapshot)
+            for folder in dict.fromkeys([self.target_dir, self.data_dir]):
+                table = SnapshotTable(self.spark, f"{folder}/{name}")
+                if snapshot := table.current():
+                    return table.read(snapshot)
         # Files are listed once, so all of a job's scans of a table see the same ones.
         if name not in self._inputs:
             reader = self.spark.read.schema(ddl(TABLES[name]))

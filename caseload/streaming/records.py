@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseload.settings import SYNC_DEFAULTS, SyncSettings
 from caseload.sources.crm_export import rejects
+from caseload.sources.views import refresh_views
 from caseload.sources.warehouse import Warehouse
 from caseload.streaming.runner import Batch, run_stream, touched
 from caseload.sync.records import INTAKE_SYNC, MATTER_SYNC, RecordSync
@@ -58,6 +59,8 @@ def stream_records(
     if "last_seen" not in stored.columns:
         never = F.lit(None).cast(_POSITION)
         table.publish(stored.withColumns({"first_seen": never, "last_seen": never}))
+    elif table.current() is None:
+        table.publish(stored)
 
     def apply_batch(batch: Batch) -> None:
         batch.write(quarantine, rejects(batch.rows), ["page_id", "record_no"])
@@ -67,6 +70,7 @@ def stream_records(
 
     records = sync.judge(warehouse.stream("crm_pages", files_per_batch), settings)
     run_stream(records, warehouse, job, apply_batch)
+    refresh_views(warehouse.spark, warehouse.target_dir)
     return warehouse[sync.table]
 
 
