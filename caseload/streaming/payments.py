@@ -68,7 +68,8 @@ def stream_month_end_deposits(
     """Keep ``month_end_deposits`` current: each recent matter's opening-month trust deposits.
 
     The stream totals payments by matter and month in ``monthly_fee_payments`` whether or not the
-    matter is known, so a matter that is synced after its payments gets them at the next start.
+    matter is known, so a matter that is synced after its payments gets them at the next start. Only
+    the totals of matters that are new, have another opening day or got a payment are rewritten.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     monthly_table, table = warehouse.table(MONTHLY_FEES_TABLE), warehouse.table(DEPOSITS_TABLE)
@@ -76,8 +77,11 @@ def stream_month_end_deposits(
     monthly = ledger.monthly_fee_payments(warehouse.stream("crm_payments", files_per_batch))
 
     def deposits(of_matters: DataFrame, fees: DataFrame) -> DataFrame:
-        return ledger.opening_month_deposits(of_matters, fees).select(
+        opened = of_matters.selectExpr("id AS matter_id", "open_date")
+        totals = ledger.opening_month_deposits(of_matters, fees).join(opened, "matter_id")
+        return totals.select(
             "matter_id",
+            "open_date",
             "payments",
             F.col("deposits").cast(MONEY).alias("iolta_deposits_total"),
             "last_payment_date",
@@ -89,6 +93,19 @@ def stream_month_end_deposits(
         fees = touched(monthly_table.read(), batch.rows, "matter_id")
         batch.write(table, deposits(paying, fees), ["matter_id"])
 
-    table.publish(deposits(matters, stored_or_empty(monthly_table, like=monthly)))
+    fees_so_far, stored = stored_or_empty(monthly_table, like=monthly), table.current()
+    if stored is None or "open_date" not in table.read(stored).columns:
+        table.publish(deposits(matters, fees_so_far))
+    elif not (moved := materialize(_moved_matters(table.read(stored), matters))).isEmpty():
+        ids = moved.selectExpr("id AS matter_id")
+        fees = touched(fees_so_far, ids, "matter_id")
+        table.apply_changes(deposits(moved, fees), ["matter_id"], replacing=ids)
     run_stream(monthly, warehouse, "stream_month_end_deposits", apply_batch, "update")
-    return table.read()
+    return table.read().drop("open_date")
+
+
+def _moved_matters(totals: DataFrame, matters: DataFrame) -> DataFrame:
+    """Each ``id`` whose ``open_date`` is not that of its stored total. It is null if it has gone."""
+    totalled = totals.selectExpr("matter_id AS id", "open_date AS totalled_for")
+    both = matters.select("id", "open_date").join(totalled, "id", "full")
+    return both.where("open_date IS DISTINCT FROM totalled_for").select("id", "open_date")

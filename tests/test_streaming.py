@@ -1,6 +1,8 @@
 """Streams end with the stated result, however rows arrive and wherever the job is stopped."""
 
 import os
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from caseload.sources import snapshots
 from caseload.sources.warehouse import Warehouse
 from caseload.streaming import leads, payments, records
 from caseload.sync.deposits import sync_month_end_deposits
+from caseload.sync.records import sync_matters
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -91,3 +94,41 @@ def test_a_batch_job_between_two_starts_loses_neither_positions_nor_its_patch(sp
     deliver(data_dir, "crm_pages", export(1, "older"))
     matters = records.stream_sync_matters(spark, data_dir, data_dir)
     assert by_key(matters, "id", "status", "iolta_deposits_total") == {"m": ("newer", 0)}
+
+
+def test_deposits_are_rewritten_only_for_the_matters_that_changed(spark, tmp_path):
+    def fee(payment_id, matter_id, amount, month=12):
+        paid = {"amount": Decimal(amount), "payment_date": date(2024, month, 15)}
+        settled = {"status": "Success", "invoice_type": "Matter Fee"}
+        return {"id": payment_id, "matter_id": matter_id, **paid, **settled}
+
+    def exported(matter_id, open_date):
+        return {"id": matter_id, "open_date": open_date, "client": {}}
+
+    data_dir = write_tables(
+        tmp_path,
+        matters=[{"id": name, "open_date": date(2024, 11, 5)} for name in "abcd"],
+        crm_payments=[fee("1", "a", 10, 11), fee("2", "b", 20), fee("3", "unsynced", 30)],
+    )
+    table = Warehouse(spark, data_dir).table(payments.DEPOSITS_TABLE)
+
+    def start():
+        totals = payments.stream_month_end_deposits(spark, data_dir, data_dir)
+        return by_key(totals, "matter_id", "iolta_deposits_total")
+
+    def last_written():
+        rows = spark.read.parquet(f"{table.path}/{table.current().change_folders[-1]}").collect()
+        return table.current().version, {row.matter_id for row in rows}
+
+    assert start() == {"a": 10, "b": 0, "c": 0, "d": 0}
+    version = table.current().version
+    assert start() and table.current().version == version
+
+    deliver(data_dir, "crm_payments", [fee("4", "a", 5, 11)])
+    assert start()["a"] == 15 and last_written() == (version + 1, {"a"})
+
+    days = {"b": "2024-12-01", "c": "2024-10-31", "unsynced": "2024-12-31"}
+    deliver(data_dir, "crm_pages", [page(1, "matter", *map(exported, days, days.values()))])
+    sync_matters(spark, data_dir, data_dir)
+    assert start() == {"a": 15, "b": 20, "d": 0, "unsynced": 30}
+    assert last_written() == (version + 2, set(days))
