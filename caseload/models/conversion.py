@@ -18,9 +18,7 @@ MODEL_NAME = "consultation_conversion"
 TRAIN_BEFORE = datetime(2024, 5, 1)
 
 # All of these are known before the consultation takes place.
-FEATURES = ("source", "call_type", "strategist", "weeks_waited", "wait_known")
-# Longer waits count as this long, so that one mistyped date cannot decide a score.
-MAX_WEEKS_WAITED = 8
+FEATURES = ("source", "call_type", "strategist", "log_wait", "wait_known")
 
 
 def predict_consultation_conversion(
@@ -65,12 +63,13 @@ def consultation_features(tables: Tables, settings: ReportSettings) -> DataFrame
         F.coalesce("consulta_date", F.to_date("appointment_date")),
         F.to_date(F.coalesce("intake_filled_date", "time_stamp")),
     )
-    weeks_waited = F.least(days_waited / 7, F.lit(MAX_WEEKS_WAITED))
+    # The logarithm keeps one mistyped date from deciding a score.
+    log_wait = F.log1p(days_waited / 7)
     return (
         decisions.join(leads.lead_forms(tables["submissions"]), "submission_id", "left")
         .join(last_calls, "submission_id", "left")
         .withColumn("source", source_label("form_source"))
-        .withColumn("weeks_waited", F.when(days_waited >= 0, weeks_waited))
-        .withColumn("wait_known", F.isnotnull("weeks_waited"))
+        .withColumn("log_wait", F.when(days_waited >= 0, log_wait))
+        .withColumn("wait_known", F.isnotnull("log_wait"))
         .select("decision_id", "submission_id", "decided_at", "converted", *FEATURES)
     )

@@ -16,8 +16,11 @@ from caseload.sources.warehouse import Warehouse
 
 MODEL_NAME = "contract_price"
 TRAIN_BEFORE = datetime(2024, 2, 1)
-# Few enough features to solve for all prices in a single pass over the contracts.
-MAX_FEATURES = 1024
+# The estimate, in dollars, while there is no contract to learn from.
+FALLBACK_PRICE = 5000.0
+# Each token's effect is pulled towards none with about the weight of this many contracts.
+PRIOR_CONTRACTS = 0.1
+_EVERY_TOKEN = 2**31 - 1
 
 
 def estimate_contract_price(
@@ -26,28 +29,29 @@ def estimate_contract_price(
     target_dir: str | None = None,
     *,
     train_before: datetime = TRAIN_BEFORE,
+    fallback_price: float = FALLBACK_PRICE,
     settings: ReportSettings = REPORT_DEFAULTS,
 ) -> DataFrame:
     """Learn from contracts decided before ``train_before``, and price all later ones.
 
     The price is that of the first case's type times a factor for each further case, so a linear
-    model is fitted to its logarithm. An unseen type costs about the average. With no contracts to
-    learn from, prices are null.
+    model is fitted to its logarithm. Every type, typed text and bundle size has a weight of its
+    own, and an unseen one costs about the average. With no contracts to learn from, every price is
+    ``fallback_price``.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, target_dir)
     contracts = priced_contracts(warehouse["decisions"], settings)
     is_past = F.col("decided_at") < utc_literal(train_before)
     examples = contracts.where(is_past).selectExpr("tokens", "ln(contract_price) AS label")
+    penalty = PRIOR_CONTRACTS / max(examples.count(), 1)
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_FEATURES),
-            LinearRegression(
-                weightCol="weight", solver="normal", regParam=2e-4, standardization=False
-            ),
+            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_TOKEN),
+            LinearRegression(weightCol="weight", regParam=penalty, standardization=False),
         ]
     )
     model = fit_and_save(pipeline, examples, warehouse, MODEL_NAME)
-    later, price = contracts.where(~is_past), F.lit(None).cast("double")
+    later, price = contracts.where(~is_past), F.lit(float(fallback_price))
     if model is not None:
         later = model.transform(later)
         price = F.round(F.exp("prediction"), 2)

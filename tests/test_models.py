@@ -1,6 +1,6 @@
 """The models' accuracy on rows that they were not trained on, and what they must not look at."""
 
-from datetime import UTC, date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -187,3 +187,27 @@ def test_odd_rows_are_scored_without_a_look_at_their_outcomes(
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).isEmpty()
+
+
+def priced(decision_id, case_type_id, price, year):
+    sold = {"status_id": 1, "case_numbers": [{"case_number": "1-1"}], "case_type_id": case_type_id}
+    decided_at = datetime(year, 1, 1, tzinfo=UTC)
+    return {"id": decision_id, "contract_price": Decimal(price), "decided_at": decided_at, **sold}
+
+
+@pytest.mark.parametrize("kinds", [1500, 5000])
+def test_each_of_very_many_case_types_gets_its_own_price(spark, tmp_path, kinds):
+    decisions = [
+        priced(year * kinds + kind, kind, 1000 + 37 * (kind % 200), year)
+        for kind in range(kinds)
+        for year in (2020, 2021, 2022, 2023, 2025)
+    ]
+    scored = pricing.estimate_contract_price(spark, write_tables(tmp_path, decisions=decisions))
+    price, predicted = columns(scored, "contract_price", "predicted_price")
+    assert len(price) == kinds and predicted == pytest.approx(price, rel=0.08)
+
+
+def test_without_history_the_price_is_the_fallback(spark, tmp_path):
+    data_dir = write_tables(tmp_path, decisions=[priced(1, 1, 123, 2025)])
+    scored = pricing.estimate_contract_price(spark, data_dir)
+    assert by_key(scored, "decision_id", "predicted_price") == {1: pricing.FALLBACK_PRICE}
