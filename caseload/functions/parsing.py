@@ -6,9 +6,9 @@ cast would be too lenient: it takes ``'2024'`` for a date and ``'y'`` for a bool
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from caseload.functions import ColumnOrName
+from caseload.functions import ColumnOrName, as_column
 from caseload.functions.dates import utc_time
 from caseload.functions.money import MONEY
 
@@ -18,6 +18,14 @@ JSON_DECIMAL = PLAIN_DECIMAL + r"([eE][+-]?\d{1,3})?"
 ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 ISO_INSTANT = ISO_DAY + r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})"
 
+# What a JSON number with a fraction or exponent can follow, since the last such number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+_JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+# Where a double would be written with an exponent, or would lose digits.
+_ALTERED_BY_DOUBLE = r"\.(?:(?<=\d{8}\.)|\d{9})"
+# Noncharacters, which no real text begins with.
+NUMBER_MARK = "\ufdd0\ufdd1"
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -76,3 +84,28 @@ def parse_json_object(text: ColumnOrName, schema: StructType) -> Column:
 def json_field(text: ColumnOrName, name: str) -> Column:
     """A top-level field of a JSON object, as text."""
     return parse_json_object(text, StructType().add(name, StringType()))[name]
+
+
+def json_id(text: ColumnOrName, name: str) -> Column:
+    """A top-level field of a JSON object that is a whole number or a string of ASCII digits."""
+    number = parse_json_object(text, StructType().add(name, LongType()))[name]
+    return F.coalesce(_cast_if_shaped(json_field(text, name), r"\d+", "bigint"), number)
+
+
+def quote_json_numbers(text: ColumnOrName, mark: str = "") -> Column:
+    """JSON text whose numbers, other than whole ones, are strings that begin with ``mark``.
+
+    Spark's reader passes such a number through a double, but hands over a string as it is written.
+    """
+    return F.regexp_replace(text, _UP_TO_NUMBER + _JSON_NUMBER, f'$1"{mark}$2"')
+
+
+def unquote_json_numbers(text: ColumnOrName) -> Column:
+    """JSON text with the numbers back that were quoted with ``NUMBER_MARK``."""
+    return F.regexp_replace(text, f'"{NUMBER_MARK}([-+.eE0-9]+)"', "$1")
+
+
+def with_exact_numbers(text: ColumnOrName) -> Column:
+    """JSON text whose numbers are quoted if any is too long for a double. Most texts have none."""
+    text = as_column(text)
+    return F.when(text.rlike(_ALTERED_BY_DOUBLE), quote_json_numbers(text)).otherwise(text)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.dates import EPOCH, age_years, utc_literal
-from caseload.functions.parsing import json_field, parse_date, parse_long
+from caseload.functions.parsing import json_id, parse_date
 from caseload.functions.text import join_strict, record_url, trim_dashes
 from caseload.operators.joins import attach_codes, lookup
 from caseload.operators.picks import first_per_key, nulls_last
@@ -30,7 +30,7 @@ def case_facts(legacy_cases: DataFrame) -> DataFrame:
         F.col("case_number_identifier").alias("identifier"),
         trim_dashes("case_number_identifier").alias("case_number"),
         F.col("created_at").alias("case_created_at"),
-        parse_long(json_field("client", "id")).alias("client_ref"),
+        json_id("client", "id").alias("client_ref"),
         "case_status",
         F.array_min(F.transform("timeline", newest_first))["entry"].alias("newest_entry"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from caseload.functions import parsing
+from caseload.functions import ColumnOrName, parsing
 from caseload.functions.dates import utc_time
 from caseload.functions.money import MONEY
 from caseload.functions.rules import classify
@@ -155,10 +155,10 @@ def export_position() -> Column:
     return F.struct("page_id", "record_no")
 
 
-def parse_page(record_type: DataType) -> Column:
-    """The ``body`` column as a struct. Its ``records`` are null if the page is unreadable."""
+def parse_page(record_type: DataType, body: ColumnOrName = "body") -> Column:
+    """A page's body as a struct. Its ``records`` are null if the page is unreadable."""
     envelope = StructType().add("totalSize", StringType()).add("records", ArrayType(record_type))
-    return parsing.parse_json_object("body", envelope)
+    return parsing.parse_json_object(body, envelope)
 
 
 def read_page_files(spark: SparkSession, path: str, crm_object: str) -> DataFrame:
@@ -180,12 +180,16 @@ def nested_records(pages: DataFrame, layout: RecordLayout, keep_json: bool = Fal
     """One row per record of an object: ``page_id``, ``record_no`` (from 1) and ``record``.
 
     An unreadable page gives one row with ``record_no`` 0. ``keep_json`` adds ``raw_json``, the text
-    of the record or of the unreadable page, at the price of parsing twice.
+    of the record or of the unreadable page, at the price of parsing twice. A record's text has its
+    keys and numbers as they were written, but no white space between them.
     """
     schema = layout.json_schema()
-    pages = pages.where(F.col("crm_object") == layout.crm_object).withColumn(
-        "records", parse_page(StringType() if keep_json else schema)["records"]
-    )
+    if keep_json:
+        page = parse_page(StringType(), parsing.quote_json_numbers("body", parsing.NUMBER_MARK))
+    else:
+        page = parse_page(schema, parsing.with_exact_numbers("body"))
+    pages = pages.where(F.col("crm_object") == layout.crm_object)
+    pages = pages.withColumn("records", page["records"])
     # Settled before the pages are expanded, so that no record drags its whole page along.
     unreadable = F.col("records").isNull()
     pages = pages.withColumns({"unreadable": unreadable, "body": F.when(unreadable, F.col("body"))})
@@ -196,11 +200,13 @@ def nested_records(pages: DataFrame, layout: RecordLayout, keep_json: bool = Fal
     )
     if not keep_json:
         return records.select("page_id", "record_no", "record")
+    records = records.withColumn("json", parsing.unquote_json_numbers("record"))
+    record = F.from_json(parsing.with_exact_numbers("json"), schema, parsing.STRICT_JSON)
     return records.select(
         "page_id",
         "record_no",
-        F.from_json("record", schema, parsing.STRICT_JSON).alias("record"),
-        F.coalesce("body", "record").alias("raw_json"),
+        record.alias("record"),
+        F.coalesce("body", "json").alias("raw_json"),
     )
 
 

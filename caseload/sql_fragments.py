@@ -46,7 +46,9 @@ def json_text(document: str, name: str) -> str:
 
 
 def client_id(document: str) -> str:
-    return whole_number(json_text(document, "id"))
+    written = f"json_extract(CASE WHEN json_valid({document}) THEN {document} END, '$.id')::VARCHAR"
+    return rf"""CASE WHEN regexp_full_match({written}, '-?\d+|"\d+"')
+                     THEN TRY_CAST(trim({written}, '"') AS BIGINT) END"""
 
 
 def phone(text: str) -> str:

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from caseload.operators import skew
+from caseload.quality.links import broken_link_audit
 from caseload.reports import business_review, case_deposits, consultations, contract_parts
 from caseload.reports.contract_list import matter_rows, report_contract_list
 from caseload.session import session_conf
@@ -214,3 +215,13 @@ def test_no_table_and_key_is_counted_twice(spark, odd_dir, as_if_large, monkeypa
     monkeypatch.setattr(skew, "materialize", record)
     report(spark, odd_dir)
     assert counted and len(counted) == len(set(counted))
+
+
+def test_a_client_id_is_a_whole_number_or_a_string_of_digits(spark, tmp_path):
+    ids = ["7", '"007"', "-7", '"+7"', '"-7"', '" 7"', '"٧"', "7.5", "8"]
+    cases = [{"id": n, "client": f'{{"id": {text}}}'} for n, text in enumerate(ids)]
+    data_dir = write_tables(tmp_path, legacy_cases=cases, people=[{"id": 7}, {"id": -7}])
+    people = by_key(contract_parts.case_client_profiles(spark, data_dir), "case_id", "person_id")
+    assert people == dict(enumerate([7, 7, -7, None, None, None, None, None, None]))
+    audit = by_key(broken_link_audit(spark, data_dir), "link", "null_rows", "orphan_rows")
+    assert audit["legacy_cases.client"] == (5, 1)

@@ -246,3 +246,18 @@ def test_a_second_night_with_the_same_input_changes_nothing(spark, odd_dir, undi
 
     assert bag(nightly_refresh(spark, odd_dir, warehouse.target_dir, run_id="run-2")) == bag(audit)
     assert bag(warehouse.table("run_log").read().select("run_id")) == {("run-1",): 5, ("run-2",): 5}
+
+
+def test_numbers_keep_every_digit_in_tables_and_in_the_quarantine(spark, tmp_path):
+    good = '{"id":"m","open_date":"2024-12-01","client":{},"contract_total":1234567890123456.78}'
+    bad = r'{"status":"a \" 1.50, \\","contract_total":12345678.90,"other":[-0.10,1e3,7]}'
+    # The second page is deliberately not JSON, and quoting its number must not make it so.
+    bodies = [f'{{"records": [{good}, {bad}]}}', '{"records": [{"id": "x", "a": 012345678.5}]}']
+    pages = [page(n, "matter", body=body) for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, crm_pages=pages)
+    totals = by_key(sync_matters(spark, data_dir), "id", "contract_total")
+    assert totals == {"m": Decimal("1234567890123456.78")}
+    quarantine_crm_records(spark, data_dir, data_dir)
+    quarantine = Warehouse(spark, data_dir).table("crm_quarantine").read()
+    expected = {"missing_id": bad, "unreadable_page": bodies[1]}
+    assert by_key(quarantine, "reason", "raw_json") == expected
