@@ -10,6 +10,7 @@ from caseload.functions.text import PLACEHOLDER_PHONE, blank_to_null, name_key,
 from caseload.identity.records import (
     INTAKE,
     MATTER,
+    MAX_CONTACT_HOLDERS,
     PERSON,
     SUBMISSION,
     client_records,
@@ -18,6 +19,7 @@ from caseload.identity.records import (
 )
 from caseload.operators.joins import lookup
 from caseload.operators.picks import first_per_key
+from caseload.operators.skew import HotKeys
 from caseload.sources.scratch import materialize
 from caseload.sources.snapshots import next_version
 from caseload.sources.warehouse import Warehouse
@@ -29,6 +31,8 @@ REDIRECTS_TABLE = "client_master_redirects"
 # What staff enter when they do not know a birth date.
 PLACEHOLDER_BIRTH_DATE = date(1970, 1, 1)
 
+CONTACTS = ("phone", "email")
+
 # Record kinds from the least to the most trusted. Staff check a client's details at signing.
 KINDS_BY_TRUST = (SUBMISSION, INTAKE, PERSON, MATTER)
 
@@ -49,6 +53,7 @@ def client_master_records(
             "birth_date": F.nullif("birth_date", F.lit(PLACEHOLDER_BIRTH_DATE)),
         }
     )
+    records = materialize(with_contact_counts(records))
     clusters = cluster_records(records, same_person_tokens()).select("node", "cluster_id")
 
     members_table = warehouse.table(MEMBERS_TABLE)
@@ -73,19 +78,39 @@ def client_master_records(
     return masters
 
 
+def with_contact_counts(records: DataFrame) -> DataFrame:
+    """Add, for ``phone`` and ``email``, how many records hold it and under how many names."""
+    counted = records
+    for contact in CONTACTS:
+        counts = records.groupBy(contact).agg(
+            F.count("*").alias(f"{contact}_holders"),
+            F.count_distinct(_comparable_name()).alias(f"{contact}_names"),
+        )
+        counted = lookup(counted, counts, contact, row_id="node", hot=HotKeys(records, contact))
+    return counted
+
+
+def _unless_common(contact: str, counting: str) -> Column:
+    return F.when(F.col(f"{contact}_{counting}") <= MAX_CONTACT_HOLDERS, F.col(contact))
+
+
+def _comparable_name() -> Column:
+    return without_accents(name_key("full_name"))
+
+
 def same_person_tokens() -> list[Column]:
     """Ids between the systems, or the same name with the same contact or birth date.
 
-    A contact alone is not enough, because relatives share phones and e-mail addresses.
+    A contact alone is not enough, because relatives share phones and e-mail addresses. One that is
+    given under very many names is a placeholder or a shared line, and links nobody.
     """
-    name = without_accents(name_key("full_name"))
+    name = _comparable_name()
     return [
         token("person", "person_ref", owner=PERSON),
         token("matter", "matter_ref", owner=MATTER),
         token("intake", "intake_ref", owner=INTAKE),
         token("account", blank_to_null("account_number")),
-        token("phone", "phone", name),
-        token("email", "email", name),
+        *(token(contact, _unless_common(contact, "names"), name) for contact in CONTACTS),
         token("born", "birth_date", name),
     ]
 
@@ -104,14 +129,16 @@ def heir_clusters(old_members: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def best_details(records: DataFrame) -> DataFrame:
-    """Per ``master_id``, each detail from the most trusted, then newest, record that has it."""
+    """Per ``master_id``, each detail from the most trusted, then newest, record that has it.
+
+    A contact that very many records hold is not taken for the client's own.
+    """
     trust = map_values("kind", {kind: rank for rank, kind in enumerate(KINDS_BY_TRUST)})
     preference = F.struct(trust, "recorded_at", "node")
     details = {
         "full_name": blank_to_null(F.trim("full_name")),
         "birth_date": F.col("birth_date"),
-        "phone": F.col("phone"),
-        "email": F.col("email"),
+        **{contact: _unless_common(contact, "holders") for contact in CONTACTS},
         "address": blank_to_null(F.trim("address")),
         "account_number": blank_to_null("account_number"),
     }

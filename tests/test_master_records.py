@@ -84,3 +84,16 @@ def test_every_odd_record_has_one_master_and_keeps_it(spark, odd_dir, tmp_path,
     assert len(members) == sum(warehouse[name].count() for name in sources)
     assert set(members.values()) == by_key(masters, "master_id", "full_name").keys()
     assert bag(client_master_records(spark, odd_dir, tmp_path)) == bag(masters)
+
+
+def test_an_own_older_contact_beats_a_newer_placeholder_or_shared_line(spark, tmp_path):
+    shared = {"phone_number": "555-010-9999", "email": "none@none.example"}
+    own = {"phone_number": "555-010-0001", "email": "ana@x.example"}
+    forms = [form(n, f"Stranger {chr(97 + n)}", **shared) for n in range(20)] + [
+        form(20, person_id=7, form_filled_date=datetime(2022, 1, 1), **own),
+        form(21, person_id=7, form_filled_date=datetime(2024, 1, 1), **shared),
+        form(22, **shared),
+    ]
+    data_dir = write_tables(tmp_path, submissions=forms, people=[{"id": 7}])
+    masters = client_master_records(spark, data_dir).select("submission_count", "phone", "email")
+    assert bag(masters) == {(2, "5550100001", "ana@x.example"): 1, (1, None, None): 21}
