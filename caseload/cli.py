@@ -20,13 +20,23 @@ from caseload.views import register_views
 
 # The table of a settings file that fills each kind of settings.
 _SETTINGS_TABLES = {ReportSettings: "reports", SyncSettings: "sync"}
-_VALUE_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_AS_OF = "settings_as_of"
+
+
+def read_day(text: str) -> date:
+    """An ISO date, or ``today``."""
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
+_VALUE_READERS = {date: read_day, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and store or show its result."""
     options = vars(build_parser().parse_args(argv))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
+    if as_of := options.pop(_AS_OF, None):
+        options["settings"] = replace(options["settings"], as_of=as_of)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("caseload").setLevel(logging.INFO)
 
@@ -72,11 +82,14 @@ def read_settings(
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+    parameters = inspect.signature(job).parameters
+    for parameter in list(parameters.values())[1:]:
         option, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if type(default) in _SETTINGS_TABLES:
             reader = partial(read_settings, default)
             command.add_argument(option, type=reader, default=default, metavar="TOML_FILE")
+            if type(default) is ReportSettings and "as_of" not in parameters:
+                command.add_argument("--as-of", dest=_AS_OF, type=read_day, metavar="DATE|today")
             continue
         # The first argument of a type such as "str | None" or "Sequence[str]" is the value's own.
         value_type = (*get_args(parameter.annotation), parameter.annotation)[0]

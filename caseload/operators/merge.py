@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.operators.skew import fits_broadcast
+from caseload.operators.skew import broadcast_limit, fits_broadcast, input_bytes
 
 MERGE_ACTION = "merge_action"
 INSERTED = "inserted"
@@ -36,14 +36,20 @@ def collapse_versions(
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, key: str, insert_only: Sequence[str] = ()
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    insert_only: Sequence[str] = (),
+    key_bytes: int | None = None,
 ) -> DataFrame:
     """The target after merging in a source with one row per key, plus a ``merge_action`` column.
 
     On a match, the target's columns that the source has are overwritten, nulls included, except
     for the ``insert_only`` ones. A new key gets null in the columns that the source lacks.
+    ``key_bytes`` bounds the size of the source's keys, if the caller has measured it.
     """
-    if fits_broadcast(target) or not fits_broadcast(source):
+    key_bytes = input_bytes(source) if key_bytes is None else key_bytes
+    if fits_broadcast(target) or key_bytes > broadcast_limit(target.sparkSession):
         return _merge(target, source, key, insert_only, "full")
     # A full join shuffles both sides, so a small source meets only the stored rows that it names.
     named = F.broadcast(source.select(key))

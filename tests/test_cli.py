@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from caseload.cli import main
 from caseload.jobs import all_jobs
+from caseload.sources.warehouse import read_table
 from tests.support import by_key, page, write_tables
 
 
@@ -42,3 +43,22 @@ def test_settings_come_from_a_file_and_output_is_never_overwritten(spark, tmp_pa
     with pytest.raises(AnalysisException):
         main(command)
     assert by_key(spark.read.parquet(output), "matter_id", "age") == {"m": 30}
+
+
+def test_ages_can_be_reckoned_to_today(spark, tmp_path):
+    born = date(date.today().year - 40, 1, 1)
+    data_dir = write_tables(tmp_path, matters=[{"id": "m", "client_dob": born}])
+    output = str(tmp_path / "result")
+    main(["contracts_from_matters", "--data-dir", data_dir, "--output", output, "--as-of", "today"])
+    assert by_key(spark.read.parquet(output), "matter_id", "age") == {"m": 40}
+
+
+def test_a_sync_reads_a_folder_of_pages(spark, tmp_path):
+    data_dir, pages_dir = write_tables(tmp_path / "data"), tmp_path / "pages"
+    pages_dir.mkdir()
+    for number, status in [(9, "older"), (10, "newer")]:
+        record = {"id": "m", "open_date": "2024-12-01", "client": {}, "status": status}
+        (pages_dir / f"matter-{number}.json").write_text(page(number, "matter", record)["body"])
+    folders = ["--data-dir", data_dir, "--target-dir", data_dir, "--pages-dir", str(pages_dir)]
+    main(["sync_matters", *folders])
+    assert by_key(read_table(spark, data_dir, "matters"), "id", "status") == {"m": "newer"}
