@@ -3,7 +3,7 @@
 from caseload import sql_fragments as sql
 from caseload.reports.case_deposits import CASE_DEPOSITS_LAYOUT
 from caseload.reports.contract_list import CONTRACT_LIST_LAYOUT
-from caseload.reports.contract_list_sql import REPORT_CONTRACT_LIST
+from caseload.reports.contract_list_sql import ROWS_BY_GENERATION
 
 PAID_ON_CASE = f"(SELECT {sql.total('amount')} FROM {sql.COMPLETED} b WHERE b.case_id = c.id)"
 
@@ -70,10 +70,10 @@ LEFT JOIN (FROM lookups WHERE kind = 'office_zip') z ON z.zip_code IN (zip_maili
 
 REPORT_CASE_DEPOSITS = f"""
 WITH chosen AS MATERIALIZED (
-    FROM ({REPORT_CONTRACT_LIST})
+    FROM ({ROWS_BY_GENERATION})
     QUALIFY row_number() OVER (
         PARTITION BY case_number
-        ORDER BY cl_case_id, cl_opening_case_date, signing_date, disposition_id,
+        ORDER BY cl_case_id, cl_opening_case_date, signing_date, disposition_id, generation,
                  {", ".join(CONTRACT_LIST_LAYOUT)}) = 1
 ),
 detailed AS (
@@ -109,7 +109,7 @@ detailed AS (
     LEFT JOIN ({CASE_PARALEGAL}) g ON g.case_id = cl_case_id
     LEFT JOIN people p ON p.id = client_id_cl
     LEFT JOIN matters m ON m.id = r.crm_account_id
-    LEFT JOIN decisions d ON d.id = disposition_id
+    LEFT JOIN decisions d ON d.id = disposition_id AND generation <> 'client_list'
     LEFT JOIN (SELECT DISTINCT ON (submission_id) * FROM {sql.QUALIFIED}
                WHERE submission_id IN (SELECT id FROM submissions) ORDER BY id) q
            ON q.submission_id = r.submission_id

@@ -77,3 +77,8 @@ def matter_rows(variant: str = "") -> str:
 
 
 REPORT_CONTRACT_LIST = f"{LEGACY_ROWS} UNION {matter_rows()}"
+
+ROWS_BY_GENERATION = f"""
+SELECT *, 'decision' AS generation FROM ({_report_rows(_DECISIONS)})
+UNION SELECT *, 'client_list' FROM ({_report_rows(_CLIENT_LIST)})
+UNION SELECT *, 'matter' FROM ({matter_rows()})"""

@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from caseload.operators import skew
 from caseload.session import build_session, session_conf
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
+from tests.worked import Example
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +65,9 @@ def unmerged_tasks(spark, monkeypatch):
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_conf(spark, conf):
         yield
+
+
+@pytest.fixture
+def given(spark, tmp_path):
+    """Makes a worked example from tables."""
+    return partial(Example, spark, tmp_path)

@@ -33,7 +33,7 @@ _ARROW_TYPES = {
 }
 
 
-def _arrow_type(spark_type):
+def arrow_type(spark_type):
     if spark_type in _ARROW_TYPES:
         return _ARROW_TYPES[spark_type]
     fields = spark_type.removeprefix("array<struct<").removesuffix(">>").replace("`", "")
@@ -45,7 +45,7 @@ def deliver(data_dir, name, rows):
     """Add a file of rows, given as dicts in which absent columns are null, to an input table."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    schema = pa.schema([(column, _arrow_type(kind)) for column, kind in TABLES[name].items()])
+    schema = pa.schema([(column, arrow_type(kind)) for column, kind in TABLES[name].items()])
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid4().hex}.parquet")
 
 
