@@ -62,8 +62,7 @@ def solve_relaxation(
     lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """A basis of patterns, as counts per length, and their fractional use, by revised simplex."""
-    basis = _starting_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse = _starting_basis(lengths, demand, capacity)
     usage, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
     lower_bound = lengths @ demand / capacity
     for _ in range(max_pricings):
@@ -73,7 +72,7 @@ def solve_relaxation(
         if usage.sum() <= lower_bound * (1 + gap):
             break
         for _ in range(_PIVOTS_PER_PRICING):
-            gains = offers @ prices - 1
+            gains = np.einsum("ij,j", offers, prices) - 1
             entering = gains.argmax()
             if gains[entering] <= _EPSILON:
                 break
@@ -110,18 +109,28 @@ def _price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> n
     return patterns
 
 
-def _starting_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Greedy patterns that each use up one length, which makes them independent."""
+def _starting_basis(
+    lengths: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns and their inverse. Each uses up one length, so they form a triangle.
+
+    Substitution inverts that. ``np.linalg.inv`` would too, but its threads can deadlock in a
+    process that has forked, as every one has that started Spark.
+    """
     remaining, available = demand.astype(float), np.full(len(lengths), capacity)
-    patterns = []
-    while available.any():
-        pattern = _longest_first(lengths, available, capacity)
+    basis, inverse = np.zeros((len(lengths),) * 2, np.int64), np.zeros((len(lengths),) * 2)
+    for index, pattern in enumerate(basis):
+        pattern[:] = _longest_first(lengths, available, capacity)
         rows = np.flatnonzero(pattern)
         lasts = remaining[rows] / pattern[rows]
+        used_up = rows[lasts.argmin()]
         remaining[rows] -= lasts.min() * pattern[rows]
-        available[rows[lasts.argmin()]] = 0
-        patterns.append(pattern)
-    return np.array(patterns)
+        available[used_up] = 0
+
+        earlier = np.flatnonzero(basis[:index, used_up])
+        inverse[index] = -basis[earlier, used_up] @ inverse[earlier] / pattern[used_up]
+        inverse[index, used_up] += 1 / pattern[used_up]
+    return basis, inverse
 
 
 def _longest_first(lengths: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:

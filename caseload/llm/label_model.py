@@ -81,7 +81,7 @@ def fit_logistic(
         chances = sigmoid(design @ weights)
         gradient = design.T @ (counts * (chances - targets)) + penalties * weights
         curvature = (design.T * (counts * chances * (1 - chances))) @ design
-        step = np.linalg.solve(curvature + np.diag(penalties + 1e-9), gradient)
+        step = np.linalg.lstsq(curvature + np.diag(penalties), gradient)[0]
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
