@@ -39,8 +39,9 @@ def near_duplicate_vectors(
     the row's own. The rotations are fitted on at most ``sample_rows`` vectors; all are indexed.
 
     A null label, or a vector that is null, empty, zero or has a null or non-finite component, links
-    with nothing. Nor do vectors of different lengths. Repeated rows link with each other, and a null
-    id names a component only if it has no other. Other columns are ignored, and no rows give none.
+    with nothing. Nor do vectors of different lengths. Repeated rows link with each other, and a
+    null id names a component only if it has no other. Other columns are ignored, and no rows give
+    none.
     """
     vector = F.col("embedding").cast("array<double>")
     is_usable = (
@@ -48,12 +49,12 @@ def near_duplicate_vectors(
         & F.forall(vector, lambda x: F.abs(x) < float("inf"))
         & F.exists(vector, lambda x: x != 0)
     )
-    hashes = F.struct(F.xxhash64("label", vector).alias("a"), F.xxhash64(vector, "label").alias("b"))
+    hashes = F.xxhash64("label", vector).alias("a"), F.xxhash64(vector, "label").alias("b")
     rows = embeddings.select(
         "vec_id",
         vector.alias("vector"),
         F.xxhash64("label", F.size(vector)).alias("space"),
-        F.when(is_usable, hashes).alias("fingerprint"),
+        F.when(is_usable, F.struct(*hashes)).alias("fingerprint"),
     )
     nodes = collapse_copies(rows, F.col("vec_id"), "space", "vector")
     quantiser = _fit(nodes, cosine, recall, sample_rows)
@@ -87,9 +88,9 @@ def _fit(nodes: DataFrame, cosine: float, recall: float, sample_rows: int) -> Qu
     total = nodes.count()
     # Thinning the rows first keeps the tasks' shares of the sample small.
     thinned = nodes.where(F.col("fingerprint.a") % max(1, ceil(total / sample_rows / 2)) == 0)
-    sample = thinned.orderBy("fingerprint.b").limit(sample_rows).select("vector").toArrow()["vector"]
+    sample = thinned.orderBy("fingerprint.b").limit(sample_rows).select("vector").toArrow()
     if len(sample):
-        sample = sample.combine_chunks()
+        sample = sample["vector"].combine_chunks()
         sample = _unit_vectors(sample, int(np.median(sample.value_lengths())))
     else:
         sample = np.zeros((1, 1))

@@ -45,7 +45,7 @@ def merge_components(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def group_firsts(nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """The nodes that have ``copies`` or links, with ``first`` lowered to their component's least."""
+    """The nodes that have ``copies`` or links, each with its component's least ``first``."""
     nodes = nodes.join(found, "node", "left").where("copies > 1 OR component IS NOT NULL")
     nodes = staged(nodes.withColumn("component", F.coalesce("component", "node")))
     firsts = staged(nodes.groupBy("component").agg(F.min("first").alias("first")))

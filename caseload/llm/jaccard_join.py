@@ -72,11 +72,11 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     """Per row: ``doc_id``, ``text_hash``, ``class_id``, ``n_links`` and ``kept``.
 
     ``n_links`` counts the other rows whose shingle sets have a Jaccard index of at least the
-    threshold with this one's. ``class_id`` is the smallest id that links lead to, and ``kept`` marks
-    that document. Words ignore case and punctuation. A text shorter than a shingle, or of symbols
-    only, links with its copies alone; a null or blank one with nothing. Null ids count as largest,
-    texts with one id are ordered by their hash, and identical rows link with each other and get the
-    same result. Other columns are ignored, and no rows give none.
+    threshold with this one's. ``class_id`` is the smallest id that links lead to, and ``kept``
+    marks that document. Words ignore case and punctuation. A text shorter than a shingle, or of
+    symbols only, links with its copies alone; a null or blank one with nothing. Null ids count as
+    largest, texts with one id are ordered by their hash, and identical rows link with each other
+    and get the same result. Other columns are ignored, and no rows give none.
     """
 
     def sign(batches: Batches) -> Batches:

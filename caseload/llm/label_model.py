@@ -31,8 +31,8 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "LabelModel":
         """Expectation maximisation over patterns of votes, with their counts and labels.
 
-        Labels may all be ``UNKNOWN``. Those that are known weigh as much as all other rows together,
-        which ties the hidden class to their meaning.
+        Labels may all be ``UNKNOWN``. Those that are known weigh as much as all other rows
+        together, which ties the hidden class to their meaning.
         """
         is_known = labels != UNKNOWN
         boost = max(1, counts[~is_known].sum() / max(1, counts[is_known].sum()))
@@ -50,7 +50,8 @@ class LabelModel:
         """The chance of the positive class for each row of votes."""
         rates = self.rates[:, np.arange(votes.shape[1]), _parent_votes(votes, self.parents)]
         negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(positive - negative + np.log(self.positive_share / (1 - self.positive_share)))
+        prior_odds = self.positive_share / (1 - self.positive_share)
+        return sigmoid(positive - negative + np.log(prior_odds))
 
     @classmethod
     def _most_likely(cls, votes: np.ndarray, by_class: np.ndarray) -> "LabelModel":

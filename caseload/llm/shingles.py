@@ -34,7 +34,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def signatures(shingles: list[np.ndarray]) -> np.ndarray:
-    """``SAMPLES`` sampled shingles per set. Two sets share one as often as their Jaccard index says.
+    """``SAMPLES`` sampled shingles per set. The chance to share one is the Jaccard index.
 
     One hash deals the shingles into bins and picks the least of each. An empty bin borrows from
     others in a random order of its own (Shrivastava, 2017).

@@ -53,12 +53,12 @@ def score_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for any of the documents, or for none. They
     anchor the label model, and further cues are learned from at most ``examples_per_class`` of
-    each. The classifier is fitted on at most ``classifier_rows`` rows with posterior labels. A score
-    depends on nothing of a row but its text.
+    each. The classifier is fitted on at most ``classifier_rows`` rows with posterior labels. A
+    score depends on nothing of a row but its text.
 
     A null text is scored as empty, that is as one without hits. Labels with a null are ignored, and
-    of conflicting ones toxic wins. Null and repeated ids and repeated rows each get their row, other
-    columns are ignored, and no rows give none.
+    of conflicting ones toxic wins. Null and repeated ids and repeated rows each get their row,
+    other columns are ignored, and no rows give none.
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     labels = staged(labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic")))

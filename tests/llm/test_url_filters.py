@@ -64,8 +64,8 @@ def test_equals_trying_every_rule(spark, monkeypatch, rules, broadcast_bytes):
     rows += rows[:40]
 
     judged = judge_urls(frame(spark, rows, PAGES), rules)
-    expected = [(page_id, *judged_by_every_rule(url)) for page_id, url in rows]
-    assert as_bag(judged, "page_id", "host", "path", "rule", "verdict") == sorted(expected, key=repr)
+    expected = sorted(((page_id, *judged_by_every_rule(url)) for page_id, url in rows), key=repr)
+    assert as_bag(judged, "page_id", "host", "path", "rule", "verdict") == expected
     assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plan_text(judged))
 
 
