@@ -106,7 +106,7 @@ def stream_month_end_deposits(
 
 
 def _moved_matters(totals: DataFrame, matters: DataFrame) -> DataFrame:
-    """Each ``id`` whose ``open_date`` is not that of its stored total. It is null if it has gone."""
+    """Each ``id`` whose ``open_date`` is not that of its stored total: null if it has gone."""
     totalled = totals.selectExpr("matter_id AS id", "open_date AS totalled_for")
     both = matters.select("id", "open_date").join(totalled, "id", "full")
     return both.where("open_date IS DISTINCT FROM totalled_for").select("id", "open_date")

@@ -189,12 +189,13 @@ def most_rows_of_any_step(plan):
 
 def test_the_deposit_report_pairs_nothing_up_and_reads_billing_once(spark, tmp_path):
     sold = {"submission_id": 1, "status_id": 1, "case_numbers": [{"case_number": "1-1"}]}
+    listed = [{"unique_case_identifier": "1-1", "case_name": f"{n}"} for n in range(999)]
     data_dir = write_tables(
         tmp_path,
         submissions=[{"id": 1}],
         decisions=[{"id": n, **sold} for n in range(2000)],
         lead_reviews=[screening(n, 1) for n in range(2000)],
-        legacy_contracts=[{"unique_case_identifier": "1-1", "case_name": f"{n}"} for n in range(999)],
+        legacy_contracts=listed,
         legacy_cases=[{"id": n, "case_number_identifier": "1-1"} for n in range(2000)],
     )
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -184,7 +184,8 @@ def test_top_lost_reasons(given):
 
 
 def test_matter_drift_report(given):
-    record = {"id": "m", "client": {}, "status": "open", "contract_total": 1e3, "matter_fee_paid": 5}
+    amounts = {"contract_total": 1e3, "matter_fee_paid": 5}
+    record = {"id": "m", "client": {}, "status": "open", **amounts}
     given(
         crm_pages=[
             page(1, "matter", {**record, "department": "Superseded"}, {**record, "id": "unstored"}),
@@ -210,11 +211,12 @@ def test_stale_synced_intakes(given):
         "client_status": "CONSULTED",
         "created_date": "2024-07-27T06:06:41.000-0600",
     }
+    approved = {"client_status": "New", "consulta_qa_status": "approved"}
     changes = {
         "fine": {},
         "alone": {"specialist_id": None, "client_name": "Test"},
         "new": {"client_status": None, "client_name": "Test"},
-        "trainee": {"client_status": "New", "consulta_qa_status": "approved", "client_name": "TRAIN"},
+        "trainee": {**approved, "client_name": "TRAIN"},
         "old": {"created_date": "2024-07-27T06:06:40.000-0600", "converted_date": "soon"},
     }
     records = [{"id": name, **fine, **change} for name, change in changes.items()]
@@ -233,10 +235,10 @@ def test_stale_synced_intakes(given):
 
 
 def test_intake_status_history(given):
-    seen = [(3, "Superseded"), (5, "New"), (1, "New"), (2, "New"), (3, None), (4, None), (32, "Bad")]
+    seen = [(3, "Gone"), (5, "New"), (1, "New"), (2, "New"), (3, None), (4, None), (32, "Bad")]
     records = [
-        {"id": "i", "client_status": status, "last_modified_date": f"2024-01-{day:02}T00:00:00-0600"}
-        for day, status in seen
+        {"id": "i", "client_status": text, "last_modified_date": f"2024-01-{day:02}T00:00:00-0600"}
+        for day, text in seen
     ]
     given(crm_pages=[page(1, "intake", *records)]).expect(
         drift.intake_status_history,

@@ -351,13 +351,20 @@ def test_crm_consultation_outcomes(given):
         matters=[{"id": "m", "iolta_deposits_total": Decimal(70)}],
     ).expect(
         consultations.consultations_crm,
-        """ intake_number status_id status                     down_payment_total earliest_down_payment
-            42            1         'Converted to contract'    70                 5
-            421           3         'Does not qualify'         .                  0
-            .             2         'Informative Consultation' .                  0
-            .             4         'Missed Consultation'      .                  0
-            .             7         'Not converted'            .                  0
-            .             .         'not converted'            .                  0""",
+        """ intake_id intake_number status_id status
+            a         42            1         'Converted to contract'
+            b         421           3         'Does not qualify'
+            c         .             2         'Informative Consultation'
+            d         .             4         'Missed Consultation'
+            e         .             7         'Not converted'
+            f         .             .         'not converted'""",
+        """ intake_id down_payment_total earliest_down_payment
+            a         70                 5
+            b         .                  0
+            c         .                  0
+            d         .                  0
+            e         .                  0
+            f         .                  0""",
     )
 
 

@@ -43,7 +43,7 @@ class Example:
         return job(self._spark, self._data_dir).toArrow()
 
     def expect(self, job, *answers):
-        """The job returns exactly these rows. A wide answer may be given a few columns at a time."""
+        """The job returns exactly these rows. A wide answer may come a few columns at a time."""
         result = self.run(job)
         for answer in answers:
             expected = _rows(answer, lambda name: result.schema.field(name).type)
