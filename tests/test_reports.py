@@ -66,6 +66,7 @@ def test_one_bundle_from_contract_to_deposit_report(spark, tmp_path):
     )
     report = case_deposits.report_case_deposits(spark, data_dir)
 
+    report_contract_list(spark, data_dir)
     contract_list = spark.table("contract_list")
     assert (len(contract_list.columns), len(report.columns)) == (38, 46)
     assert bag(contract_list.select("case_number", "cl_case_id", "sd_contract_total_price")) == {
