@@ -52,14 +52,15 @@ def wildcard_rules(patterns: DataFrame) -> DataFrame:
     A pattern fits anywhere after ``://``, in either case. ``*`` stands for any text; without one at
     its end, a pattern cannot begin or end inside a token. A null or empty pattern is no rule.
     """
-    edge = F.lit("(?:(?<![a-z0-9])|(?![a-z0-9]))")
-    body = F.replace(_escaped(F.col("pattern")), F.lit(r"\*"), F.lit(".*"))
+    # Each literal part settles for its first fit, which keeps matching linear in the URL's length.
+    edge, next_part = "(?:(?<![a-z0-9])|(?![a-z0-9]))", "(?>.*?"
+    body = F.replace(_escaped(F.col("pattern")), F.lit(r"\*"), F.lit(f"){next_part}"))
     whole_tokens = F.regexp_replace("pattern", r"[A-Za-z0-9]*\*[A-Za-z0-9*]*", " ")
     return patterns.where(F.col("pattern") != "").select(
         F.col("pattern").alias("rule"),
         "action",
         F.lit(0).alias("priority"),
-        F.concat(F.lit("(?is)"), edge, body, edge).alias("regex"),
+        F.concat(F.lit(rf"(?is)\A{next_part}{edge}"), body, F.lit(f"{edge})")).alias("regex"),
         _tokens(whole_tokens).alias("tokens"),
     )
 
