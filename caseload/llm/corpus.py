@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseload.llm.staging import join_side
+
 # Rows that agree in id and text are one document, and operators decide alike for all of them.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -35,11 +37,11 @@ def document_order(*further: str) -> Column:
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join findings by ``DOCUMENT_KEY``. The sides are named ``doc`` and ``found`` in the result.
 
-    Of the two, only ``docs`` may have a ``text`` column.
+    Findings are a few numbers each. Unless there are very many, the documents are not shuffled.
     """
     same_id = F.col("doc.doc_id").cast("long").eqNullSafe(F.col("found.doc_id"))
     same_text = F.xxhash64(whole_text()) == F.col("found.text_hash")
-    return docs.alias("doc").join(findings.alias("found"), same_id & same_text, how)
+    return docs.alias("doc").join(join_side(findings).alias("found"), same_id & same_text, how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

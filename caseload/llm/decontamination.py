@@ -99,7 +99,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds no item."""
-    return without(docs, staged(find_leaks(docs, benchmark, settings).select(*DOCUMENT_KEY)))
+    return without(docs, find_leaks(docs, benchmark, settings))
 
 
 def _windows(

@@ -27,7 +27,7 @@ from caseload.llm.batches import flat_bytes, owners_of, row_binaries, text_slice
 from caseload.llm.corpus import DOCUMENT_KEY, attach, document_order, keyed_texts, texts, without
 from caseload.llm.graph import classify, collapse_copies, components
 from caseload.llm.shingles import SAMPLE_BYTES, SAMPLES, shingle_hashes, signatures
-from caseload.llm.staging import staged
+from caseload.llm.staging import join_side, staged
 from caseload.llm.tiles import Pairs, Tiles, find_links
 from caseload.llm.words import sorted_set
 from caseload.llm.workers import Batches, map_batches
@@ -115,9 +115,8 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Exactly one row of each class of ``jaccard_classes``, with all its columns."""
     classes = staged(jaccard_classes(docs, settings).where("n_links > 0"))
-    kept = without(docs, classes.where("NOT kept"))
     if classes.where("kept").groupBy(*DOCUMENT_KEY).count().where("count > 1").isEmpty():
-        return kept
+        return without(docs, classes.where("NOT kept"))
     # Only grouping the rows themselves can tell identical ones apart.
     representatives = attach(docs, classes.where("kept"), "left_semi")
     return without(docs, classes).union(representatives.dropDuplicates(["doc_id", "text"]))
@@ -147,7 +146,7 @@ def _recurse(nodes: DataFrame, runs: range, settings: JoinSettings) -> Iterator[
             F.count("*").alias("size"), F.max("parent_size").alias("parent_size")
         )
         buckets = buckets.where("size > 1").select("bucket", "size", is_leaf.alias("is_leaf"))
-        members = staged(members.select("bucket", "node").join(staged(buckets), "bucket"))
+        members = staged(members.select("bucket", "node").join(join_side(buckets), "bucket"))
         yield members.where("is_leaf")
         members = members.where("NOT is_leaf")
         if members.isEmpty():
@@ -187,12 +186,12 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, width: i
     wanted = nodes.join(clusters, "node").selectExpr(
         "first.doc_id", "first.text_hash", "node", "copies", "component AS bucket"
     )
-    found = attach(texts(docs), staged(wanted), "inner").select("node", "copies", "bucket", "text")
+    found = attach(texts(docs), wanted, "inner").select("node", "copies", "bucket", "text")
     schema = "node long, copies long, bucket long, shingles binary"
     sets = staged(map_batches(found.dropDuplicates(["node"]), shingle, schema))
     share_of_block = F.greatest(F.length("shingles") / 8 / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_NODES))
     blocks = F.ceil(F.sum(F.least(share_of_block, F.lit(1)))).alias("blocks")
-    return sets.join(staged(sets.groupBy("bucket").agg(blocks)), "bucket")
+    return sets.join(join_side(sets.groupBy("bucket").agg(blocks)), "bucket")
 
 
 def _similar_pairs(tiles: Tiles, threshold: float) -> Pairs:

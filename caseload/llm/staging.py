@@ -1,10 +1,13 @@
 """Intermediate tables between the steps of an operator."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseload.session import session_conf
 from caseload.sources.scratch import materialize
 
+BROADCAST_ROWS = 500_000
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -16,3 +19,12 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     with session_conf(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows)
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """Stage rows of a few numbers each, to be joined with something large.
+
+    Up to ``BROADCAST_ROWS`` of them are broadcast. More are joined by a shuffle.
+    """
+    rows = staged(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

@@ -80,7 +80,7 @@ def score_toxicity(
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = REJECTION_SCORE) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` puts below the threshold."""
     rejected = score_toxicity(docs, labels).where(F.col("score") >= threshold)
-    return without(docs, staged(rejected.select(*DOCUMENT_KEY)))
+    return without(docs, rejected)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
