@@ -3,11 +3,11 @@
 Copies of one text become one node, and each node's set is embedded as a fixed number of sampled
 shingles. A run starts with all nodes in one bucket. Each bucket draws 1 / threshold of the sample
 positions on average, and splits into a child for every value found there, so a pair at the
-threshold expects to stay together in one child. Buckets that are small, or whose members are so
-alike that splitting hardly parts them, are compared by brute force on the samples. Runs are added
-until the depth that was reached leaves the target recall.
+threshold expects to stay together in one child. Small buckets are compared by brute force on the
+samples. One whose members are so alike that splitting hardly parts them is tied together as it is.
+Runs are added until the depth that was reached leaves the target recall.
 
-Nodes that those comparisons connect are then compared on their whole sets. That makes every link
+Nodes that are connected in either way are then compared on their whole sets. That makes every link
 exact and counts it once, and only the texts of such nodes are shingled again.
 """
 
@@ -92,12 +92,14 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     nodes = collapse_copies(signed, document_order(), "signature")
 
     leaves = _repeat_runs(nodes.select("node", "signature"), settings)
-    leaves = leaves.select("node", "bucket", F.ceil(F.col("size") / _BLOCK_NODES).alias("blocks"))
+    is_small = F.col("size") <= settings.small_bucket
+    small = leaves.where(is_small).select("node", "bucket", F.lit(1).alias("blocks"))
     candidates = find_links(
-        leaves.join(nodes.select("node", "copies", "signature"), "node"),
+        small.join(nodes.select("node", "copies", "signature"), "node"),
         lambda tiles: _likely_pairs(tiles, settings.threshold),
     )
-    clusters = components(candidates.selectExpr("node AS a", "root AS b"))
+    edges = candidates.select("node", "root").union(leaves.where(~is_small).select("node", "hub"))
+    clusters = components(staged(edges.distinct().toDF("a", "b")))
     links = find_links(
         _whole_sets(docs, nodes, clusters, settings.shingle_words),
         lambda tiles: _similar_pairs(tiles, settings.threshold),
@@ -123,7 +125,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 
 def _repeat_runs(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``bucket``, its ``size`` and each ``node`` of all buckets at which recursion stopped."""
+    """Each ``node`` of each ``bucket`` where recursion stopped, with that ``size`` and ``hub``."""
     leaves, runs, depth = [], 0, _EXPECTED_DEPTH
     while runs < (needed := settings.runs_needed(depth)):
         passes = list(_recurse(nodes, range(runs, needed), settings))
@@ -143,9 +145,11 @@ def _recurse(nodes: DataFrame, runs: range, settings: JoinSettings) -> Iterator[
         for _ in range(_SPLITS_PER_PASS):
             members = _split(members, settings.threshold)
         buckets = members.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.max("parent_size").alias("parent_size")
+            F.count("*").alias("size"),
+            F.min("node").alias("hub"),
+            F.max("parent_size").alias("parent_size"),
         )
-        buckets = buckets.where("size > 1").select("bucket", "size", is_leaf.alias("is_leaf"))
+        buckets = buckets.where("size > 1").withColumn("is_leaf", is_leaf).drop("parent_size")
         members = staged(members.select("bucket", "node").join(join_side(buckets), "bucket"))
         yield members.where("is_leaf")
         members = members.where("NOT is_leaf")
