@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from caseload.llm.batches import offsets_of, owners_of
 from caseload.llm.binary_codes import Quantiser
 from caseload.llm.graph import classify, collapse_copies
-from caseload.llm.staging import staged
+from caseload.llm.staging import join_side, staged
 from caseload.llm.tiles import Pairs, Tiles, find_links
 from caseload.llm.workers import Batches, map_batches
 
@@ -72,7 +72,7 @@ def near_duplicate_vectors(
     entries = entries.select("node", "table", F.xxhash64("space", "table", "key").alias("bucket"))
     buckets = entries.groupBy("bucket").count().where("count > 1")
     buckets = buckets.select("bucket", F.ceil(F.col("count") / _BLOCK_NODES).alias("blocks"))
-    members = entries.join(staged(buckets), "bucket").join(coded, "node")
+    members = entries.join(join_side(buckets), "bucket").join(coded, "node")
     links = find_links(members, lambda tiles: _close_pairs(tiles, cosine))
 
     component = F.coalesce("first", "vec_id")
