@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -31,9 +31,10 @@ def read_day(text: str) -> date:
 _VALUE_READERS = {date: read_day, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and store or show its result."""
-    options = vars(build_parser().parse_args(argv))
+    jobs = jobs or {**all_jobs(), "sql": sql, "receipts": receipts}
+    options = vars(build_parser(jobs).parse_args(argv))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     if as_of := options.pop(_AS_OF, None):
         options["settings"] = replace(options["settings"], as_of=as_of)
@@ -62,10 +63,10 @@ def receipts(spark: SparkSession, target_dir: str, *, table: str) -> DataFrame:
     return log.orderBy(log.version.desc(), "name")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseload", description="Run one of the jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**all_jobs(), "sql": sql, "receipts": receipts}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,11 +28,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in map(importlib.import_module, JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs.update({name: f for name, f in vars(module).items() if _is_job(f, found.name)})
+            jobs.update(jobs_of(importlib.import_module(found.name)))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {name: f for name, f in vars(module).items() if _is_job(f, module.__name__)}
+
+
 def _is_job(candidate: object, module_name: str) -> bool:
     return (
         inspect.isfunction(candidate)
