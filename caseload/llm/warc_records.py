@@ -37,7 +37,7 @@ class Archive:
     """An open archive on a file system that Arrow can read ranges of."""
 
     def __init__(self, uri: str):
-        file_system, path = fs.FileSystem.from_uri(uri)
+        file_system, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
         file = file_system.open_input_file(path)
         self._size = file.size()
         self._compressed = _GZIP_MAGIC.match(file.read_at(_MAGIC_BYTES, 0)) is not None
