@@ -4,8 +4,6 @@ Both are tied by case number to the cases of :func:`caseload.plans.cases.case_fa
 whatever else they need to those cases first, while there is still one row for each.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,14 +92,16 @@ def best_contact_details() -> dict[str, Column]:
     }
 
 
-def with_contacts(
-    contracts: DataFrame, tables: Tables, hot_leads: HotKeys | None = None
-) -> DataFrame:
+def with_contacts(contracts: DataFrame, tables: Tables) -> DataFrame:
     """Fill the gaps in decision contracts' client details from the web form, and name the staff."""
+    hot_leads = HotKeys(tables["decisions"], "submission_id")
+    return with_forms_and_staff(contracts, tables, hot_leads).withColumns(best_contact_details())
+
+
+def with_forms_and_staff(contracts: DataFrame, tables: Tables, hot_leads: HotKeys) -> DataFrame:
+    """Add each decision contract's web form and the names of its staff."""
     forms = lead_forms(tables["submissions"])
-    hot_leads = hot_leads or HotKeys(tables["decisions"], "submission_id")
     contracts = lookup(contracts, forms, "submission_id", row_id="decision_id", hot=hot_leads)
-    contracts = contracts.withColumns(best_contact_details())
     return with_strategist_names(
         contracts,
         tables["lookups"],
@@ -132,18 +132,18 @@ def client_list(legacy_contracts: DataFrame, settings: ReportSettings) -> DataFr
     )
 
 
-def client_list_contracts(
-    tables: Tables, cases: DataFrame, settings: ReportSettings, unique_cases: bool = False
-) -> DataFrame:
-    """Each distinct row of the :func:`client_list` with every case that has its number.
-
-    ``unique_cases`` promises one case per number, so that they need not be counted.
-    """
+def client_list_contracts(tables: Tables, cases: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Each distinct row of the :func:`client_list` with every case that has its number."""
     listed = client_list(tables["legacy_contracts"], settings)
-    hot_numbers = HotKeys(case_numbers(tables["legacy_cases"]), "case_number")
-    join = lookup if unique_cases else partial(expand, child_id="case_id", hot_children=hot_numbers)
-    hot = HotKeys(listed, "case_number")
-    contracts = join(listed.distinct(), cases, "case_number", row_id=listed.columns, hot=hot)
+    contracts = expand(
+        listed.distinct(),
+        cases,
+        "case_number",
+        row_id=listed.columns,
+        child_id="case_id",
+        hot=HotKeys(listed, "case_number"),
+        hot_children=HotKeys(case_numbers(tables["legacy_cases"]), "case_number"),
+    )
     return contracts.withColumns(
         {
             "signing_date": F.coalesce("signing_date", F.to_date("case_created_at")),

@@ -202,7 +202,7 @@ def test_the_deposit_report_pairs_nothing_up_and_reads_billing_once(spark, tmp_p
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
         report = case_deposits.report_case_deposits(spark, data_dir)
         assert [row.cl_case_id for row in report.collect()] == [0]
-    assert most_rows_of_any_step(report._jdf.queryExecution().executedPlan()) == 2000
+    assert most_rows_of_any_step(report._jdf.queryExecution().executedPlan()) == 2000 + len(listed)
     assert len(re.findall(r"FileScan .*paid_on", plan_text(report))) == 1
 
 
