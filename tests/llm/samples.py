@@ -12,8 +12,9 @@ DOCS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
 CLASHING = """
-    node bucket copies copy count first fingerprint ids length line lines links n_tokens n_words
-    offset position removed row rule score shard size start text_hash token verdict window words
+    bucket component copies copy count doc fingerprint first found ids length line lines links
+    n_tokens n_words node offset original position removed row rule score shard size start
+    text_hash token verdict weight window words
 """.split()
 
 ODD_TEXTS = [
