@@ -14,20 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseload.jobs import Job, all_jobs
 from caseload.session import build_session
-from caseload.settings import REPORT_DEFAULTS, ReportSettings, SyncSettings
+from caseload.settings import REPORT_DEFAULTS, ReportSettings, SyncSettings, read_day
 from caseload.sources.warehouse import Warehouse
 from caseload.views import register_views
 
 # The table of a settings file that fills each kind of settings.
 _SETTINGS_TABLES = {ReportSettings: "reports", SyncSettings: "sync"}
 _AS_OF = "settings_as_of"
-
-
-def read_day(text: str) -> date:
-    """An ISO date, or ``today``."""
-    return date.today() if text == "today" else date.fromisoformat(text)
-
-
 _VALUE_READERS = {date: read_day, datetime: datetime.fromisoformat}
 
 
@@ -53,7 +46,7 @@ def sql(
     spark: SparkSession, data_dir: str, *, query: str, settings: ReportSettings = REPORT_DEFAULTS
 ) -> DataFrame:
     """Run a Spark SQL query over the tables and the report views."""
-    register_views(spark, data_dir, settings)
+    register_views(spark, data_dir, settings=settings)
     return spark.sql(query)
 
 

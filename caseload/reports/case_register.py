@@ -28,7 +28,11 @@ def case_register_view(
     The first has every mention of a case number in any generation. The second, which is returned,
     has each number's earliest mention and how many there are.
     """
-    warehouse = Warehouse(spark, data_dir)
+    return publish_case_register(Warehouse(spark, data_dir), settings)
+
+
+def publish_case_register(warehouse: Warehouse, settings: ReportSettings) -> DataFrame:
+    """Publish both views, and read the upper one."""
     publish_view(warehouse, CASE_VERSIONS_VIEW, partial(case_versions, settings=settings))
     return publish_view(warehouse, CASE_REGISTER_VIEW, _register_of_published_versions)
 

@@ -8,12 +8,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from caseload.functions import ColumnOrName, parsing
-from caseload.functions.dates import utc_time
 from caseload.functions.money import MONEY
 from caseload.functions.rules import classify
 from caseload.functions.text import blank_to_null
@@ -161,27 +160,13 @@ def parse_page(record_type: DataType, body: ColumnOrName = "body") -> Column:
     return parsing.parse_json_object(body, envelope)
 
 
-def read_page_files(spark: SparkSession, path: str, crm_object: str) -> DataFrame:
-    """Pages saved one to a file, such as ``intake-000042.json``, in the shape of ``crm_pages``.
-
-    The last number in a file's name is its page id.
-    """
-    number = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
-    no_number = F.concat(F.lit("No page number in the name of "), "_metadata.file_path")
-    return spark.read.text(path, wholetext=True).select(
-        F.coalesce(number, F.raise_error(no_number)).alias("page_id"),
-        F.lit(crm_object).alias("crm_object"),
-        utc_time("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
-
-
 def nested_records(pages: DataFrame, layout: RecordLayout, keep_json: bool = False) -> DataFrame:
     """One row per record of an object: ``page_id``, ``record_no`` (from 1) and ``record``.
 
-    An unreadable page gives one row with ``record_no`` 0. ``keep_json`` adds ``raw_json``, the text
-    of the record or of the unreadable page, at the price of parsing twice. A record's text has its
-    keys and numbers as they were written, but no white space between them.
+    Pages that were read from a ``file`` pass that column on. An unreadable page gives one row with
+    ``record_no`` 0. ``keep_json`` adds ``raw_json``, the text of the record or of the unreadable
+    page, at the price of parsing twice. A record's text has its keys and numbers as they were
+    written, but no white space between them.
     """
     schema = layout.json_schema()
     if keep_json:
@@ -199,12 +184,11 @@ def nested_records(pages: DataFrame, layout: RecordLayout, keep_json: bool = Fal
         .withColumn("record_no", F.coalesce(F.col("index") + 1, F.lit(0)))
     )
     if not keep_json:
-        return records.select("page_id", "record_no", "record")
+        return records.select(*_place(pages), "record")
     records = records.withColumn("json", parsing.unquote_json_numbers("record"))
     record = F.from_json(parsing.with_exact_numbers("json"), schema, parsing.STRICT_JSON)
     return records.select(
-        "page_id",
-        "record_no",
+        *_place(pages),
         record.alias("record"),
         F.coalesce("body", "json").alias("raw_json"),
     )
@@ -251,7 +235,7 @@ def read_records(pages: DataFrame, layout: RecordLayout, keep_json: bool = False
 def rejects(records: DataFrame, *extra: str) -> DataFrame:
     """The records and pages that cannot be loaded, each with its place, id and reason."""
     return records.where(F.isnotnull("reason")).select(
-        "page_id", "record_no", F.col("id").alias("record_id"), "reason", "bad_field", *extra
+        *_place(records), F.col("id").alias("record_id"), "reason", "bad_field", *extra
     )
 
 
@@ -263,3 +247,7 @@ def loadable(records: DataFrame) -> DataFrame:
 def latest_exports(records: DataFrame, key: str = "id") -> DataFrame:
     """The last record in export order of each key."""
     return first_per_key(records, [key], [export_position().desc()])
+
+
+def _place(rows: DataFrame) -> list[str]:
+    return ["page_id", "record_no", *(["file"] if "file" in rows.columns else [])]

@@ -1,6 +1,7 @@
 """Naming results for SQL users, and keeping those names current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from caseload.sources.warehouse import Warehouse
 Definition = Callable[[Warehouse], DataFrame]
 
 # A view's plan names the files of one moment, so each session remembers how to plan it again.
-_definitions: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Definition]]]
+_definitions: WeakKeyDictionary[SparkSession, dict[str, tuple[str, str, Definition]]]
 _definitions = WeakKeyDictionary()
+_postponed: set[tuple[SparkSession, str]] = set()
 
 
 def publish_view(warehouse: Warehouse, name: str, definition: Definition) -> DataFrame:
@@ -20,16 +22,31 @@ def publish_view(warehouse: Warehouse, name: str, definition: Definition) -> Dat
     A definition may read views that were published before it.
     """
     definition(warehouse).createOrReplaceTempView(name)
-    _definitions.setdefault(warehouse.spark, {})[name] = (warehouse.data_dir, definition)
+    published = _definitions.setdefault(warehouse.spark, {})
+    published[name] = (warehouse.data_dir, warehouse.target_dir, definition)
     return warehouse.spark.table(name)
 
 
-def refresh_views(spark: SparkSession, data_dir: str) -> None:
-    """Point the session's views of a data folder at its tables as they are now.
+def refresh_views(spark: SparkSession, folder: str) -> None:
+    """Point the session's views over a data or target folder at its tables as they are now.
 
     Syncs and repairs do this for their own session. Another session calls it to catch up.
     """
-    warehouse = Warehouse(spark, data_dir)
-    for name, (folder, definition) in list(_definitions.get(spark, {}).items()):
-        if folder == warehouse.data_dir and spark.catalog.tableExists(name):
-            publish_view(warehouse, name, definition)
+    folder = str(folder).rstrip("/")
+    if (spark, folder) in _postponed:
+        return
+    for name, (*folders, definition) in list(_definitions.get(spark, {}).items()):
+        if folder in folders and spark.catalog.tableExists(name):
+            publish_view(Warehouse(spark, *folders), name, definition)
+
+
+@contextmanager
+def refreshing_once(warehouse: Warehouse) -> Iterator[None]:
+    """Let the views follow a series of syncs in one step, when the block ends."""
+    written = (warehouse.spark, warehouse.target_dir)
+    _postponed.add(written)
+    try:
+        yield
+    finally:
+        _postponed.discard(written)
+        refresh_views(*written)

@@ -9,6 +9,7 @@ from caseload.operators.unions import conform
 from caseload.settings import SYNC_DEFAULTS, SyncSettings
 from caseload.sources.schemas import INT, LONG, TEXT
 from caseload.sources.snapshots import next_version
+from caseload.sources.views import refreshing_once
 from caseload.sources.warehouse import Warehouse
 from caseload.sync.deposits import DEPOSIT_SYNC
 from caseload.sync.records import INTAKE_SYNC, MATTER_SYNC
@@ -53,14 +54,15 @@ def nightly_refresh(
     run_id = run_id or f"run-{next_version(run_log.current())}"
 
     entries = []
-    for step_no, step in enumerate(STEPS, start=1):
-        receipt = warehouse.table(step.table).receipt(step.job)
-        if receipt.get("run_id") == run_id:
-            log.info("%s has already finished in %s", step.job, run_id)
-        else:
-            receipt = step.run(warehouse, settings, run_id=run_id)
-        entry = {**receipt, "step_no": step_no, "job": step.job, "target": step.table}
-        entries.append(F.struct(*(F.lit(entry[name]).alias(name) for name in _LOG_LAYOUT)))
+    with refreshing_once(warehouse):
+        for step_no, step in enumerate(STEPS, start=1):
+            receipt = warehouse.table(step.table).receipt(step.job)
+            if receipt.get("run_id") == run_id:
+                log.info("%s has already finished in %s", step.job, run_id)
+            else:
+                receipt = step.run(warehouse, settings, run_id=run_id)
+            entry = {**receipt, "step_no": step_no, "job": step.job, "target": step.table}
+            entries.append(F.struct(*(F.lit(entry[name]).alias(name) for name in _LOG_LAYOUT)))
 
     audit = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
     run_log.apply_changes(conform(audit, _LOG_LAYOUT), key=["run_id", "step_no"])

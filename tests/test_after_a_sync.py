@@ -1,11 +1,12 @@
 """What a sync into the data folder changes, every later job and every view sees."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from caseload.identity.master_records import client_master_records
 from caseload.reports.business_review import archive_live_union, report_business_review
+from caseload.reports.live_views import live_report_views
 from caseload.sources.views import refresh_views
 from caseload.streaming.payments import stream_month_end_deposits
 from caseload.streaming.records import stream_sync_matters
@@ -46,16 +47,52 @@ def test_jobs_see_the_new_matter(spark, synced_dir, tmp_path, job, column, own_t
     assert bag(result.select(column)) == {("old",): 1, ("new",): 1}
 
 
-def test_views_follow_syncs(spark, tmp_path):
-    data_dir, session = before_the_sync(tmp_path), spark.newSession()
-    register_views(session, data_dir)
-    assert session.table("contract_list").count() == 1
+def test_views_follow_the_sessions_own_syncs(given):
+    matter = {"open_date": "2024-12-02", "client": {"client_dob": "2000-02-29"}, "status": "won"}
+    exported = [
+        {"id": "old", "display_name": "1 - 1", "contract_total": 150, **matter},
+        {"id": "new", "display_name": "2 - 1", **matter},
+    ]
+    intake = {"id": "5", "matter_id": "new", "client_status": "Converted"}
+    given(
+        matters="""
+            id  display_name status contract_total iolta_deposits_total
+            old '1 - 1'      open   100            9""",
+        intakes=[{"id": "5", "strategy_analyst_status": "Not converted"}],
+        decisions=[{"id": 5, "decided_at": datetime(2024, 6, 1)}],
+        crm_pages=[
+            page(1, "matter", *exported),
+            page(2, "intake", {**intake, "created_date": "2025-01-01T00:00:00.000+0000"}),
+        ],
+        crm_payments="""
+            id matter_id amount payment_date status  invoice_type
+            1  new       40     2024-12-31   Success 'Matter Fee'""",
+    ).expect(
+        live_report_views,
+        """ view_name     record_id listed_before status_before   status_after
+            contract_list old       true          OPEN            WON
+            contract_list new       false         .               WON
+            case_deposits old       true          OPEN            WON
+            case_deposits new       false         .               WON
+            consultations 5         true          'Not converted' 'Converted to contract'""",
+        """ view_name     record_id amount_before amount_after age
+            contract_list old       100           150          25
+            contract_list new       .             .            25
+            case_deposits old       9             0            .
+            case_deposits new       .             40           .
+            consultations 5         .             40           .""",
+    )
 
-    sync_matters(session, data_dir, data_dir)
-    views = ("matters", "contract_list", "case_deposits", "case_register")
-    assert [session.table(name).count() for name in views] == [2, 2, 2, 2]
 
-    sync_month_end_deposits(spark, data_dir, data_dir)
-    refresh_views(session, data_dir)
+def test_a_new_session_gets_all_views_and_can_catch_up(spark, tmp_path):
+    data_dir, target_dir = before_the_sync(tmp_path / "data"), tmp_path / "target"
+    sync_matters(spark, data_dir, target_dir)
+    session = spark.newSession()
+    register_views(session, data_dir, target_dir)
+    views = ("matters", "contract_list", "case_register", "consultations")
+    assert [session.table(name).count() for name in views] == [2, 2, 2, 0]
+
+    sync_month_end_deposits(spark, data_dir, target_dir)
+    refresh_views(session, target_dir)
     deposits = by_key(session.table("case_deposits"), "crm_id", "iolta_transactions_total")
     assert deposits == {"old": 0, "new": 0}

@@ -13,6 +13,7 @@ from caseload.finance.billing_snapshot import publish_billing_snapshot, publish_
 from caseload.session import session_conf
 from caseload.sources import crm_export, jdbc, scratch, snapshots
 from caseload.sources.files import Folder
+from caseload.sources.page_files import read_page_files
 from caseload.sources.schemas import TABLES
 from caseload.sources.snapshots import SnapshotTable
 from caseload.sources.warehouse import Warehouse, read_table
@@ -124,7 +125,7 @@ def test_pages_are_read_from_json_files(spark, tmp_path):
     (tmp_path / "v2-bridge-0007.json").write_text(json.dumps({"records": records}, indent=2))
     # A page cut off on purpose for the test.
     (tmp_path / "v2-bridge-0010.json").write_text('{"records": [')
-    pages = crm_export.read_page_files(spark, str(tmp_path), "bridge")
+    pages = read_page_files(spark, str(tmp_path), "bridge")
     read = crm_export.read_records(pages, crm_export.BRIDGE)
     assert set(bag(read.select("page_id", "record_no", "account_id", "reason", "bad_field"))) == {
         (7, 1, "a", None, None),

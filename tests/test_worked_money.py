@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from caseload.finance import charges, receipts, trust
+from caseload.finance.receivables import client_receivables
 from caseload.reports.business_review import monthly_business_review
 from caseload.reports.case_deposits import case_deposit_balances
 
@@ -330,3 +331,49 @@ def test_monthly_business_review(given):
             all     matter      1         10             1
             all     all         4         1110           6""",
     )
+
+
+def test_client_receivables(given):
+    def sold(decision_id, price, *numbers, status_id=1):
+        terms = {"status_id": status_id, "contract_price": Decimal(price)}
+        return {"id": decision_id, "case_numbers": [{"case_number": n} for n in numbers], **terms}
+
+    given(
+        legacy_contracts="""
+            unique_case_identifier contract_total
+            -1-1-                  $9,999
+            2-1                    tbd
+            --                     $5""",
+        decisions=[
+            sold(1, 300, "1-2", None, "1-1"),
+            sold(2, 400, "1-1"),
+            sold(3, 900, "1-3"),
+            sold(4, 900, "3-1", status_id=7),
+        ],
+        matters="""
+            id display_name  contract_total
+            a  '1 - 1 - Ana' .
+            b  '1 - 3 - Ana' 50""",
+        legacy_cases="""
+            id case_number_identifier
+            1  '1-9 '
+            2  2
+            3  3-1""",
+        billing="""
+            case_id amount paid_on          payment_status
+            1       10     2024-01-01       COMPLETED
+            1       10     2024-01-01       COMPLETED
+            1       -5     2025-01-01       COMPLETED
+            2       7      2024-03-01T01:00 COMPLETED
+            3       99     2024-01-01       COMPLETED""",
+        crm_payments="""
+            id matter_id amount payment_date status  invoice_type
+            1  a         100    2024-09-09   success 'Matter Fee'
+            1  a         100    2024-09-09   success 'Matter Fee'
+            2  a         99     2024-10-10   Success 'Filing Fee'""",
+    ).expect(
+        client_receivables,
+        """ account contracts contract_value paid balance last_paid_on
+            1       2         450            115  335     2024-09-09
+            2       1         0              7    -7      2024-03-01""",
+    )
