@@ -28,11 +28,8 @@ class Quantiser:
         bit_differs = np.clip(2 * asin(min(half_chord, 1)) / pi, 1e-9, 0.5)
         code_bits = key_bits * ceil(log(1 - recall) / log(1 - (1 - bit_differs) ** key_bits))
 
-        random = np.random.default_rng(0)
-        rotations = [
-            learn_rotation(sample - centre, random) for _ in range(ceil(code_bits / _ROTATION_BITS))
-        ]
-        return cls(centre, np.hstack(rotations)[:, :code_bits], key_bits)
+        rotations = learn_rotations(sample - centre, ceil(code_bits / _ROTATION_BITS))
+        return cls(centre, rotations[:, :code_bits], key_bits)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """For each unit vector, its key in each table."""
@@ -40,21 +37,22 @@ class Quantiser:
         return bits.reshape(len(vectors), -1, self.key_bits) @ (1 << np.arange(self.key_bits))
 
 
-def learn_rotation(
-    centred: np.ndarray, random: np.random.Generator, iterations: int = _ITERATIONS
-) -> np.ndarray:
-    """An orthogonal map that puts the vectors near corners of the cube, far from where bits flip.
+def learn_rotations(centred: np.ndarray, count: int, iterations: int = _ITERATIONS) -> np.ndarray:
+    """Orthogonal maps, side by side, that each put the vectors near corners of the cube.
 
-    From a random start, it alternates between the nearest corners and the best map onto them.
+    There they are far from where bits flip. From its own random start, each map alternates between
+    the nearest corners and the best rotation onto them.
     """
     centred = centred.astype(np.float32)
-    rotation = _nearest_orthogonal(random.normal(size=(centred.shape[1], _ROTATION_BITS)))
+    starts = np.random.default_rng(0).normal(size=(centred.shape[1], count * _ROTATION_BITS))
+    rotations = _nearest_orthogonal(starts)
     for _ in range(iterations):
         # The previous rotation settles the directions that the sample does not span.
-        rotation = _nearest_orthogonal(centred.T @ np.sign(centred @ rotation) + rotation)
-    return rotation
+        rotations = _nearest_orthogonal(centred.T @ np.sign(centred @ rotations) + rotations)
+    return rotations
 
 
-def _nearest_orthogonal(matrix: np.ndarray) -> np.ndarray:
-    left, _, right = np.linalg.svd(matrix, full_matrices=False)
-    return (left @ right).astype(np.float32)
+def _nearest_orthogonal(side_by_side: np.ndarray) -> np.ndarray:
+    matrices = side_by_side.reshape(len(side_by_side), -1, _ROTATION_BITS).swapaxes(0, 1)
+    left, _, right = np.linalg.svd(matrices, full_matrices=False)
+    return np.hstack(left @ right).astype(np.float32)

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 
 from caseload.llm import embedding_dedup
-from caseload.llm.binary_codes import Quantiser, learn_rotation
+from caseload.llm.binary_codes import Quantiser, learn_rotations
 from caseload.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.samples import as_bag, connected, frame
 
@@ -75,7 +75,7 @@ def test_recall_at_the_threshold_also_for_lopsided_vectors():
 
 def test_learning_brings_vectors_nearer_to_their_balanced_codes():
     vectors = unit(np.random.default_rng(2).normal(size=(1000, 64)) * np.geomspace(1, 0.1, 64))
-    before, after = (learn_rotation(vectors, np.random.default_rng(3), n) for n in (0, 20))
+    before, after = (learn_rotations(vectors, 3, n)[:, -64:] for n in (0, 20))
     assert np.allclose(after.T @ after, np.eye(64), atol=1e-4)
     assert np.abs(vectors @ after).mean() > 1.05 * np.abs(vectors @ before).mean()
     assert np.abs(np.sign(vectors @ after).mean(axis=0)).max() < 0.15
