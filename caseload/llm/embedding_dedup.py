@@ -85,16 +85,25 @@ def near_duplicate_vectors(
 
 
 def _fit(nodes: DataFrame, cosine: float, recall: float, sample_rows: int) -> Quantiser:
+    """Fit in a task, where linear algebra has one thread. More only slow such small matrices."""
     total = nodes.count()
+    key_bits = max(_SHORTEST_KEY_BITS, total.bit_length())
+
+    def fit(batches: Batches) -> Batches:
+        if parts := [batch["vector"] for batch in batches]:
+            vectors = pa.concat_arrays(parts)
+            sample = _unit_vectors(vectors, int(np.median(vectors.value_lengths())))
+            fitted = Quantiser.fit(sample, key_bits, cosine, recall)
+            columns = {"centre": fitted.centre, "projection": fitted.projection.tolist()}
+            yield pa.record_batch(columns)
+
     # Thinning the rows first keeps the tasks' shares of the sample small.
     thinned = nodes.where(F.col("fingerprint.a") % max(1, ceil(total / sample_rows / 2)) == 0)
-    sample = thinned.orderBy("fingerprint.b").limit(sample_rows).select("vector").toArrow()
-    if len(sample):
-        sample = sample["vector"].combine_chunks()
-        sample = _unit_vectors(sample, int(np.median(sample.value_lengths())))
-    else:
-        sample = np.zeros((1, 1))
-    return Quantiser.fit(sample, max(_SHORTEST_KEY_BITS, total.bit_length()), cosine, recall)
+    sample = thinned.orderBy("fingerprint.b").limit(sample_rows).select("vector")
+    dimensions = map_batches(sample, fit, "centre double, projection array<double>").collect()
+    # Without a usable vector, any code will do.
+    centre, projection = zip(*dimensions or [(0.0, [1.0] * key_bits)])
+    return Quantiser(np.array(centre), np.array(projection), key_bits)
 
 
 def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
