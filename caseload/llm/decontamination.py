@@ -54,17 +54,19 @@ def find_leaks(
     items = items.withColumn("item_hash", F.xxhash64("text"))
     widths = range(min(settings.shortest_item, settings.window_words), settings.window_words + 1)
     expected = _windows(items, _ITEM_KEY, widths)
-    expected = staged(expected.where(f"size(words) = least(n_words, {settings.window_words})"))
+    expected = staged(expected.where(f"size(words) = least(full_width, {settings.window_words})"))
 
     n_windows, widths = expected.agg(F.count("*"), F.collect_set(F.size("words"))).first()
     found = _windows(keyed_texts(docs), DOCUMENT_KEY, widths, _bitmap(expected, n_windows))
-    found = found.selectExpr(*DOCUMENT_KEY, "window", "position AS found_at", "words AS found")
+    found = found.selectExpr(
+        *DOCUMENT_KEY, "window", "position AS found_at", "term AS found_term", "words AS found"
+    )
     alignments = _alignments(found.join(expected, "window"), settings.slot_tolerance)
 
     leaks = alignments.groupBy(*DOCUMENT_KEY, *_ITEM_KEY).agg(
         F.size(F.collect_set("covered")).alias("matched_words"),
         F.max("n_words").alias("item_words"),
-        F.min(F.col("covered") + F.col("shift")).alias("first_word"),
+        F.min("first_word").alias("first_word"),
         F.bool_or("is_changed").alias("reparameterised"),
     )
     enough = F.least(F.lit(settings.enough_words), F.col("item_words") * settings.enough_share)
@@ -114,7 +116,10 @@ def _windows(
                         windows = windows.append_column(name, batch[name].take(windows["row"]))
                     yield windows.drop_columns("row")
 
-    fields = "window long, position long, n_words long, words array<string>, kinds array<byte>"
+    fields = (
+        "window long, position long, term long, n_words long, full_width long, "
+        "words array<string>, kinds array<byte>"
+    )
     return map_batches(rows, cut, ", ".join([fields, *(f"{name} long" for name in key)]))
 
 
@@ -137,7 +142,8 @@ def _alignments(matches: DataFrame, slot_tolerance: float) -> DataFrame:
         *_ITEM_KEY,
         "n_words",
         "position",
-        (F.col("found_at") - F.col("position")).alias("shift"),
+        "found_at",
+        (F.col("found_term") - F.col("term")).alias("shift"),
         (F.col("found") == F.col("words")).alias("is_verbatim"),
         F.posexplode(F.arrays_zip("kinds", "words", "found")).alias("nth", "filling"),
     )
@@ -145,6 +151,8 @@ def _alignments(matches: DataFrame, slot_tolerance: float) -> DataFrame:
     alignments = words.groupBy(*DOCUMENT_KEY, *_ITEM_KEY, "n_words", "shift").agg(
         F.collect_set(index).alias("matched"),
         F.collect_set(F.when(F.col("is_verbatim"), index)).alias("verbatim"),
+        F.min("found_at").alias("matched_from"),
+        F.min(F.when(F.col("is_verbatim"), F.col("found_at"))).alias("verbatim_from"),
         F.collect_set(F.when(F.col("filling.kinds") != LITERAL, F.col("filling"))).alias("filled"),
     )
 
@@ -156,6 +164,7 @@ def _alignments(matches: DataFrame, slot_tolerance: float) -> DataFrame:
     conflicts = clashes(filled, "words") + clashes(names, "found")
     is_consistent = conflicts <= slot_tolerance * F.size(F.array_distinct(filled["words"]))
     is_changed = is_consistent & (F.size("verbatim") < F.size("matched"))
-    return alignments.withColumn("is_changed", is_changed).withColumn(
+    first_word = F.when(is_consistent, F.col("matched_from")).otherwise(F.col("verbatim_from"))
+    return alignments.withColumns({"is_changed": is_changed, "first_word": first_word}).withColumn(
         "covered", F.explode(F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim")))
     )

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from caseload.llm.batches import offsets_of, owners_of
 from caseload.llm.words import Words, window_hashes
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
@@ -40,7 +41,11 @@ _FEWEST_LITERALS = 3
 
 
 class Template:
-    """The words of a batch of texts, each with its kind."""
+    """The words of a batch of texts, each with its kind.
+
+    A template's terms are its words, except that a number of several words, such as 3/4, 2 million
+    or twenty-five, is one term.
+    """
 
     def __init__(self, texts: pa.Array):
         self._words = words = Words(texts)
@@ -59,41 +64,65 @@ class Template:
         after_number = np.setdiff1d(np.flatnonzero(self._kinds == NUMBER) + 1, words.offsets)
         self._kinds[after_number[is_unit[words.codes[after_number]]]] = UNIT
 
+        continuing = after_number[self._kinds[after_number] == NUMBER]
+        self._term_cuts = np.delete(np.arange(len(self._kinds) + 1), continuing)
+
         self._literal = words.hashes()
         placeholders = np.arange(4, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        self._canonical = np.where(self._kinds, placeholders.take(self._kinds), self._literal)
+        canonical = np.where(self._kinds, placeholders.take(self._kinds), self._literal)
+        self._canonical = np.delete(canonical, continuing)
 
     def windows(self, width: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         """Each text's windows as written and, where that differs, as a template.
 
         ``wanted`` is a bitmap with a power of two of bits. If it is given, only the windows whose
         hashes begin with the number of a set bit are returned. ``row`` is the text's number.
+        ``position`` counts the words before a window and ``term`` the terms. ``full_width`` is the
+        width at which a window would span its whole text.
         """
+        word_offsets = self._words.offsets
+        term_offsets = self._term_cuts.searchsorted(word_offsets)
         for is_template, hashes in enumerate((self._literal, self._canonical)):
+            cuts = self._term_cuts if is_template else np.arange(len(hashes) + 1)
+            offsets = term_offsets if is_template else word_offsets
             windows = window_hashes(hashes, width)
             starts = np.arange(len(windows)) if wanted is None else _marked(wanted, windows)
-            offsets = self._words.offsets
             rows = offsets.searchsorted(starts, "right") - 1
-            kinds = self._kinds[starts[:, None] + np.arange(width)]
+            kinds = self._kinds[cuts[starts[:, None] + np.arange(width)]]
             is_valid = starts + width <= offsets[rows + 1]
             if is_template:
                 literals = (kinds == LITERAL).sum(axis=1)
                 is_valid &= (literals >= _FEWEST_LITERALS) & (literals < width)
+            else:
+                # A window as written may cut a number in two, so only templates fill such slots.
+                kinds[kinds == NUMBER] = LITERAL
 
             starts, rows, kinds = starts[is_valid], rows[is_valid], kinds[is_valid]
-            codes = self._words.codes[(starts[:, None] + np.arange(width)).ravel()]
+            parts = (starts[:, None] + np.arange(width)).ravel()
+            words = self._spelled(cuts[parts], cuts[parts + 1])
+            terms = self._term_cuts.searchsorted(cuts[starts], "right") - 1
             bounds = np.arange(len(starts) + 1) * width
             yield pa.record_batch(
                 {
                     "row": rows,
                     "window": windows[starts].view(np.int64),
-                    "position": starts - offsets[rows],
-                    "n_words": offsets[rows + 1] - offsets[rows],
-                    "words": pa.ListArray.from_arrays(bounds, self._words.lowered.take(codes)),
+                    "position": cuts[starts] - word_offsets[rows],
+                    "term": terms - term_offsets[rows],
+                    "n_words": word_offsets[rows + 1] - word_offsets[rows],
+                    "full_width": offsets[rows + 1] - offsets[rows],
+                    "words": pa.ListArray.from_arrays(bounds, words),
                     "kinds": pa.ListArray.from_arrays(bounds, kinds.ravel()),
                 }
             )
 
+    def _spelled(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """The lower-case words of each range, joined by spaces."""
+        offsets = offsets_of(stops - starts)
+        owners = owners_of(offsets)
+        positions = starts[owners] + np.arange(len(owners)) - offsets[owners]
+        words = self._words.lowered.take(self._words.codes[positions])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, words), pa.scalar(" ", words.type))
+
 
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = (hashes >> 64 - (8 * len(bitmap) - 1).bit_length()).view(np.int64)

@@ -80,3 +80,22 @@ def test_empty_tables(spark, benchmark):
     assert flag_contamination(frame(spark, []), benchmark).collect() == []
     flags = flag_contamination(frame(spark, ROWS), frame(spark, [], ITEMS))
     assert as_bag(flags, "contaminated") == [(False,)] * len(ROWS)
+
+
+def test_a_number_fills_one_slot_however_many_words_it_takes(spark):
+    # The questions are made up for the test.
+    question = (
+        "A tank holds {} litres and loses {} litres every day, so when are all {} litres gone?"
+    )
+    items = [(1, question.format(80, 4, 80)), (2, "What is 2 million plus 7 halved?")]
+    rows = [
+        (1, "Sheet 1/2 asks: " + question.format("two hundred", "3/4", "two hundred")),
+        (2, question.format("twenty-five", 2, "twenty-five")),
+        (3, question.format("two hundred", "3/4", "two thousand")),
+        (4, "what is 9 plus one thousand halved"),
+        (5, "7 8 9"),
+        (6, "1 " * 50_000),
+    ]
+    leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS))
+    found = leaks.select("doc_id", "item_id", "first_word", "reparameterised").collect()
+    assert sorted(found) == [(1, 1, 4, True), (2, 1, 0, True), (4, 2, 0, True)]
