@@ -16,7 +16,7 @@ from caseload.llm import queries, queries_sql
 from caseload.llm.corpus import read_table
 from caseload.llm.encoding import tokenizer_file
 from caseload.llm.staging import staged
-from tests.llm.samples import as_bag, frame, prose
+from tests.llm.samples import as_bag, frame, made_up_words, prose
 from tests.support import bag, by_key
 
 
@@ -109,6 +109,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted):
     assert {piece.doc_id for piece in pack(spark, docs, planted).collect()} == {None, *range(44)}
 
 
+def test_a_near_copy_with_several_edited_lines_leaves_no_remnant(spark, tmp_path):
+    # A made-up document, and a copy with one word changed in every other line.
+    rng = random.Random(15)
+    lines = [made_up_words(rng, count) for count in range(10, 31)]
+    original = "\n".join(map(" ".join, lines))
+    for words in lines[::2]:
+        words[rng.randrange(len(words))] = "changed"
+    docs = frame(spark, [(1, original), (2, "\n".join(map(" ".join, lines)))])
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert as_bag(kept, "doc_id", "text") == [(1, original)]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, planted, tmp_path_factory):
     empty = tmp_path_factory.mktemp("empty")
     for name in ("documents", "labels", "benchmark"):
