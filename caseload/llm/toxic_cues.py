@@ -46,7 +46,6 @@ _MOST_HITS_PER_TEXT = 3
 _FEWEST_TEXTS = 2
 # How much more frequent in toxic texts a cue must be, and what log-likelihood it must add.
 _LEAST_RATIO, _LEAST_GAIN = 12, 10
-_CANDIDATES = 2048
 
 
 def count_hits(texts: pa.Array, cues: Sequence[str]) -> dict[str, np.ndarray]:
@@ -80,8 +79,8 @@ def count_hits(texts: pa.Array, cues: Sequence[str]) -> dict[str, np.ndarray]:
 def learn_cues(examples: DataFrame) -> list[str]:
     """Words and stems beyond the lexicons that mark a bounded table's ``text`` as ``toxic``.
 
-    Spark counts every word and stem by class. Of the most telling, cues are then picked one by one,
-    the more specific of equals first. Each hit halves the weight of a toxic text, so the search
+    Spark counts every word and stem by class. Of all that are telling, cues are then picked one by
+    one, the more specific of equals first. Each hit halves a toxic text's weight, so the search
     turns to texts that are still unexplained, and not to the incidental words of much-copied ones.
     """
     examples = staged(map_batches(examples, _weigh, "text string, toxic int, weight double"))
@@ -95,7 +94,7 @@ def learn_cues(examples: DataFrame) -> list[str]:
     telling = counts.where((F.col("toxic_texts") >= _FEWEST_TEXTS) & (ratio >= _LEAST_RATIO))
     evidence = F.round(F.col("toxic") * F.log(ratio), 6)
     telling = telling.orderBy(evidence.desc(), F.length("cue").desc(), F.desc("cue"))
-    candidates = [row.cue for row in telling.take(_CANDIDATES)]
+    candidates = telling.select("cue").toArrow()["cue"].to_pylist()
     if not candidates:
         return []
 

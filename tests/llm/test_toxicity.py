@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from caseload.llm.label_model import UNKNOWN, LabelModel, fit_logistic, sigmoid
-from caseload.llm.toxic_cues import count_hits
+from caseload.llm.toxic_cues import count_hits, learn_cues
 from caseload.llm.toxicity import drop_toxic, score_toxicity
 from tests.llm.samples import as_bag, frame, made_up_words
 
@@ -47,6 +47,17 @@ def test_without_any_label_the_fixed_voters_decide(spark):
     assert as_bag(kept, "*") == as_bag(expected, "*")
 
 
+def test_a_much_copied_text_does_not_crowd_out_a_rarer_cue(spark):
+    # Made-up texts: near copies with thousands of words and stems, and a rarer invented insult.
+    rng = random.Random(6)
+    copied, plain = " ".join(made_up_words(rng, 1000)), made_up_words(rng, 50)
+    rows = [(f"{copied} {n}", 1) for n in range(30)]
+    rows += [(" ".join([*rng.sample(plain, 10), "zorgle"]), 1) for _ in range(12)]
+    rows += [(" ".join(rng.sample(plain, 10)), 0) for _ in range(300)]
+    cues = learn_cues(frame(spark, rows, "text string, toxic int").select("text", "toxic"))
+    assert count_hits(pa.array(["zorgle", " ".join(plain)]), cues)["learned"].tolist() == [1, 0]
+
+
 def test_no_rows(spark):
     assert score_toxicity(frame(spark, []), frame(spark, [(1, 1)], LABELS)).collect() == []
 
