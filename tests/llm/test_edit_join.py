@@ -51,3 +51,18 @@ def test_waves_of_tiles_find_each_similar_pair_once(spark, monkeypatch, percent)
     with session_conf(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert similar(spark, texts, percent / 100, task_lines=25) == expected
     assert len(expected) > 56
+
+
+def test_unlike_lines_that_share_their_syllables_are_not_verified(spark, monkeypatch):
+    verified, judge = [], edit_join.with_edit_verdict
+
+    def recorded(pairs):
+        verified.extend(sorted(pair) for pair in pairs.select("a", "b").collect())
+        return judge(pairs)
+
+    monkeypatch.setattr(edit_join, "with_edit_verdict", recorded)
+    # Made-up lines from so few syllables that a fifth of their short chunks agree by chance.
+    rng, syllables = random.Random(3), [a + b for a in "tnrslm" for b in "aeiou"]
+    texts = ["".join(rng.choices(syllables, k=2400)) for _ in range(8)]
+    assert similar(spark, [*texts, texts[0][300:]]) == [(0, 8)]
+    assert verified == [[0, 8]]
