@@ -66,3 +66,35 @@ def test_unlike_lines_that_share_their_syllables_are_not_verified(spark, monkeyp
     texts = ["".join(rng.choices(syllables, k=2400)) for _ in range(8)]
     assert similar(spark, [*texts, texts[0][300:]]) == [(0, 8)]
     assert verified == [[0, 8]]
+
+
+def test_chunks_that_agree_by_chance_do_not_count_if_the_lines_go_on_unlike(spark, monkeypatch):
+    verified, judge = [], edit_join.with_edit_verdict
+
+    def recorded(pairs):
+        verified.extend(sorted(pair) for pair in pairs.select("a", "b").collect())
+        return judge(pairs)
+
+    monkeypatch.setattr(edit_join, "with_edit_verdict", recorded)
+    # Made-up lines from so few syllables that even two chunks in a row often agree by chance.
+    rng, syllables = random.Random(4), [a + b for a in "tnrs" for b in "aeio"]
+    texts = ["".join(rng.choices(syllables, k=9000)) for _ in range(3)]
+    assert similar(spark, [*texts, texts[0][300:]]) == [(0, 3)]
+    assert verified == [[0, 3]]
+
+
+@pytest.mark.parametrize("percent", [70, 80, 84])
+def test_a_copy_with_all_allowed_edits_is_found_wherever_they_lie(spark, percent):
+    # Made-up lines in so many letters that nothing agrees by chance, and corrupted copies of them.
+    rng, letters, texts = random.Random(percent), [chr(0x4E00 + n) for n in range(3000)], []
+    for length in [*range(10, 80)] * 20 + [*range(80, 400), 4500, 4501]:
+        line, edits = rng.choices(letters, k=length), length * (100 - percent) // 100
+        width, copy = length // (edits + 1), list(line)
+        spoilt = rng.choice([range(edits), rng.sample(range(length // width), edits)])
+        kinds = rng.sample(["", "x", "x{}", "{}x"], rng.randint(1, 4))
+        for chunk in spoilt:
+            place = chunk * width + rng.randrange(width)
+            copy[place] = rng.choice(kinds).format(copy[place])
+        texts += ["".join(line), "".join(copy)]
+    expected = [(n, n + 1) for n in range(0, len(texts), 2)]
+    assert similar(spark, texts, percent / 100) == expected
